@@ -13,27 +13,30 @@ LOOKAHEAD = 1000
 
 
 def apply_cooldown(events: DataFrame, key: str, time: str, cooldown: timedelta, lookahead: int = LOOKAHEAD) -> DataFrame:
-    """The ``key`` and ``time`` of each key's first event, and of every first one at least ``cooldown`` after that.
+    """Each key's first event, the first one at least a positive ``cooldown`` after that, and so on.
 
     Each choice depends on the one before, so no window can state it. A pass folds only a key's next ``lookahead``
-    times, and then drops everything within the cooldown of its last choice. Most keys finish in one pass. A hot key
-    advances by at least one cooldown per pass, and its events are never gathered in one place.
+    events, and then drops everything within the cooldown of its last choice. Most keys finish in one pass. A hot key
+    advances by at least one cooldown per pass, and its events are never gathered in one place. Ties in time go by
+    the other columns.
     """
-    wait = literal(cooldown)
-    fold = (
-        "aggregate(times, slice(times, 1, 1), (kept, time) -> "
-        f"IF(time >= element_at(kept, -1) + {wait}, concat(kept, array(time)), kept))"
-    )
-    pending, passes = events.select(key, time).where(f"{time} IS NOT NULL"), []
+    fields = ", ".join([time, *(name for name in events.columns if name not in (key, time))])
+    cooled = f"element_at(kept, -1).{time} + {literal(cooldown)}"
+    keep_if_cooled = f"(kept, event) -> IF(event.{time} >= {cooled}, concat(kept, array(event)), kept)"
+    pending, passes = events.where(f"{time} IS NOT NULL"), []
     while True:
         folded = materialize(
-            top_per_key(pending, [key], time, lookahead)
+            top_per_key(pending, [key], fields, lookahead)
             .groupBy(key)
-            .agg(*columns(times=f"sort_array(collect_list({time}))"))
-            .selectExpr(key, f"{fold} AS kept", f"size(times) = {lookahead} AS unfinished")
+            .agg(*columns(upcoming=f"sort_array(collect_list(struct({fields})))"))
+            .selectExpr(
+                key,
+                f"aggregate(upcoming, slice(upcoming, 1, 1), {keep_if_cooled}) AS kept",
+                f"size(upcoming) = {lookahead} AS unfinished",
+            )
         )
-        passes.append(folded.selectExpr(key, f"explode(kept) AS {time}"))
-        resuming = folded.where("unfinished").selectExpr(key, f"element_at(kept, -1) + {wait} AS _resume_at")
+        passes.append(folded.selectExpr(key, "inline(kept)"))
+        resuming = folded.where("unfinished").selectExpr(key, f"{cooled} AS _resume_at")
         if resuming.isEmpty():
             return union_all(passes)
         pending = materialize(pending.join(resuming, key).where(f"{time} >= _resume_at").drop("_resume_at"))

@@ -8,9 +8,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgercast.functions.sql import columns, literal
+from ledgercast.functions.sql import columns, literal, literals, stack
 from ledgercast.sources.scratch import materialize
 
+SKETCH_ACCURACY = 2000
+
 
 def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
@@ -67,17 +69,35 @@ def with_neighbours(
     )
 
 
-def exact_quantile(rows: DataFrame, column: str, share: float, count: int) -> float | None:
-    """The quantile of a column with ``count`` non-null values, interpolated at sorted position ``share * (count - 1)``.
+def exact_quantiles(rows: DataFrame, names: Sequence[str], share: float) -> dict[str, float]:
+    """For each column with n > 0 non-null values, the value interpolated at sorted position ``share * (n - 1)``.
 
-    Spark's own exact percentile gathers every different value in one task; this ranks them in blocks instead.
+    Spark's own exact percentile gathers every different value in one task. Here a sketch brackets the quantile
+    first. The values on either side of the bracket then count as one, so only the few inside it are ranked.
     """
-    if count == 0:
-        return None
-    place, fraction = divmod(share * (count - 1), 1)
-    values = rows.where(f"{column} IS NOT NULL").groupBy(column).count()
-    ranked = running_totals(values, [], [column], {"reached": "count"})
-    lower, upper = ranked.selectExpr(
-        *(f"min({column}) FILTER (WHERE reached > {literal(min(int(place) + step, count - 1))})" for step in (0, 1))
+    margin = 3 / SKETCH_ACCURACY
+    ends = literals((max(share - margin, 0.0), min(share + margin, 1.0)))
+    sketches = rows.selectExpr(
+        *(f"struct(count({name}), percentile_approx(double({name}), array({ends}), {SKETCH_ACCURACY}))" for name in names)
     ).first()
-    return lower + (upper - lower) * fraction
+    cells = [
+        (str(place), f"double({name})", *map(literal, (*bracket, share * (count - 1))))
+        for place, (name, (count, bracket)) in enumerate(zip(names, sketches))
+        if count
+    ]
+    if not cells:
+        return {}
+    candidates = (
+        rows.selectExpr(stack(cells, "place", "value", "low", "high", "wanted"))
+        .where("value IS NOT NULL")
+        .selectExpr("*", "int(value > high) - int(value < low) AS side", "greatest(low, least(value, high)) AS clamped")
+        .groupBy("place", "wanted", "side", "clamped")
+        .agg(*columns(copies="count(*)", value="IF(side < 0, max(value), min(value))"))
+    )
+    lower, upper = (f"min(value) FILTER (WHERE reached > {step}(wanted))" for step in ("floor", "ceil"))
+    quantiles = (
+        running_totals(candidates, ["place"], ["value"], {"reached": "copies"})
+        .groupBy("place", "wanted")
+        .agg(*columns(quantile=f"{lower} + ({upper} - {lower}) * (wanted - floor(wanted))"))
+    )
+    return {names[row.place]: row.quantile for row in quantiles.collect()}
