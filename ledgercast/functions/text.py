@@ -1,4 +1,7 @@
-"""Reading values out of raw text. A parser gives null for what it cannot read and never fails the job."""
+"""Reading values out of raw text. No text can fail the job: each parser has a value that means "unreadable".
+
+Nearly all texts are clean, so the parsers try them as they are and only trim those that don't fit.
+"""
 
 from collections.abc import Sequence
 
@@ -36,17 +39,20 @@ def blank_to_null(text: str) -> str:
 
 
 def code_number(text: str, codes: Sequence[str]) -> str:
-    """The place of the trimmed text among ``codes``, from 1. Only texts that don't match as they are get trimmed."""
-    exact = [(f"{text} = {literal(code)}", str(place)) for place, code in enumerate(codes, 1)]
-    padded = f"int(nullif(array_position(array({literals(codes)}), {trimmed(text)}), 0))"
-    return first_match([(f"{text} = ''", "NULL"), *exact], padded)
+    """The place of the trimmed text among ``codes``, from 1; null if it is missing and 0 if it is unknown."""
+    known = f"array({literals([*codes, *PLACEHOLDERS])})"
+    place = f"array_position({known}, IF(array_contains({known}, {text}), {text}, {trimmed(text)}))"
+    return f"get(sequence(0, {len(codes)}), int({place}))"
 
 
 def to_number(text: str, whole: bool = False) -> str:
-    """A signed decimal of up to 12 digits before the point, as a double, or as a bigint if it must be ``whole``."""
+    """A signed decimal with up to 12 digits before the point, and only zeros after it if it must be ``whole``.
+
+    The result is a double: null if the text is missing and NaN if it is malformed.
+    """
     pattern = r"[+-]?[0-9]{1,12}" + (r"(?:\.0+)?" if whole else r"(?:\.[0-9]+)?")
-    number = first_match((matches(form, pattern), f"double({form})") for form in (text, trimmed(text)))
-    return f"bigint({number})" if whole else number
+    readable = [(matches(form, pattern), f"double({form})") for form in (text, trimmed(text))]
+    return first_match([*readable, (f"NOT {is_missing(text)}", "double('NaN')")])
 
 
 def _date(text: str, month: str) -> str:

@@ -1,4 +1,4 @@
-"""Typing, validating and deduplicating an all-text table in one shuffle.
+"""Typing, validating and deduplicating an all-text table with a single aggregate.
 
 A ``Layout`` says how each raw column is read. ``judge`` gives one row per key, with the typed values and a
 ``reason`` that is null where the row is accepted:
@@ -21,14 +21,15 @@ from ledgercast.operators.partitioning import cluster_if_small
 BAD_KEY = "bad_key"
 CONFLICTING_KEY = "conflicting_key"
 UNKNOWN_CODE, BAD_NUMBER, BAD_DATE, BAD_ID = "unknown_code", "bad_number", "bad_date", "bad_id"
+_UNREADABLE = {UNKNOWN_CODE: "{} = 0", BAD_NUMBER: "isnan({})", BAD_DATE: "{} IS NULL", BAD_ID: "{} IS NULL"}
 
 
 @dataclass(frozen=True)
 class Field:
     """How the raw column ``source`` becomes the typed column ``name``.
 
-    ``parsed`` is null where the text is missing or unreadable, and ``problem`` names the latter case. It may be a
-    compact stand-in, such as a code's number, which ``present`` turns into the final value after the shuffle.
+    ``parsed`` may be a compact stand-in, such as a code's number, which ``present`` turns into the final value after
+    the shuffle. ``problem`` names what is wrong with a text that cannot be parsed.
     """
 
     source: str
@@ -39,14 +40,12 @@ class Field:
     present: Callable[[str], str] = str
 
     def is_unreadable(self, value: str) -> str:
-        """Whether the raw text, parsed to ``value``, is at fault. Only codes and numbers have a way to say "missing"."""
-        if self.problem in (UNKNOWN_CODE, BAD_NUMBER):
-            return f"({value} IS NULL AND {self.source} != '' AND NOT {text.is_missing(self.source)})"
-        return f"({value} IS NULL)"
+        """Whether the parsed ``value`` stands for a faulty text."""
+        return _UNREADABLE[self.problem].format(value)
 
     def rejects(self, value: str) -> str:
-        """Whether the field, parsed to ``value``, rejects its row."""
-        return f"{value} IS NULL" if self.required else self.is_unreadable(value)
+        """Whether the parsed ``value`` rejects its row."""
+        return self.is_unreadable(value) + (f" OR {value} IS NULL" if self.required else "")
 
 
 def verbatim(source: str, name: str | None = None) -> Field:
@@ -66,14 +65,14 @@ def identifier(source: str) -> Field:
 
 def code(source: str, labels: Mapping[str, str], name: str | None = None, required: bool = False) -> Field:
     """A code, translated to its label. A code that ``labels`` lacks is a fault, never a null."""
-    parsed = text.code_number(source, list(labels))
-    choices = literals(labels.values())
-    return Field(source, name or source, parsed, UNKNOWN_CODE, required, lambda place: f"elt({place}, {choices})")
+    parsed, choices = text.code_number(source, list(labels)), f"array(NULL, {literals(labels.values())})"
+    return Field(source, name or source, parsed, UNKNOWN_CODE, required, lambda place: f"get({choices}, {place})")
 
 
 def number(source: str, name: str | None = None, whole: bool = False, required: bool = False) -> Field:
     """A decimal number."""
-    return Field(source, name or source, text.to_number(source, whole), BAD_NUMBER, required)
+    present = "try_cast({} AS bigint)".format if whole else str
+    return Field(source, name or source, text.to_number(source, whole), BAD_NUMBER, required, present)
 
 
 def date(source: str, name: str | None = None, parser: Callable[[str], str] = text.to_date) -> Field:
@@ -99,32 +98,24 @@ def judge(raw: DataFrame, layout: Layout) -> DataFrame:
     """One row per raw key: the key, the typed fields, ``fingerprint`` and ``reason``.
 
     Values are parsed before the shuffle and folded per key by a plain aggregate, so any number of copies of a row,
-    or of rows under one blank key, collapses on the map side.
+    or of rows under one blank key, collapses on the map side. They are judged after it, so that plans which use
+    different columns of the result still share that shuffle.
     """
     values = {f"_{field.name}": field for field in layout.fields}
     faults = {
-        BAD_KEY: f"{ids.is_id(layout.key)} IS NOT TRUE",
+        BAD_KEY: "_sound_key IS NOT TRUE",
+        CONFLICTING_KEY: "fingerprint != _last_fingerprint",
         **{f"{field.problem}:{field.source}": field.rejects(value) for value, field in values.items() if field.problem},
     }
-    first_fault = first_match((condition, str(place)) for place, condition in enumerate(faults.values(), 1))
-    reason = first_match(
-        [
-            ("_fault = 1", literal(BAD_KEY)),
-            ("_conflicting", literal(CONFLICTING_KEY)),
-            ("_fault IS NOT NULL", f"elt(_fault, {literals(faults)})"),
-        ]
-    )
+    reason = first_match((condition, literal(name)) for name, condition in faults.items())
+    parsed = {value: field.parsed for value, field in values.items()} | {"_sound_key": ids.is_id(layout.key)}
     return (
-        cluster_if_small(raw.selectExpr("*", f"{layout.fingerprint} AS fingerprint"), layout.key)
-        .selectExpr("*", *(f"{field.parsed} AS {value}" for value, field in values.items()))
+        cluster_if_small(raw.selectExpr("*", f"{layout.fingerprint} AS fingerprint"), layout.key, "fingerprint")
+        .select(layout.key, "fingerprint", *columns(parsed))
         .groupBy(layout.key)
         .agg(
-            *columns(
-                {value: f"max({value})" for value in values},
-                fingerprint="min(fingerprint)",
-                _conflicting="min(fingerprint) != max(fingerprint)",
-                _fault=f"min({first_fault})",
-            )
+            *columns({value: f"max({value})" for value in parsed}),
+            *columns(fingerprint="min(fingerprint)", _last_fingerprint="max(fingerprint)"),
         )
         .selectExpr(
             layout.key,

@@ -69,6 +69,15 @@ def with_neighbours(
     )
 
 
+def number_episodes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str | None = None) -> DataFrame:
+    """Add ``episode``, which is equal throughout a run of rows whose column ``holds`` is true and on the row that ends it.
+
+    That number is simply how many of the key's earlier rows don't hold.
+    """
+    counted = running_totals(rows, keys, order, {"breaks": "int(NOT holds)"}, block)
+    return counted.selectExpr("* EXCEPT (breaks)", "breaks - int(NOT holds) AS episode")
+
+
 def exact_quantiles(rows: DataFrame, names: Sequence[str], share: float) -> dict[str, float]:
     """For each column with n > 0 non-null values, the value interpolated at sorted position ``share * (n - 1)``.
 

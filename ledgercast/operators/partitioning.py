@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.sources.scratch import materialize_counted
+from ledgercast.sources.scratch import materialize
 
-SMALL_INPUT_BYTES = 16 << 20
+# Below the first size a single task is done before a shuffle could start; above the second the scan itself is spread.
+TINY_INPUT_BYTES, SMALL_INPUT_BYTES = 256 << 10, 16 << 20
 MAX_BROADCAST_CELLS = 4_000_000
 
 
@@ -16,23 +17,29 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def cluster_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small input by ``keys`` up front, and leave a large one alone.
+    """Partition an input of a few megabytes by ``keys`` up front, and leave any other alone.
 
-    A small input has fewer file splits than there are cores. Shuffling it first puts every core to work, and later
+    Such an input has fewer file splits than there are cores. Shuffling it first puts every core to work, and later
     aggregates and joins on the keys reuse that one shuffle. A large input is already spread out and must be
     aggregated *before* it is shuffled, or a hot key would land in a single task.
     """
-    if rows.isStreaming or input_bytes(rows) > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(*keys)
+    is_small = not rows.isStreaming and TINY_INPUT_BYTES < input_bytes(rows) <= SMALL_INPUT_BYTES
+    return rows.repartition(*keys) if is_small else rows
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have a join side of ``count`` rows broadcast if that is few enough, and leave it to a shuffle join otherwise.
+
+    ``rows`` may hold only short values such as ids, numbers and dates, so that its count bounds its size.
+    """
+    return F.broadcast(rows) if count * len(rows.columns) <= MAX_BROADCAST_CELLS else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the right side of a join, and have it broadcast if it turns out small.
+    """Materialize the right side of a join, count it, and ``broadcast_if_few``.
 
-    ``rows`` may hold only ids, numbers and dates, so that its count bounds its size. A larger one is left to a
-    shuffle join, and since it arrives there without a partitioning of its own, adaptive execution can split the hot
-    keys of the left side.
+    A large one reaches the shuffle join without a partitioning of its own, which is what adaptive execution needs in
+    order to split the hot keys of the left side.
     """
-    stored, count = materialize_counted(rows)
-    return F.broadcast(stored) if count * len(stored.columns) <= MAX_BROADCAST_CELLS else stored
+    stored = materialize(rows)
+    return broadcast_if_few(stored, stored.count())

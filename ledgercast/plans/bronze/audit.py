@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from ledgercast.errors import QualityError
 from ledgercast.functions.sql import columns, literal, stack
 from ledgercast.operators.cleaning import invalid_values
 from ledgercast.operators.frames import union_all
@@ -17,6 +18,7 @@ MERGE_KEYS = {"disp": "client_id", "card": "disp_id", "loan": "account_id"}
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row, null, empty, distinct and character counts of every column of all-text tables."""
+
     def values_of(name: str, rows: DataFrame) -> DataFrame:
         cells = [(literal(column), f"`{column}`") for column in rows.columns]
         return rows.selectExpr(f"{literal(name)} AS table_name", stack(cells, "column_name", "value"))
@@ -49,6 +51,13 @@ def invalid_value_counts(bronze: Mapping[str, DataFrame]) -> DataFrame:
     return offenders.groupBy("table_name", "column_name", "raw_value", "problem").agg(*columns(row_count="count(*)"))
 
 
+def require_readable(bronze: Mapping[str, DataFrame], named: int = 20) -> None:
+    """Fail if any value is unreadable, naming the most frequent ones. For those who prefer a stop to a quarantine."""
+    worst = invalid_value_counts(bronze).orderBy(["row_count", "raw_value"], ascending=[False, True]).take(named)
+    if worst:
+        raise QualityError("bronze", {f"{row.table_name}.{row.column_name}={row.raw_value!r}": row.row_count for row in worst})
+
+
 def key_audit(rows: DataFrame, key: str) -> DataFrame:
     """One row on how well a column serves as a key: missing, repeated and conflicting values."""
     per_key = (

@@ -130,6 +130,7 @@ def expanding_folds(
 
 def in_periods(examples: DataFrame, periods: Mapping[tuple, Period], *names: str) -> DataFrame:
     """Each example once for every period that holds it, with the period's tag in the columns ``names``."""
+
     def tag(values: tuple) -> str:
         return f"struct({', '.join(f'{literal(value)} AS {name}' for name, value in zip(names, values))})"
 

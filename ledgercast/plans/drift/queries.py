@@ -119,6 +119,11 @@ def drift_verdicts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def drift_alert_periods(spark: SparkSession, source: str) -> DataFrame:
+    """The periods in which an experiment's drift alert was raised."""
+    return reports.alert_periods(reports.verdicts(read_log(spark, source, "drift_runs")))
+
+
 def retrain_decisions(spark: SparkSession, source: str) -> DataFrame:
     """The decision on each stored report in turn. The retrainings that they record are logged."""
     verdicts = reports.verdicts(read_log(spark, source, "drift_runs"))

@@ -16,7 +16,7 @@ from ledgercast.plans.gold.queries import gold_account, read_monthly
 from ledgercast.plans.silver.queries import read_ledger, read_silver
 from ledgercast.session import in_parallel
 from ledgercast.sources.inputs import read_log
-from ledgercast.sources.scratch import materialize, materialize_all
+from ledgercast.sources.scratch import materialize, stage_all
 from ledgercast.sources.warehouse import Warehouse
 
 # The end dates of a first load of the serving store, a later one, and its repetition.
@@ -41,7 +41,7 @@ def register_feature_views(spark: SparkSession, source: str) -> DataFrame:
 
 def materialize_online_features(spark: SparkSession, source: str, end_dates: Sequence[date] = LOAD_DATES) -> DataFrame:
     """Load an empty serving store up to each of the end dates in turn, and show what it then holds per account."""
-    gold, warehouse = materialize_all(_gold(spark, source)), Warehouse.scratch(spark)
+    gold, warehouse = stage_all(_gold(spark, source)), Warehouse.scratch(spark)
     jobs.register_views(gold, warehouse)
     for end_date in end_dates:
         jobs.load_serving_store(gold, warehouse, end_date)

@@ -9,7 +9,7 @@ from ledgercast.plans.gold.accounts import account_table
 from ledgercast.plans.gold.checks import check_gold
 from ledgercast.plans.gold.monthly import monthly_table
 from ledgercast.plans.silver.tables import Tables
-from ledgercast.sources.scratch import materialize_all
+from ledgercast.sources.scratch import stage_all
 from ledgercast.sources.warehouse import Warehouse
 
 SILVER_INPUTS = ("account", "client", "district", "trans")
@@ -25,7 +25,7 @@ def gold_tables(silver: Tables) -> dict[str, DataFrame]:
 
 def publish_if_valid(gold: Tables, silver_accounts: DataFrame, warehouse: Warehouse) -> Report:
     """Publish both gold tables if they break no rule, and otherwise neither. The report is returned either way."""
-    gold = materialize_all(gold)
+    gold = stage_all(gold)
     report = check_gold(gold["account"], gold["monthly"], silver_accounts)
     if report.passed:
         warehouse.publish("gold", gold)

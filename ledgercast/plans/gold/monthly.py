@@ -73,20 +73,23 @@ def monthly_features(
     return monthly_series(active_months(transactions, features, definitions), features, definitions)
 
 
+def with_calendar(series: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Complete a series of all features to the gold schema. Only the given silver ``accounts`` get an age."""
+    if accounts is None:
+        dated = series.selectExpr("*", "date(NULL) AS opened")
+    else:
+        dated = series.join(accounts.selectExpr("account_id", "date AS opened"), "account_id", "left")
+    calendar = {
+        "account_age_months": months_apart("opened", "reference_month"),
+        "year": "year(reference_month)",
+        "month": "month(reference_month)",
+    }
+    return dated.selectExpr(*(f"bigint({calendar[name]}) AS {name}" if name in calendar else name for name in GOLD["monthly"]))
+
+
 def monthly_table(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """All monthly features with the calendar columns. An account that silver doesn't know has no age."""
-    opened = accounts.selectExpr("account_id", "date AS opened")
-    return (
-        monthly_features(transactions)
-        .join(opened, "account_id", "left")
-        .selectExpr(
-            "*",
-            f"bigint({months_apart('opened', 'reference_month')}) AS account_age_months",
-            "bigint(year(reference_month)) AS year",
-            "bigint(month(reference_month)) AS month",
-        )
-        .selectExpr(*GOLD["monthly"])
-    )
+    """The gold monthly table. An account that silver doesn't know keeps its rows."""
+    return with_calendar(monthly_features(transactions), accounts)
 
 
 def reconcile(monthly: DataFrame) -> DataFrame:

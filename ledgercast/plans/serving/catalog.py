@@ -13,6 +13,7 @@ from ledgercast.operators.frames import draw
 from ledgercast.operators.ordered import running_totals
 from ledgercast.operators.partitioning import lookup_table
 from ledgercast.plans.datasets.periods import Split, month_counts
+from ledgercast.sources.scratch import materialize
 
 # Catalog columns and the gold account columns that they show.
 ATTRIBUTES = {
@@ -50,6 +51,13 @@ def account_entries(accounts: DataFrame, labels: DataFrame) -> DataFrame:
     return accounts.select("account_id", *columns(ATTRIBUTES)).join(spans, "account_id", "full")
 
 
+def look_up(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add to each request whether its account was ``found``, and that account's entry."""
+    known = materialize(entries.selectExpr("TRUE AS found", "*"))
+    details = [name for name in entries.columns if name != "account_id"]
+    return requests.join(known, "account_id", "left").selectExpr(*requests.columns, "found <=> TRUE AS found", *details)
+
+
 def number_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add each account's ``position`` in numeric order of the ids, without sorting them all in one task."""
     ordered = entries.selectExpr("*", f"{id_order('account_id')} AS id_order")

@@ -34,6 +34,10 @@ def _labels(spark: SparkSession, source: str) -> DataFrame:
     return read_examples(spark, source, features=())
 
 
+def _entries(spark: SparkSession, source: str) -> DataFrame:
+    return catalog.account_entries(gold_account(spark, source), _labels(spark, source))
+
+
 def _forest_as_champion(dataset: Dataset, warehouse: Warehouse) -> ModelRegistry:
     registry = ModelRegistry(warehouse)
     enter_model(FittingSet.final(dataset).fit(FOREST), registry, dataset.test)
@@ -76,7 +80,12 @@ def champion_evaluation_report(spark: SparkSession, source: str) -> DataFrame:
 
 def account_catalog(spark: SparkSession, source: str) -> DataFrame:
     """All accounts, numbered in numeric order, with their attributes and the months that have a known outcome."""
-    return catalog.number_accounts(catalog.account_entries(gold_account(spark, source), _labels(spark, source)))
+    return catalog.number_accounts(_entries(spark, source))
+
+
+def account_lookup(spark: SparkSession, source: str) -> DataFrame:
+    """Answer all requests for one account's details. An unknown account keeps its row."""
+    return catalog.look_up(requests.account_requests(read_log(spark, source, "api_requests")), _entries(spark, source))
 
 
 def month_catalog(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +97,7 @@ def month_catalog(spark: SparkSession, source: str) -> DataFrame:
 
 def account_search(spark: SparkSession, source: str, searches: Sequence[catalog.Search] = TYPICAL_SEARCHES) -> DataFrame:
     """One page of hits, and their total, for each search."""
-    pages = catalog.search_pages(catalog.account_entries(gold_account(spark, source), _labels(spark, source)), searches)
+    pages = catalog.search_pages(_entries(spark, source), searches)
     return pages.selectExpr("search_no", "position", "total", "account_id", "district_name", "last_month")
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.functions.sql import literal
+from ledgercast.functions.sql import columns, literal
 from ledgercast.plans.silver import jobs
-from ledgercast.plans.silver.tables import SOURCES, judge_tables, silver_tables
+from ledgercast.plans.silver.tables import SOURCES, judge_tables, quarantine, silver_tables
 from ledgercast.sources.inputs import read_bronze
 from ledgercast.sources.warehouse import Warehouse
 
@@ -48,6 +48,12 @@ def silver_orders(spark: SparkSession, source: str) -> DataFrame:
     return _cleaned(spark, source, "order")
 
 
+def quarantine_summary(spark: SparkSession, source: str) -> DataFrame:
+    """How many different raw rows of each table the cleaning rejects, by reason."""
+    bronze = read_bronze(spark, source)
+    return quarantine(bronze, judge_tables(bronze)).groupBy("table_name", "reason").agg(*columns(row_count="count(*)"))
+
+
 def silver_quality_gate(spark: SparkSession, source: str) -> DataFrame:
     """Try to publish silver with nothing held back: the violations of each rule, and whether it was published."""
     report = jobs.publish_strictly(read_bronze(spark, source), Warehouse.scratch(spark))

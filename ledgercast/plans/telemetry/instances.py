@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ledgercast.functions.calendar import seconds_between, time_slot
 from ledgercast.functions.numbers import ratio
 from ledgercast.functions.sql import columns, literal, stack
-from ledgercast.operators.ordered import running_totals, with_neighbours
+from ledgercast.operators.ordered import number_episodes, with_neighbours
 from ledgercast.operators.timeline import window_ends
 from ledgercast.plans.telemetry.metrics import SHORT_WINDOW, STEP, per_second
 from ledgercast.sources.scratch import materialize
@@ -87,17 +87,12 @@ def fleet_rates(scrapes: DataFrame) -> DataFrame:
 
 
 def instance_alerts(scrapes: DataFrame) -> DataFrame:
-    """The episodes in which an instance was down or without a model for long enough to fire an alert.
-
-    The number of healthy probes before a probe is the same throughout an episode and for the healthy probe that
-    ends it, so it serves as the episode's id.
-    """
+    """The episodes in which an instance was down or without a model for long enough to fire an alert."""
     conditions = [(literal(name), holds, literal(needs)) for name, (holds, needs) in INSTANCE_ALERTS.items()]
     judged = _probes(scrapes, "up", "model_version").selectExpr(
         "instance_id", "ts", stack(conditions, "alert", "holds", "needs")
     )
-    counted = running_totals(judged, ["instance_id", "alert"], ["ts"], {"healthy": "int(NOT holds)"}, _BLOCK)
-    numbered = materialize(counted.selectExpr("* EXCEPT (healthy)", "healthy - int(NOT holds) AS episode"))
+    numbered = materialize(number_episodes(judged, ["instance_id", "alert"], ["ts"], _BLOCK))
     episode = ["instance_id", "alert", "needs", "episode"]
     firing = (
         numbered.groupBy(*episode)

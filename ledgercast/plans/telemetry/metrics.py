@@ -164,7 +164,4 @@ FORECAST_HISTOGRAM = Metric(
     "forecast_histogram", inputs=("path", "served"), keys=("hour_start", "le"), tally=_tally_forecasts, derived={}
 )
 
-METRICS = {
-    metric.name: metric
-    for metric in (REQUEST_RATE, ERROR_RATE, LATENCY_QUANTILES, NOT_FOUND_RATIO, CALLS_BY_MODE, FORECAST_HISTOGRAM)
-}
+METRICS = (REQUEST_RATE, ERROR_RATE, LATENCY_QUANTILES, NOT_FOUND_RATIO, CALLS_BY_MODE, FORECAST_HISTOGRAM)

@@ -44,6 +44,10 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise CommitConflict(f"{self.path}/{name} was written by someone else")
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for scratch folders that this run has made."""
+        self._fs.deleteOnExit(self._to_path(self.path))
+
 
 class Document:
     """A small JSON value with a history: versions 1, 2, 3 and so on are files, and the highest is current."""

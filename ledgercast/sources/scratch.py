@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import SettingsError
 from ledgercast.session import in_parallel
+from ledgercast.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
@@ -40,13 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, along with the number of rows."""
-    stored = materialize(rows)
-    return stored, stored.count()
+def stage(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, for a large result whose readers each want only some of its columns or rows.
 
+    The folder is new, and is removed when the application ends. Streams, which never end, use ``materialize``.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """``materialize`` several independent results side by side."""
+
+def stage_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``stage`` several independent results side by side."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, in_parallel(spark, materialize, tables.values())))
+    return dict(zip(tables, in_parallel(spark, stage, tables.values())))

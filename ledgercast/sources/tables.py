@@ -31,6 +31,7 @@ class Batch:
 @dataclass(frozen=True)
 class _Manifest:
     schema: dict | None = None
+    file_format: str = "parquet"
     parts: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -68,11 +69,11 @@ class Table:
         if manifest.schema is None:
             place, name = self.path.rsplit("/", 1)
             raise MissingInput([name], place)
-        rows = self._load(manifest.parts, StructType.fromJson(manifest.schema))
+        rows = self._load(manifest, manifest.parts, StructType.fromJson(manifest.schema))
         if not manifest.upserts:
             return rows
         marked = StructType.fromJson(manifest.schema).add("_version", "long").add("_removed", "boolean")
-        changes = self._load(manifest.upserts, marked)
+        changes = self._load(manifest, manifest.upserts, marked)
         newest = changes.selectExpr("*", f"max(_version) OVER (PARTITION BY {', '.join(manifest.key)}) AS _newest")
         current = newest.where("_version = _newest AND NOT _removed").drop("_version", "_newest", "_removed")
         return current.unionByName(rows.join(changes.select(manifest.key), manifest.key, "left_anti"))
@@ -81,7 +82,7 @@ class Table:
         """Make ``rows`` the whole content."""
         version, manifest = self._snapshot()
         if not manifest.holds(batch):
-            written = replace(manifest, schema=rows.schema.jsonValue(), parts=[self._write(rows)], upserts=[])
+            written = replace(manifest, schema=rows.schema.jsonValue(), parts=[self._write(manifest, rows)], upserts=[])
             self._commit(version, written, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -111,9 +112,9 @@ class Table:
         for rows in given:
             require_columns(rows, column_types(StructType.fromJson(manifest.schema)), self.path)
         if appended is not None:
-            manifest = replace(manifest, parts=[*manifest.parts, self._write(appended)])
+            manifest = replace(manifest, parts=[*manifest.parts, self._write(manifest, appended)])
         if upserted is not None or removed is not None:
-            folder = self._write(self._marked(upserted, removed, version + 1))
+            folder = self._write(manifest, self._marked(upserted, removed, version + 1))
             manifest = replace(manifest, upserts=[*manifest.upserts, folder], key=self.key)
         self._commit(version, manifest, batch)
         if upserted is not None and len(manifest.upserts) >= MAX_PENDING_UPSERTS:
@@ -142,16 +143,16 @@ class Table:
 
     def _snapshot(self) -> tuple[int, _Manifest]:
         version, stored = self._log.snapshot()
-        return version, _Manifest(**(stored or {}))
+        return version, _Manifest(**stored) if stored else _Manifest(file_format=self.file_format)
 
     def _commit(self, version: int, manifest: _Manifest, batch: Batch | None) -> None:
         batches = manifest.batches | ({batch.writer: batch.number} if batch else {})
         self._log.write(asdict(replace(manifest, batches=batches)), based_on=version)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, manifest: _Manifest, rows: DataFrame) -> str:
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.format(self.file_format).save(f"{self.path}/{folder}")
+        rows.write.format(manifest.file_format).save(f"{self.path}/{folder}")
         return folder
 
-    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load([f"{self.path}/{folder}" for folder in folders], self.file_format, schema)
+    def _load(self, manifest: _Manifest, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load([f"{self.path}/{folder}" for folder in folders], manifest.file_format, schema)

@@ -1,5 +1,7 @@
 """Keeping the service's metrics and instance alerts current as its logs arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgercast.functions.sql import columns, literal
@@ -28,7 +30,7 @@ def _matching(table: Table, wanted: DataFrame, column: str) -> DataFrame:
     return table.read().where(f"{column} BETWEEN {low} AND {high}").join(wanted, column, "left_semi")
 
 
-def metrics_job(log: DataFrame, metrics: list[Metric], warehouse: Warehouse) -> StreamJob:
+def metrics_job(log: DataFrame, metrics: Sequence[Metric], warehouse: Warehouse) -> StreamJob:
     """Maintain the tables of the metrics from a stream of the request log.
 
     The only state in the stream is the set of request ids seen. The counters live in the tables, where each batch
