@@ -86,11 +86,12 @@ def _forest(params: Params, seed: int) -> list[Estimator]:
 
 
 def _boosting(params: Params, seed: int) -> list[Estimator]:
+    """MLlib fits each tree to twice the residual, so half the step gives the learning rate in its usual sense."""
     return [
         GBTRegressor(
             lossType="squared",
             maxIter=params["trees"],
-            stepSize=params["learning_rate"],
+            stepSize=params["learning_rate"] / 2,
             maxDepth=params["max_depth"],
             minInstancesPerNode=params["min_leaf"],
             subsamplingRate=params.get("row_share", 1.0),

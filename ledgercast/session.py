@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     # A busy account is split across tasks even where that costs one more shuffle downstream.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and stream batches run the same plans again; the default of 100 would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams remember every id they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -18,6 +18,8 @@ from ledgercast.sources.files import Document, Folder
 from ledgercast.sources.schemas import column_types, require_columns
 
 MAX_PENDING_UPSERTS = 16
+# Text formats would otherwise cut instants to milliseconds.
+_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,7 @@ class Table:
 
     def _write(self, manifest: _Manifest, rows: DataFrame) -> str:
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.format(manifest.file_format).save(f"{self.path}/{folder}")
+        rows.write.save(f"{self.path}/{folder}", manifest.file_format, timestampNTZFormat=_INSTANT_FORMAT)
         return folder
 
     def _load(self, manifest: _Manifest, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgercast.sources.schemas import BRONZE, LOGS, SILVER, Schema, ddl
+from ledgercast.sources.schemas import BRONZE, GOLD, LOGS, SILVER, Schema, ddl
 
 NOON = datetime(2026, 9, 25, 12)
 
@@ -94,3 +94,32 @@ def request(request_id: int, seconds: float = 0, path: str | None = "/predict",
 
 def request_log(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, LOGS["api_requests"], rows)
+
+
+SIGNAL_FEATURES = ("outflow_amount", "outflow_3m_avg", "inflow_amount", "net_flow", "active_days", "min_balance")
+
+
+def signal_examples(spark: SparkSession) -> DataFrame:
+    """30 months of 40 accounts whose target is 0.6 times their three-month mean, plus noise.
+
+    ``net_flow`` depends linearly on two other features, ``active_days`` is constant and ``min_balance`` often null.
+    """
+    generator, rows = random.Random(5), []
+    for number in range(1, 31):
+        for account in range(40):
+            mean, inflow = generator.uniform(2_000, 30_000), generator.uniform(0, 30_000)
+            outflow, lowest = mean * generator.uniform(0.5, 1.5), generator.choice([None, generator.gauss(0, 1)])
+            target = 0.6 * mean + generator.gauss(0, 200)
+            rows.append((str(account), month(number), outflow, mean, inflow, inflow - outflow, 3, lowest, target))
+    schema = {"account_id": "string", "event_timestamp": "date"}
+    return frame(spark, schema | dict.fromkeys([*SIGNAL_FEATURES, "next_month_outflow"], "double"), rows)
+
+
+def steady_series(spark: SparkSession) -> DataFrame:
+    """Monthly rows whose outflow and three-month mean are 100 times the month's number: 30, 2 and 1 of them."""
+    rows = [
+        {"account_id": account, "reference_month": month(n), "outflow_amount": 100 * n, "outflow_3m_avg": 100 * n}
+        for account, months in {"1": 30, "2": 2, "3": 1}.items()
+        for n in range(1, months + 1)
+    ]
+    return frame(spark, GOLD["monthly"], rows)
