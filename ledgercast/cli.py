@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = add(Commands.refresh)
     refresh.add_argument("--raw", help="the folder of CSV exports")
-    refresh.add_argument("--single-line", action="store_true", help="no field holds a line break, so files can be split")
+    refresh.add_argument("--single-line", action="store_true", help="no field holds a line break: split the files")
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage")
     refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     refresh.add_argument("--restart", action="store_true", help="start over instead of resuming")
@@ -214,7 +214,8 @@ def _parser() -> argparse.ArgumentParser:
         add(command)
     for command in (Commands.merge, Commands.answer):
         add(command).add_argument("path", help="a Parquet file or folder")
-    for command in (Commands.stream_ledger, Commands.stream_answers, Commands.stream_metrics, Commands.stream_instances):
+    streams = (Commands.stream_ledger, Commands.stream_answers, Commands.stream_metrics, Commands.stream_instances)
+    for command in streams:
         streaming = add(command)
         streaming.add_argument("path", help="the folder in which Parquet files arrive")
         streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")

@@ -24,7 +24,7 @@ def month_label(day: str) -> str:
 
 
 def time_slot(instant: str, length: timedelta) -> str:
-    """The ``start`` and ``end`` of the epoch-aligned slot that holds the instant. Rows without an instant are dropped."""
+    """The ``start`` and ``end`` of the epoch-aligned slot that holds the instant. Rows without one are dropped."""
     return f"window({instant}, '{length // timedelta(microseconds=1)} microseconds')"
 
 

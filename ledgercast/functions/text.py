@@ -8,10 +8,13 @@ from collections.abc import Sequence
 from ledgercast.functions.sql import first_match, literal, literals
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+_WHITE_SPACE_POINTS = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 # What the exports write for a missing value, once trimmed.
 PLACEHOLDERS = ("", "?")
 # A birth number is a YYMMDD date whose month is raised by this much for women.

@@ -8,9 +8,11 @@ jumping: every row repeatedly adopts its predecessor's predecessor, so a path of
 import math
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
@@ -49,8 +51,9 @@ def _order_in_tasks(rows: DataFrame, group: list[str], bundles: int) -> DataFram
     schema = StructType([*(rows.schema[name] for name in kept), *(StructField(name, LongType()) for name in _PLACE)])
 
     def order_bundle(bundle: pa.Table) -> pa.Table:
-        groups = _numbered(*(bundle[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in group))
-        head, position, on_ring = _jump(_predecessors(groups, bundle["entry"].to_numpy(), bundle["exit"].to_numpy()))
+        groups = _numbered(*(bundle[name].combine_chunks() for name in group))
+        predecessors = _predecessors(groups, bundle["entry"].to_numpy(), bundle["exit"].to_numpy())
+        head, position, on_ring = _jump(predecessors, longest=int(np.bincount(groups).max()))
         place = (bundle["id"].to_numpy()[head], position, np.bincount(head)[head])
         return pa.table([*bundle.select(kept), *(pa.array(values, mask=on_ring) for values in place)], schema.names)
 
@@ -58,13 +61,13 @@ def _order_in_tasks(rows: DataFrame, group: list[str], bundles: int) -> DataFram
     return bundled.groupBy("_bundle").applyInArrow(order_bundle, schema)
 
 
-def _numbered(*keys: np.ndarray) -> np.ndarray:
+def _numbered(*keys: np.ndarray | pa.Array) -> np.ndarray:
     """Numbers from 0 that are equal exactly where all keys are."""
-    order = np.lexsort(keys)
-    changes = np.logical_or.reduce([key[order][1:] != key[order][:-1] for key in keys])
-    numbers = np.zeros(len(order), dtype=np.int64)
-    numbers[order[1:]] = np.cumsum(changes)
-    return numbers
+
+    def codes(values: np.ndarray | pa.Array) -> np.ndarray:
+        return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+    return reduce(lambda numbers, more: codes(numbers * len(more) + more), map(codes, keys))
 
 
 def _predecessors(groups: np.ndarray, entries: np.ndarray, exits: np.ndarray) -> np.ndarray:
@@ -78,11 +81,11 @@ def _predecessors(groups: np.ndarray, entries: np.ndarray, exits: np.ndarray) ->
     return np.where(is_link[entries], ending_on[entries], own)
 
 
-def _jump(target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _jump(target: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From predecessors: the index of each row's head, its position, and whether it is on a ring instead."""
     is_head = target == np.arange(len(target))
     distance = (~is_head).astype(np.int64)
-    for _ in range(len(target).bit_length()):
+    for _ in range(longest.bit_length()):
         distance, target = distance + distance[target], target[target]
     return target, distance + 1, ~is_head[target]
 
@@ -104,7 +107,7 @@ def _order_by_joins(rows: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _jump_to_heads(pointers: DataFrame) -> DataFrame:
-    """The pointers that reach a head. Any unfinished path gains a row in every pass, so a pass without gain leaves rings."""
+    """The pointers that reach a head. Every pass advances any unfinished path, so a standstill means rings."""
     pointers, waiting_before = materialize(pointers), None
     while (waiting := pointers.where("NOT at_head").count()) not in (0, waiting_before):
         ahead = pointers.selectExpr("id AS target", "target AS further", "distance AS more", "at_head AS arrives")

@@ -12,11 +12,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgercast.functions import ids, text
 from ledgercast.functions.sql import columns, first_match, literal, literals, stack
-from ledgercast.operators.partitioning import cluster_if_small
+from ledgercast.operators.partitioning import cluster_if_small, is_small, lookup_table
 
 BAD_KEY = "bad_key"
 CONFLICTING_KEY = "conflicting_key"
@@ -137,13 +136,27 @@ def reject(verdicts: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     return verdicts.selectExpr("* EXCEPT (reason)", f"coalesce(reason, {further}) AS reason")
 
 
+def well_keyed(verdicts: DataFrame) -> DataFrame:
+    """The verdicts whose key is an id, and therefore short and never null."""
+    return verdicts.where(f"NOT reason <=> {literal(BAD_KEY)}")
+
+
 def rejected_rows(raw: DataFrame, verdicts: DataFrame, layout: Layout) -> DataFrame:
-    """Each different raw row of a rejected key: ``key``, ``reason``, ``fingerprint`` and the ``record`` as JSON."""
-    reasons = verdicts.where("reason IS NOT NULL").selectExpr(f"{layout.key} AS key", "reason")
-    matched = raw.alias("raw").join(reasons, F.expr(f"raw.{layout.key} <=> key"))
-    return matched.selectExpr(
-        "key", "reason", f"{layout.fingerprint} AS fingerprint", "to_json(struct(raw.*)) AS record"
-    ).distinct()
+    """Each different raw row of a rejected key: ``key``, ``reason``, ``fingerprint`` and the ``record`` as JSON.
+
+    Rejected ids are usually few, so for a large table they are counted in the hope of sparing it a second shuffle.
+    """
+    reasons = well_keyed(verdicts).where("reason IS NOT NULL").select(layout.key, "reason")
+    reason = f"IF({ids.is_id(layout.key)}, reason, {literal(BAD_KEY)})"
+    return (
+        raw.join(reasons if is_small(raw) else lookup_table(reasons), layout.key, "left")
+        .where(f"{reason} IS NOT NULL")
+        .select(
+            *columns(key=layout.key, reason=reason, fingerprint=layout.fingerprint),
+            *columns(record=f"to_json(struct({', '.join(raw.columns)}))"),
+        )
+        .distinct()
+    )
 
 
 def invalid_values(raw: DataFrame, layout: Layout) -> DataFrame:

@@ -12,7 +12,9 @@ from ledgercast.sources.scratch import materialize
 LOOKAHEAD = 1000
 
 
-def apply_cooldown(events: DataFrame, key: str, time: str, cooldown: timedelta, lookahead: int = LOOKAHEAD) -> DataFrame:
+def apply_cooldown(
+    events: DataFrame, key: str, time: str, cooldown: timedelta, lookahead: int = LOOKAHEAD
+) -> DataFrame:
     """Each key's first event, the first one at least a positive ``cooldown`` after that, and so on.
 
     Each choice depends on the one before, so no window can state it. A pass folds only a key's next ``lookahead``

@@ -70,7 +70,7 @@ def with_neighbours(
 
 
 def number_episodes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str | None = None) -> DataFrame:
-    """Add ``episode``, which is equal throughout a run of rows whose column ``holds`` is true and on the row that ends it.
+    """Add ``episode``: one number for each run of rows whose column ``holds`` is true, and the row that ends it.
 
     That number is simply how many of the key's earlier rows don't hold.
     """
@@ -85,9 +85,9 @@ def exact_quantiles(rows: DataFrame, names: Sequence[str], share: float) -> dict
     first. The values on either side of the bracket then count as one, so only the few inside it are ranked.
     """
     margin = 3 / SKETCH_ACCURACY
-    ends = literals((max(share - margin, 0.0), min(share + margin, 1.0)))
+    ends = f"array({literals((max(share - margin, 0.0), min(share + margin, 1.0)))})"
     sketches = rows.selectExpr(
-        *(f"struct(count({name}), percentile_approx(double({name}), array({ends}), {SKETCH_ACCURACY}))" for name in names)
+        *(f"struct(count({name}), percentile_approx(double({name}), {ends}, {SKETCH_ACCURACY}))" for name in names)
     ).first()
     cells = [
         (str(place), f"double({name})", *map(literal, (*bracket, share * (count - 1))))

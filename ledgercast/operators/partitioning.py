@@ -16,6 +16,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
 def cluster_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition an input of a few megabytes by ``keys`` up front, and leave any other alone.
 
@@ -23,8 +27,7 @@ def cluster_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     aggregates and joins on the keys reuse that one shuffle. A large input is already spread out and must be
     aggregated *before* it is shuffled, or a hot key would land in a single task.
     """
-    is_small = not rows.isStreaming and TINY_INPUT_BYTES < input_bytes(rows) <= SMALL_INPUT_BYTES
-    return rows.repartition(*keys) if is_small else rows
+    return rows.repartition(*keys) if TINY_INPUT_BYTES < input_bytes(rows) <= SMALL_INPUT_BYTES else rows
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:

@@ -55,7 +55,8 @@ def require_readable(bronze: Mapping[str, DataFrame], named: int = 20) -> None:
     """Fail if any value is unreadable, naming the most frequent ones. For those who prefer a stop to a quarantine."""
     worst = invalid_value_counts(bronze).orderBy(["row_count", "raw_value"], ascending=[False, True]).take(named)
     if worst:
-        raise QualityError("bronze", {f"{row.table_name}.{row.column_name}={row.raw_value!r}": row.row_count for row in worst})
+        offenders = {f"{row.table_name}.{row.column_name}={row.raw_value!r}": row.row_count for row in worst}
+        raise QualityError("bronze", offenders)
 
 
 def key_audit(rows: DataFrame, key: str) -> DataFrame:

@@ -41,6 +41,6 @@ def join_examples(
 
 
 def series_examples(monthly: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """The same examples from a freshly built monthly series, where label and features share a row and no join is needed."""
+    """The same examples from a freshly built monthly series, where no join is needed to pair label and features."""
     labelled = with_target(monthly).where(f"{TARGET} IS NOT NULL")
     return labelled.withColumnRenamed("reference_month", "event_timestamp").selectExpr(*_example_columns(features))

@@ -151,6 +151,10 @@ class Dataset:
         period = Period.of(examples)
         return cls(examples, period, Split.cut(period, settings))
 
+    @property
+    def validation(self) -> DataFrame:
+        return self.split.validation.select(self.examples)
+
     @property
     def test(self) -> DataFrame:
         return self.split.test.select(self.examples)

@@ -82,7 +82,8 @@ def weekly_monitoring(
     warehouse, measurement = Warehouse.scratch(spark), jobs.Measurement.of(read_dataset(spark, source))
     runs = []
     for number, week in enumerate(weeks):
-        decision = jobs.Monitor(warehouse, week.settings).run(measurement, start + timedelta(weeks=number), week.dry_run)
+        monitor = jobs.Monitor(warehouse, week.settings)
+        decision = monitor.run(measurement, start + timedelta(weeks=number), week.dry_run)
         runs.append({"run_no": number + 1, **asdict(decision)})
     return spark.createDataFrame(
         runs,

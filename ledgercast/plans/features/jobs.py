@@ -34,7 +34,9 @@ def stored_registry(warehouse: Warehouse) -> FeatureRegistry:
     return FeatureRegistry.from_json(stored)
 
 
-def load_serving_store(gold: Mapping[str, DataFrame], warehouse: Warehouse, end_date: date | None = None) -> OnlineStore:
+def load_serving_store(
+    gold: Mapping[str, DataFrame], warehouse: Warehouse, end_date: date | None = None
+) -> OnlineStore:
     """Bring every registered view's serving table up to ``end_date``, or fully up to date without one."""
     store = OnlineStore(warehouse, stored_registry(warehouse))
     sources = view_sources(gold, store.registry)

@@ -29,7 +29,8 @@ def _gold(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def _requested_accounts(spark: SparkSession, source: str) -> DataFrame:
     asked = read_log(spark, source, "api_requests").selectExpr("*", "explode(account_ids) AS sent")
-    return asked.selectExpr("request_id", "reference_month", f"{trimmed('sent')} AS account_id").where("account_id != ''")
+    ids = asked.selectExpr("request_id", "reference_month", f"{trimmed('sent')} AS account_id")
+    return ids.where("account_id != ''")
 
 
 def register_feature_views(spark: SparkSession, source: str) -> DataFrame:
@@ -80,7 +81,8 @@ def online_feature_lookup(spark: SparkSession, source: str) -> DataFrame:
     sources = {STATIC.name: gold_account(spark, source), MONTHLY.name: read_monthly(spark, source, monthly)}
     store = OnlineStore(Warehouse.scratch(spark))
     in_parallel(spark, lambda name: store.load(name, sources[name]), sources)
-    asked = _requested_accounts(spark, source).groupBy("account_id").agg(*columns(requests="count(DISTINCT request_id)"))
+    by_account = _requested_accounts(spark, source).groupBy("account_id")
+    asked = by_account.agg(*columns(requests="count(DISTINCT request_id)"))
     found = store.lookup(asked, STATIC.refs(*static) + MONTHLY.refs(*monthly))
     return found.selectExpr("account_id", "requests", *static, "reference_month AS features_as_of", *monthly)
 

@@ -59,13 +59,14 @@ def _series_rules(monthly: DataFrame) -> DataFrame:
         f"{previous('reference_month')} AS preceding_month",
         f"coalesce({previous('outflow_amount')}, 0) AS preceding_outflow",
     )
+    lag_tolerance = "1e-8 + 1e-5 * abs(preceding_outflow)"
     return rules.rows_where(
         swept,
         {
             "monthly_key": "has_preceding AND preceding_month <=> reference_month",
             "monthly_nulls": _any_null(MANDATORY_MONTHLY),
             "contiguous": f"{months_apart('preceding_month', 'reference_month')} != 1",
-            "lag": "abs(coalesce(previous_month_outflow, 0) - preceding_outflow) > 1e-8 + 1e-5 * abs(preceding_outflow)",
+            "lag": f"abs(coalesce(previous_month_outflow, 0) - preceding_outflow) > {lag_tolerance}",
             "rolling_sum": "outflow_3m_sum < outflow_amount - 0.01D",
             "month_end": "reference_month != last_day(reference_month)",
         },

@@ -44,7 +44,10 @@ def day_balances(posted: DataFrame) -> DataFrame:
         .groupBy(*day, "cents")
         .agg(
             *columns(
-                first_opener="min(opener)", first_closer="min(closer)", last_closer="max(closer)", closers="count(closer)"
+                first_opener="min(opener)",
+                first_closer="min(closer)",
+                last_closer="max(closer)",
+                closers="count(closer)",
             )
         )
     )

@@ -44,7 +44,9 @@ class SpendingRule:
 
 SPENDING_RULES = (
     SpendingRule("withdrawal_transaction", "operation", ("SAQUE_DINHEIRO", "SAQUE_CARTAO"), amount=False),
-    SpendingRule("transfer_transaction", "operation", ("TRANSFERENCIA_ENVIADA", "TRANSFERENCIA_RECEBIDA"), amount=False),
+    SpendingRule(
+        "transfer_transaction", "operation", ("TRANSFERENCIA_ENVIADA", "TRANSFERENCIA_RECEBIDA"), amount=False
+    ),
     SpendingRule("cash_withdrawal", "operation", ("SAQUE_DINHEIRO",)),
     SpendingRule("card_withdrawal", "operation", ("SAQUE_CARTAO",)),
     SpendingRule("transfer_out", "operation", ("TRANSFERENCIA_ENVIADA",)),

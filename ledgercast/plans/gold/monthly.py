@@ -61,7 +61,8 @@ def monthly_series(
         )
     )
     return unbroken.selectExpr(
-        *ACCOUNT_MONTH, *(name if name in measures else f"{definitions[name].expression} AS {name}" for name in features)
+        *ACCOUNT_MONTH,
+        *(name if name in measures else f"{definitions[name].expression} AS {name}" for name in features),
     )
 
 
@@ -84,7 +85,8 @@ def with_calendar(series: DataFrame, accounts: DataFrame | None = None) -> DataF
         "year": "year(reference_month)",
         "month": "month(reference_month)",
     }
-    return dated.selectExpr(*(f"bigint({calendar[name]}) AS {name}" if name in calendar else name for name in GOLD["monthly"]))
+    completed = dated.selectExpr("*", *(f"bigint({sql}) AS {name}" for name, sql in calendar.items()))
+    return completed.selectExpr(*GOLD["monthly"])
 
 
 def monthly_table(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

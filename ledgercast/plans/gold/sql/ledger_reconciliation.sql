@@ -1,7 +1,8 @@
 -- uses: monthly_flows, monthly_balances
 WITH gaps AS (
     SELECT f.reference_month, transaction_count,
-           abs(round(100 * b.closing_balance) - round(100 * b.opening_balance) - round(100 * net_flow)) AS cents,
+           round_even((100 * net_flow::DECIMAL(24, 6))::DOUBLE, 0) AS net_cents,
+           abs(round(100 * b.closing_balance) - round(100 * b.opening_balance) - net_cents) AS cents,
            b.opening_balance <> earlier.closing_balance AS broken
     FROM monthly_flows f
     JOIN monthly_balances b USING (account_id, reference_month)

@@ -79,7 +79,7 @@ def _forest(params: Params, seed: int) -> list[Estimator]:
             minInstancesPerNode=params["min_leaf"],
             featureSubsetStrategy=_feature_share(params),
             cacheNodeIds=True,
-            maxMemoryInMB=64,
+            maxMemoryInMB=max(64, 2 * params["trees"]),
             seed=seed,
         )
     ]
@@ -131,7 +131,14 @@ BOOSTING = Candidate(
 SUBSAMPLED_BOOSTING = Candidate(
     "subsampled_boosting",
     _boosting,
-    defaults={"trees": 400, "learning_rate": 0.05, "max_depth": 6, "min_leaf": 1, "row_share": 0.8, "feature_share": 0.8},
+    defaults={
+        "trees": 400,
+        "learning_rate": 0.05,
+        "max_depth": 6,
+        "min_leaf": 1,
+        "row_share": 0.8,
+        "feature_share": 0.8,
+    },
     grid={
         "trees": (300, 500),
         "learning_rate": (0.03, 0.05, 0.1),

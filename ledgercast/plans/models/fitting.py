@@ -27,6 +27,16 @@ MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 12_500, 1_000_000
 FOREST_PARTS, MAX_ROWS_FOR_PARTS = 8, 4_000_000
 
 
+def _partitions(rows: int, wanted: int) -> int:
+    """The ``wanted`` number of partitions, or as many more as the rows need."""
+    return max(wanted, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+
+
+def _even_shares(total: int, parts: int) -> list[int]:
+    """``total`` divided into at most ``parts`` positive whole numbers that differ by at most one."""
+    return [total // parts + (part < total % parts) for part in range(min(parts, total))]
+
+
 @dataclass(frozen=True)
 class FittingSet:
     """The rows that models learn from, prepared once for any number of fits.
@@ -45,7 +55,7 @@ class FittingSet:
         chosen, features = period.select(examples), feature_names(examples)
         fills = dict.fromkeys(features, 0.0) | exact_quantiles(chosen, features, 0.5)
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(period.rows // MIN_ROWS_PER_PARTITION, cores), math.ceil(period.rows / MAX_ROWS_PER_PARTITION))
+        partitions = _partitions(period.rows, wanted=min(period.rows // MIN_ROWS_PER_PARTITION, cores))
         laid_out = chosen.repartition(partitions, *EXAMPLE_KEY).sortWithinPartitions(*EXAMPLE_KEY)
         return cls(materialize(laid_out.select(feature_vector(fills), TARGET)), period.rows, partitions, fills)
 
@@ -58,14 +68,11 @@ class FittingSet:
         self, candidate: Candidate, params: Params | None = None, settings: TrainingSettings = DEFAULTS.training
     ) -> Model:
         """Fit with the candidate's defaults, overridden by ``params``."""
-        params = {**candidate.defaults, **(params or {})}
         log_target = settings.log_target and candidate.learns_log
-        rows = self.rows.selectExpr("features", f"{f'log1p(greatest({TARGET}, 0))' if log_target else TARGET} AS label")
-        parts, weights = [params], [1.0]
-        if candidate.bagged and self.count <= MAX_ROWS_FOR_PARTS:
-            sizes = [len(range(part, params["trees"], FOREST_PARTS)) for part in range(min(FOREST_PARTS, params["trees"]))]
-            parts, weights = [params | {"trees": size} for size in sizes], [size / params["trees"] for size in sizes]
-            rows = rows.coalesce(max(self.partitions // len(parts), math.ceil(self.count / MAX_ROWS_PER_PARTITION)))
+        label = f"log1p(greatest({TARGET}, 0))" if log_target else TARGET
+        parts, weights = self._parts(candidate, {**candidate.defaults, **(params or {})})
+        rows = self.rows.selectExpr("features", f"{label} AS label")
+        rows = rows.coalesce(_partitions(self.count, wanted=self.partitions // len(parts)))
         # MLlib adds the partition number to a seed, so the seeds of the parts must lie far apart.
         pipelines = [
             Pipeline(stages=candidate.stages(part, settings.seed + (number << 20))) for number, part in enumerate(parts)
@@ -73,6 +80,13 @@ class FittingSet:
         fitted = in_parallel(rows.sparkSession, lambda pipeline: pipeline.fit(rows), pipelines)
         return Model(candidate.name, self.fills, log_target, weights, fitted)
 
+    def _parts(self, candidate: Candidate, params: Params) -> tuple[list[Params], list[float]]:
+        """The settings and the weights of the fits that together make the model."""
+        if not candidate.bagged or self.count > MAX_ROWS_FOR_PARTS:
+            return [params], [1.0]
+        sizes = _even_shares(params["trees"], FOREST_PARTS)
+        return [{**params, "trees": size} for size in sizes], [size / params["trees"] for size in sizes]
+
 
 def errors(model: Forecaster, examples: DataFrame) -> dict[str, float | None]:
     """``mae``, ``rmse`` and ``r2`` of the unclipped forecasts, in money."""

@@ -75,7 +75,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     def measured(layer: str, name: str) -> DataFrame:
         rows = warehouse.table(layer, name).read()
         accounts = "count(DISTINCT account_id)" if "account_id" in rows.columns else "bigint(NULL)"
-        return rows.agg(*columns(layer=literal(layer), table_name=literal(name), row_count="count(*)", accounts=accounts))
+        counts = {"row_count": "count(*)", "accounts": accounts}
+        return rows.agg(*columns(layer=literal(layer), table_name=literal(name), **counts))
 
     layers = {**LAYERS, "online": REGISTRY.views}
     return union_all(measured(layer, name) for layer, names in layers.items() for name in names)

@@ -95,7 +95,9 @@ def month_catalog(spark: SparkSession, source: str) -> DataFrame:
     return catalog.month_entries(labels.examples, entries, labels.split)
 
 
-def account_search(spark: SparkSession, source: str, searches: Sequence[catalog.Search] = TYPICAL_SEARCHES) -> DataFrame:
+def account_search(
+    spark: SparkSession, source: str, searches: Sequence[catalog.Search] = TYPICAL_SEARCHES
+) -> DataFrame:
     """One page of hits, and their total, for each search."""
     pages = catalog.search_pages(_entries(spark, source), searches)
     return pages.selectExpr("search_no", "position", "total", "account_id", "district_name", "last_month")

@@ -78,7 +78,7 @@ def quarantine(bronze: Tables, verdicts: Tables) -> DataFrame:
 
 
 def sound_accounts(silver: Tables) -> DataFrame:
-    """The ids of accounts in a known district, with one owner, no other card holder and all clients in known districts."""
+    """The ids of accounts with one owner and no other card holder, whose own and clients' districts are known."""
     districts = silver["district"].selectExpr("district_id", "TRUE AS known_district")
     in_order = f"known_district IS NOT NULL AND (card_id IS NULL OR {IS_OWNER})"
     households = (

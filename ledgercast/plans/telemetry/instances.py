@@ -48,7 +48,8 @@ def instance_overview(scrapes: DataFrame) -> DataFrame:
         .groupBy("instance_id")
         .count()
     )
-    return latest.join(changes, "instance_id", "left").selectExpr(*latest.columns, "coalesce(count, 0) AS model_changes")
+    joined = latest.join(changes, "instance_id", "left")
+    return joined.selectExpr(*latest.columns, "coalesce(count, 0) AS model_changes")
 
 
 def _increase(counter: str) -> str:

@@ -37,3 +37,8 @@ def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterab
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of a few independent steps, run ``in_parallel``."""
+    return in_parallel(spark, lambda step: step(), steps)

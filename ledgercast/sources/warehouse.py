@@ -10,11 +10,13 @@ from ledgercast.session import in_parallel
 from ledgercast.sources.files import Document
 from ledgercast.sources.schemas import LAYERS, require_columns
 from ledgercast.sources.scratch import scratch_path
-from ledgercast.sources.tables import Table
+from ledgercast.sources.tables import Batch, Table
 
 
 @dataclass(frozen=True)
 class Warehouse:
+    """A root folder on any file system that Spark can reach."""
+
     spark: SparkSession
     root: str
 
@@ -48,3 +50,7 @@ class Warehouse:
     def publish(self, layer: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables of a layer side by side, each atomically."""
         in_parallel(self.spark, lambda name: self.table(layer, name).replace(tables[name]), tables)
+
+    def extend(self, layer: str, tables: Mapping[str, DataFrame], batch: Batch) -> None:
+        """Append a batch to several tables of a layer side by side. Each takes it at most once."""
+        in_parallel(self.spark, lambda name: self.table(layer, name).append(tables[name], batch), tables)

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgercast.sources.tables import Batch
 from ledgercast.sources.warehouse import Warehouse
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,7 +24,7 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "1 minute"; without one, stop when the backlog is done."""
         return (
-            self.stream.writeStream.foreachBatch(lambda rows, number: self.handle(rows, Batch(self.name, number)))
+            self.stream.writeStream.foreachBatch(self._run_batch)
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -31,3 +33,13 @@ class StreamJob:
     def drain(self) -> None:
         """Process everything that has arrived since the last run, and stop."""
         self.start().awaitTermination()
+
+    def _run_batch(self, rows: DataFrame, number: int) -> None:
+        """Spark switches adaptive execution off for a stateful stream. The batch's own joins need it against skew."""
+        conf = rows.sparkSession.conf
+        of_stream = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, self.warehouse.spark.conf.get(_ADAPTIVE))
+        try:
+            self.handle(rows, Batch(self.name, number))
+        finally:
+            conf.set(_ADAPTIVE, of_stream)

@@ -88,7 +88,7 @@ def random_ledger_rows(accounts: int, months: int, seed: int = 1) -> list[tuple]
     return rows
 
 
-def request(request_id: int, seconds: float = 0, path: str | None = "/predict", status: int = 200, **more: object) -> dict:
+def request(request_id: int, seconds: float = 0, path: str | None = "/predict", status: int = 200, **more) -> dict:
     return {"request_id": request_id, "ts": at(seconds), "path": path, "status": status, **more}
 
 

@@ -51,5 +51,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, source: str) -> None:
     """The DataFrame has the columns, types and rows that the SQL gives on the source folder."""
     with connect(source) as connection:
         expected = connection.sql(sql)
-        assert actual.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
+        assert actual.dtypes == list(zip(expected.columns, types))
         assert_rows(actual, expected.fetchall())

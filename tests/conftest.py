@@ -12,11 +12,11 @@ def spark():
     conf = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return get_session("local[4]", conf)
+    return get_session("local[*]", conf)
 
 
 @pytest.fixture(scope="session")

@@ -35,7 +35,8 @@ def refreshed(spark, tmp_path_factory):
     """A warehouse whose refresh was stopped after silver and then resumed."""
     folder, codes = tmp_path_factory.mktemp("flow"), {label: code for code, label in TRANSACTION_TYPES.items()}
     trans = [(*row[:2], f"{row[2]:%y%m%d}", codes[row[3]], *row[4:], "", "", "") for row in LEDGER]
-    raw, warehouse = write_exports(folder / "raw", RAW_ROWS | {"trans": trans}), Warehouse(spark, str(folder / "warehouse"))
+    raw = write_exports(folder / "raw", RAW_ROWS | {"trans": trans})
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
     assert run(warehouse, "refresh", "--raw", raw, "--stop-after", "silver") == 0
     assert not warehouse.table("gold", "monthly").exists()
     assert run(warehouse, "refresh") == 0
@@ -57,7 +58,7 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path, caplog):
     assert warehouse.document("refresh", "progress").read() == {"finished": ["bronze"]}
 
 
-@pytest.mark.parametrize("command", ["refresh", "train", "tune", "promote", "predict", "drift", "decide", "publish-gauges"])
+@pytest.mark.parametrize("command", "refresh train tune promote predict drift decide publish-gauges".split())
 def test_jobs_without_their_input_exit_non_zero(warehouse, command):
     assert run(warehouse, command) == 1
 

@@ -85,7 +85,8 @@ def test_too_few_months_fail(cut, months):
 
 
 def test_estimated_percentiles_keep_their_rank_error(spark):
-    labels = spark.range(1, 200_001).selectExpr("DATE '1993-01-31' AS event_timestamp", "double(id) AS next_month_outflow")
+    numbers = spark.range(1, 200_001)
+    labels = numbers.selectExpr("DATE '1993-01-31' AS event_timestamp", "double(id) AS next_month_outflow")
     found = target_percentiles(labels.repartition(5)).first()
     assert (found.n, found.max_outflow) == (200_000, 200_000)
     assert (found.p50, found.p99) == pytest.approx((100_000, 198_000), abs=40)
@@ -97,7 +98,8 @@ def scored(spark, rows):
 
 def test_errors_are_summarised_against_the_baseline(spark):
     found = reports.error_summary(scored(spark, [(10, 12, 12.0000001), (20, 18, 30), (30, 33, 30)])).first()
-    assert (found.model_mae, found.model_rmse, found.model_r2) == pytest.approx((7 / 3, math.sqrt(17 / 3), 1 - 17 / 200))
+    assert (found.model_mae, found.model_rmse) == pytest.approx((7 / 3, math.sqrt(17 / 3)))
+    assert found.model_r2 == pytest.approx(1 - 17 / 200)
     assert (found.skill, found.win_rate, found.within_20_baseline) == pytest.approx((1 - 7 / 12, 1 / 3, 2 / 3))
     assert found.actual_p99 == pytest.approx(29.8)
 
@@ -111,7 +113,8 @@ def test_bands_include_their_lower_bound_and_no_negative_value(spark):
     rows = [(actual, actual - 100, actual + 300, month(1)) for actual in (-1, 0, 4999, 5000, 80_000, 200_000)]
     expected = [("Até 5 mil", 2), ("5 a 10 mil", 1), ("Acima de 50 mil", 2)]
     assert_rows(reports.error_by_band(scored(spark, rows)).select("label", "n"), expected)
-    assert_rows(reports.sectioned_report(scored(spark, rows)).select("item", "n"), [*expected, ("all", 6), ("1993-01-31", 6)])
+    sections = reports.sectioned_report(scored(spark, rows))
+    assert_rows(sections.select("item", "n"), [*expected, ("all", 6), ("1993-01-31", 6)])
 
 
 def test_forecasts_are_clipped_and_the_baseline_falls_back(spark):

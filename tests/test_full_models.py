@@ -1,0 +1,105 @@
+"""The model queries with their real settings, on tables large enough to learn from.
+
+These take about half an hour, so they only run when asked for: ``python -m pytest -m full_models``.
+"""
+
+import json
+import os
+
+import numpy as np
+import pytest
+
+from ledgercast.definitions import definition
+from ledgercast.plans.drift.queries import retrain_on_drift
+from ledgercast.plans.features.views import MODEL_FEATURES
+from ledgercast.plans.models import queries
+from ledgercast.plans.models.candidates import CANDIDATES
+from ledgercast.plans.serving.queries import champion_evaluation_report, predict_all_accounts
+from tests.compare import connect
+
+pytestmark = pytest.mark.full_models
+SOURCE = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def result(spark):
+    return lambda query: query(spark, SOURCE).toPandas()
+
+
+def absolute_errors(rows, forecast):
+    assert np.isfinite(rows[forecast]).all()
+    return (rows[forecast] - rows.actual).abs()
+
+
+def test_the_linear_model_is_the_least_squares_fit(result):
+    fitted = result(queries.linear_regression_forecast).query("split != 'teste'")
+    with connect(SOURCE) as sql:
+        rows = fitted.merge(sql.sql(definition("training_dataset")).to_arrow_table().to_pandas())
+    features = rows[list(MODEL_FEATURES)]
+    design = np.column_stack([features.fillna(features.median()), np.ones(len(rows))])
+    best = design @ np.linalg.lstsq(design, rows.actual)[0]
+    assert np.linalg.norm(rows.predicted - rows.actual) == pytest.approx(np.linalg.norm(best - rows.actual), rel=1e-4)
+    assert rows.predicted.mean() == pytest.approx(rows.actual.mean())
+
+
+def test_the_forest_is_a_tenth_better_than_the_baseline(result):
+    rows = result(queries.random_forest_forecast)
+    assert absolute_errors(rows, "predicted").mean() <= 0.9 * absolute_errors(rows, "baseline").mean()
+
+
+@pytest.mark.parametrize("query", [queries.gradient_boosting_forecast, queries.subsampled_boosting_forecast])
+def test_boosting_beats_the_baseline_in_the_median(result, query):
+    rows = result(query)
+    assert absolute_errors(rows, "predicted").median() < absolute_errors(rows, "baseline").median()
+
+
+def test_importances_rank_all_features(result):
+    rows = result(queries.feature_importances).sort_values("importance_rank")
+    assert set(rows.feature) == set(MODEL_FEATURES) and rows.feature_group.notna().all()
+    assert rows.importance.is_monotonic_decreasing and rows.importance.sum() == pytest.approx(1)
+
+
+def test_the_random_search_marks_its_lowest_error(result):
+    rows = result(queries.forest_random_search)
+    assert sorted(rows.trial) == list(range(9))
+    assert list(rows[rows.is_best].val_mae) == [rows.val_mae.min()]
+
+
+def test_a_second_version_of_the_same_model_is_never_promoted(result):
+    calls = result(queries.promote_challenger).sort_values("call_no")
+    assert list(calls.decision[[0, 1, 3]]) == ["promoted_first", "noop", "kept"]
+    assert list(calls.champion_before[1:]) == list(calls.champion_after[:-1])
+
+
+def test_forecasts_for_all_accounts_are_of_the_size_of_the_baseline(result):
+    rows = result(predict_all_accounts)
+    assert rows.account_id.is_unique and (rows.predicted >= 0).all()
+    assert 0.5 < rows.predicted.sum() / rows.baseline.sum() < 2
+
+
+def test_the_sections_of_the_champions_report_add_up(result):
+    rows = result(champion_evaluation_report)
+    overall = rows.query("section == 'overall'").iloc[0]
+    assert overall.model_mae < overall.baseline_mae
+    for _, section in rows.groupby("section"):
+        assert section.n.sum() == overall.n
+        assert np.average(section.model_mae, weights=section.n) == pytest.approx(overall.model_mae)
+
+
+def test_the_winner_of_a_training_has_skill(result):
+    candidates = result(queries.train_and_register).query("kind == 'candidate'").sort_values("val_mae")
+    assert list(candidates.is_winner) == [True, False, False, False] and candidates.skill.iloc[0] > 0
+
+
+def test_tuning_never_ends_worse_than_the_defaults(result):
+    rows = result(queries.tune_hyperparameters).set_index("model")
+    assert (rows.cv_mae <= rows.default_cv_mae).all() and rows.n_trials.between(1, 30).all()
+    for candidate in CANDIDATES[1:]:
+        row = rows.loc[candidate.name]
+        assert (row.source == "default") == (json.loads(row.params) == candidate.defaults)
+
+
+def test_drift_starts_one_training_and_then_the_cooldown_holds(result):
+    first, second = result(retrain_on_drift).sort_values("run_no").itertuples()
+    assert (first.reason, first.challenger_version, second.reason, second.decision) == ("retrain", 2, "cooldown", None)
+    assert second.champion_version == (2 if first.challenger_mae < first.champion_mae else 1)

@@ -25,7 +25,7 @@ def test_literals_survive_the_trip_through_sql(spark):
 
 
 def test_blanks_and_placeholders_are_null(spark):
-    expected = {" a b\t": "a b", "\xa0?　": None, "": None, None: None, "NA": "NA", "​": "​"}
+    expected = {" a b\t": "a b", "\xa0?\u3000": None, "": None, None: None, "NA": "NA", "\u200b": "\u200b"}
     assert_maps(spark, text.blank_to_null("x"), expected)
 
 

@@ -67,7 +67,7 @@ def test_monthly_features_run_through_an_idle_month(gold):
 def steps(account, *moves):
     """One day's transactions from (id, balance before, balance after)."""
     return [
-        (trans_id, account, DAY, "CREDITO" if after > before else "DEBITO", None, float(abs(after - before)), float(after))
+        (trans_id, account, DAY, "CREDITO" if after > before else "DEBITO", None, abs(after - before), after)
         for trans_id, before, after in moves
     ]
 
@@ -127,7 +127,8 @@ def test_damaged_gold_leaves_the_published_tables_alone(silver, gold, warehouse)
 
 
 def assert_equals_rebuild(spark, warehouse, rows):
-    assert_rows(warehouse.table("gold", "monthly").read(), with_calendar(monthly_features(ledger(spark, rows))).collect())
+    rebuilt = with_calendar(monthly_features(ledger(spark, rows)))
+    assert_rows(warehouse.table("gold", "monthly").read(), rebuilt.collect())
     assert warehouse.table("silver", "trans").read().count() == len(rows)
 
 

@@ -76,7 +76,8 @@ def test_a_fit_ignores_test_labels_and_row_order(dataset, forest):
 
 
 def test_negative_labels_and_all_null_features_can_be_fitted(dataset):
-    odd = dataset.examples.selectExpr(f"* EXCEPT ({TARGET})", "double(NULL) AS avg_balance", f"{TARGET} - 5000 AS {TARGET}")
+    changes = ("double(NULL) AS avg_balance", f"{TARGET} - 5000 AS {TARGET}")
+    odd = dataset.examples.selectExpr(f"* EXCEPT ({TARGET})", *changes)
     assert math.isfinite(errors(FittingSet.final(Dataset.of(odd)).fit(SMALL_FOREST), odd)["mae"])
 
 
@@ -112,7 +113,8 @@ def test_the_gate_promotes_only_on_a_strictly_lower_error(dataset, fitting, line
     outcomes = [gate.enter_model(model, registry, dataset.test) for model in (linear, linear)]
     assert outcomes[1].challenger_mae == outcomes[1].champion_mae
     restarted = ModelRegistry(warehouse)
-    assert [facts["gate"]["decision"] for facts in restarted.versions().values()] == ["promoted_first", "promoted", "kept"]
+    recorded = [facts["gate"]["decision"] for facts in restarted.versions().values()]
+    assert recorded == ["promoted_first", "promoted", "kept"]
     assert restarted.resolve(CHAMPION) == 2
 
 
@@ -142,12 +144,14 @@ def test_training_registers_the_validation_winner_as_challenger(dataset, warehou
 
     gate.promote(training.registry, dataset.test)
     compared = tracking.champion_comparison(training.log.read()).select("position", "kind", "is_champion")
-    assert_rows(compared, [(1, "candidate", True), (2, "candidate", False), (3, "baseline", False), (4, "baseline", False)])
+    kinds = ["candidate", "candidate", "baseline", "baseline"]
+    assert_rows(compared, [(position, kind, position == 1) for position, kind in enumerate(kinds, 1)])
 
 
 def test_tuned_settings_replace_the_defaults_only_if_better(dataset, warehouse):
     no_gain = replace(SMALL_FOREST, name="no_gain", ranges={"max_depth": Range(2, 2)})
-    results = tuning.tune(dataset, warehouse, Settings(tuning=TuningSettings(trials=2, folds=2)), [SMALL_FOREST, no_gain])
+    settings = Settings(tuning=TuningSettings(trials=2, folds=2))
+    results = tuning.tune(dataset, warehouse, settings, [SMALL_FOREST, no_gain])
     expected = [(FOREST.name, 2, "tuned", True), ("no_gain", 2, "default", False)]
     assert_rows(results.selectExpr("model", "n_trials", "source", "cv_mae < default_cv_mae"), expected)
     logged = tracking.best_trials(tracking.RunLog(warehouse).read(), folds=2)

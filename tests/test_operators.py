@@ -28,7 +28,7 @@ def generator():
 def test_asof_join_takes_the_newest_known_row_whole(spark, generator):
     days = [date(1995, 1, 1) + timedelta(number) for number in range(20)]
     history = [(key, day, generator.choice([None, 1, 2, 3])) for key in "ab" for day in generator.sample(days, 5)]
-    probes = [(generator.choice(["a", "b", "c", None]), generator.choice([*days, None]), number) for number in range(150)]
+    probes = [(generator.choice([*"abc", None]), generator.choice([*days, None]), number) for number in range(150)]
 
     def newest(key, day):
         return max((row[1:] for row in history if row[0] == key and day and row[1] <= day), default=(None, None))
@@ -44,7 +44,7 @@ def test_asof_join_takes_the_newest_known_row_whole(spark, generator):
 @pytest.mark.parametrize("block", [None, "place DIV 7"])
 def test_ordered_operators_carry_across_blocks(spark, generator, block):
     sizes = {"hot": 80, "cold": 3, "single": 1}
-    rows = sorted((key, place, place % 5) for key, size in sizes.items() for place in generator.sample(range(200), size))
+    rows = sorted((key, place, place % 5) for key in sizes for place in generator.sample(range(200), sizes[key]))
     table = frame(spark, "key string, place bigint, value bigint", generator.sample(rows, len(rows)))
     totals, neighbours = [], []
     for group in (list(group) for _, group in groupby(rows, key=lambda row: row[0])):
@@ -77,7 +77,8 @@ def walk_chains(rows):
         first: second
         for first in rows
         for second in rows
-        if first != second and (link := (first[0], first[3])) == (second[0], second[2]) and entries[link] == exits[link] == 1
+        if first != second and (link := (first[0], first[3])) == (second[0], second[2])
+        if entries[link] == exits[link] == 1
     }
     places = dict.fromkeys(rows, (None, None, None))
     for head in set(rows) - set(follower.values()):
@@ -95,7 +96,8 @@ def test_chains_are_followed_however_long(spark, generator, rows_per_task):
     steps += [("rings", 60, 60), ("rings", 70, 71), ("short", 1, 2), ("short", 2, 3), ("still", 4, 4)]
     steps += [("tangled", generator.randrange(60), generator.randrange(60)) for _ in range(50)]
     rows = [(group, id_, *ends) for id_, (group, *ends) in zip(generator.sample(range(10**18), len(steps)), steps)]
-    ordered = order_chains(frame(spark, "day string, id bigint, entry bigint, exit bigint", rows), ["day"], rows_per_task)
+    table = frame(spark, "day string, id bigint, entry bigint, exit bigint", rows)
+    ordered = order_chains(table, ["day"], rows_per_task)
     assert_rows(ordered, walk_chains(rows))
 
 
@@ -125,7 +127,8 @@ def test_histogram_quantiles_interpolate_within_a_bucket(spark):
 
 
 def test_gaps_must_be_strictly_longer_than_the_limit(spark):
-    events = frame(spark, "key string, time timestamp_ntz", [("a", at(second)) for second in (61, 121, 121, 130, 190.5)])
+    seconds = (61, 121, 121, 130, 190.5)
+    events = frame(spark, "key string, time timestamp_ntz", [("a", at(second)) for second in seconds])
     found = gaps(events, "key", "time", timedelta(minutes=1), literal(at()), literal(at(300)))
     assert_rows(found, [("a", at(), at(61)), ("a", at(130), at(190.5)), ("a", at(190.5), None)])
 

@@ -68,7 +68,8 @@ def test_flows_need_neither_the_balance_chain_nor_a_join(spark, source, final_pl
 
 
 def test_a_hot_account_is_split_when_transactions_get_their_features(skewed_ledger, final_plan):
-    assert "skew=true" in final_plan(with_prior_features(skewed_ledger, monthly_features(skewed_ledger, ["closing_balance"])))
+    monthly = monthly_features(skewed_ledger, ["closing_balance"])
+    assert "skew=true" in final_plan(with_prior_features(skewed_ledger, monthly))
 
 
 def test_a_hot_probe_is_split_in_the_asof_join(skewed_ledger, final_plan):
@@ -77,9 +78,11 @@ def test_a_hot_probe_is_split_in_the_asof_join(skewed_ledger, final_plan):
 
 
 def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_account(skewed_ledger, final_plan):
-    plan = final_plan(hold_back(skewed_ledger, partitioning.lookup_table(skewed_ledger.select("account_id").distinct())))
+    accounts = partitioning.lookup_table(skewed_ledger.select("account_id").distinct())
+    plan = final_plan(hold_back(skewed_ledger, accounts))
     assert "skew=true" in plan and "Broadcast" not in plan
 
 
 def test_the_top_rows_of_a_key_are_chosen_before_the_shuffle(skewed_ledger, final_plan):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(top_per_key(skewed_ledger, ["account_id"], "trans_id", 1000)))
+    plan = final_plan(top_per_key(skewed_ledger, ["account_id"], "trans_id", 1000))
+    assert re.search("WindowGroupLimit.*Partial", plan)

@@ -41,7 +41,8 @@ def test_responses_keep_request_order_and_list_unknown_accounts(spark, warehouse
         request(3, account_ids=["1"], reference_month=month(5)),
         request(4, account_ids=["1"], reference_month=month(30)),
     ]
-    jobs.answer_requests(request_log(spark, log), ServedFeatures.of(steady_series(spark)), ServedModel(DAMPED_MEAN), warehouse)
+    features = ServedFeatures.of(steady_series(spark))
+    jobs.answer_requests(request_log(spark, log), features, ServedModel(DAMPED_MEAN), warehouse)
     stored = warehouse.table("serving", jobs.RESPONSES).read()
     past, latest, plain = stored.orderBy("request_id").collect()
 
@@ -50,10 +51,12 @@ def test_responses_keep_request_order_and_list_unknown_accounts(spark, warehouse
         ("2", month(2), month(3), 200, 180, None, None, "treino"),
         ("1", month(5), month(6), 500, 450, 600, -150, "treino"),
     ]
-    assert past.predictions[1].features.asDict() == dict.fromkeys(MODEL_FEATURES) | {"outflow_amount": 500, "outflow_3m_avg": 500}
+    shown = dict.fromkeys(MODEL_FEATURES) | {"outflow_amount": 500, "outflow_3m_avg": 500}
+    assert past.predictions[1].features.asDict() == shown
     assert plain.predictions[0].features is None
     assert (latest.mode, latest.predictions[0].target_month, latest.predictions[0].split) == ("online", month(31), None)
-    assert_rows(warehouse.table("serving", jobs.INVALID_REQUESTS).read(), [(4, month(30), "historico", "unknown_month")])
+    set_aside = warehouse.table("serving", jobs.INVALID_REQUESTS).read()
+    assert_rows(set_aside, [(4, month(30), "historico", "unknown_month")])
     summary = summarise_responses(stored).select("request_id", "total_predicted", "model_mae", "baseline_mae")
     assert_rows(summary, [(1, 630.0, 150.0, 100.0), (2, 2700.0, None, None), (3, 450.0, 150.0, 100.0)])
 
@@ -74,7 +77,7 @@ def test_a_history_starts_with_the_account_and_repeats_its_last_month(spark):
 def test_searches_page_through_ids_in_numeric_order(spark):
     rows = [(account, month(1), month(2)) for account in ("10", "9", "010", "21")] + [("1", None, None)]
     entries = frame(spark, "account_id string, first_month date, last_month date", rows)
-    searches = [catalog.Search("1", offset=1, page_size=2), catalog.Search(month=month(2), offset=3), catalog.Search("%")]
+    searches = [catalog.Search("1", offset=1, page_size=2), catalog.Search("", month(2), 3), catalog.Search("%")]
     found = catalog.search_pages(entries, searches).drop("first_month", "last_month")
     assert_rows(found, [(1, 2, 4, "010"), (1, 3, 4, "10"), (2, 4, 4, "21")])
 
@@ -83,5 +86,6 @@ def test_each_month_gets_its_own_even_draw(spark):
     rows = [(str(account), month(number)) for number in range(1, 61) for account in range(1, 3 * number + 1)]
     drawn = catalog.sample_accounts(frame(spark, "account_id string, event_timestamp date", rows)).collect()
     assert len(drawn) == 3 + 59 * 5
-    assert all(row.pool_position == int(row.account_id) and month(row.pool_size // 3) == row.event_timestamp for row in drawn)
+    assert all(row.pool_position == int(row.account_id) for row in drawn)
+    assert all(month(row.pool_size // 3) == row.event_timestamp for row in drawn)
     assert sum((row.pool_position - 0.5) / row.pool_size for row in drawn) / len(drawn) == pytest.approx(0.5, abs=0.06)

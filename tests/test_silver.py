@@ -1,6 +1,7 @@
 """Cleaning, merging and publishing silver. The damaged rows are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -37,9 +38,13 @@ def test_clean_tables_are_typed_translated_and_merged(spark):
     )
     assert_rows(
         silver["trans"].select("type", "operation", "k_symbol", "account"),
-        [("CREDITO", "DEPOSITO_DINHEIRO", None, None), ("DEBITO", "TRANSFERENCIA_ENVIADA", "PAGAMENTO_DOMESTICO", "0123")],
+        [
+            ("CREDITO", "DEPOSITO_DINHEIRO", None, None),
+            ("DEBITO", "TRANSFERENCIA_ENVIADA", "PAGAMENTO_DOMESTICO", "0123"),
+        ],
     )
-    assert_rows(silver["district"].select("urban_population_ratio", "crimes_1995", "crimes_1996"), [(46.7, None, 20)] * 2)
+    figures = silver["district"].select("urban_population_ratio", "crimes_1995", "crimes_1996")
+    assert_rows(figures, [(46.7, None, 20)] * 2)
 
 
 def test_every_transaction_is_either_accepted_or_quarantined_with_its_reason(spark):
@@ -63,9 +68,8 @@ def test_every_transaction_is_either_accepted_or_quarantined_with_its_reason(spa
     verdicts = judge_tables(bronze)
     assert_rows(silver_tables(verdicts)["trans"].select("trans_id", "account_id"), [("1", "1"), ("01", "007")])
     held = quarantine(bronze, verdicts).collect()
-    assert sorted((repr(tuple(map(json.loads(row.record).get, BRONZE["trans"]))), row.reason) for row in held) == sorted(
-        (repr(row), reason) for row, reason in faulty
-    )
+    records = [(tuple(map(json.loads(row.record).get, BRONZE["trans"])), row.reason) for row in held]
+    assert Counter(records) == Counter(faulty)
 
 
 def test_merges_that_are_not_one_to_one_are_quarantined(spark, warehouse):
@@ -109,8 +113,8 @@ def test_the_strict_gate_publishes_all_or_nothing(spark, inconsistent, warehouse
 
 
 def test_all_violations_are_reported_together(spark):
-    rows = {"district": [("1",), ("1",)], "account": [("1", None)], "client": [(None, "2")], "order": [("1",)], "trans": []}
-    report = check_silver({name: frame(spark, SILVER[name], rows[name]) for name in SILVER})
+    rows = {"district": [("1",), ("1",)], "account": [("1", None)], "client": [(None, "2")], "order": [("1",)]}
+    report = check_silver({name: frame(spark, SILVER[name], rows.get(name, [])) for name in SILVER})
     once = ("key_client", "account_district", "client_district", "client_account", "order_account", "one_owner")
     with pytest.raises(QualityError) as failure:
         report.enforce("silver")

@@ -29,7 +29,8 @@ def table(warehouse):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_exports_are_loaded_unchanged(warehouse, tmp_path, line_end):
-    lines = ['"id";"text"', '"0001";""', "0002;", "NA; ? ", '\\N;"a;""b""\\"', '#3;"two\nlines"', "ř;null", "ř;null", ";"]
+    lines = ['"id";"text"', '"0001";""', "0002;", "NA; ? ", '\\N;"a;""b""\\"', '#3;"two\nlines"']
+    lines += ["ř;null", "ř;null", ";"]
     (tmp_path / "notes.csv").write_bytes((line_end.join(lines) + line_end).encode())
     expected = [("0001", ""), ("0002", ""), ("NA", " ? "), ("\\N", 'a;"b"\\'), ("#3", "two\nlines"), ("", "")]
     for _ in range(2):

@@ -107,7 +107,8 @@ def test_each_request_is_answered_once_by_the_model_of_its_batch(spark, warehous
     log = [request(1, account_ids=["1"]), request(2, account_ids=["2"]), request(3, account_ids=[])]
 
     def job(rows, version):
-        return scoring_job(deliver(LOGS["api_requests"], rows), features, lambda: ServedModel(DAMPED_MEAN, version), warehouse)
+        stream = deliver(LOGS["api_requests"], rows)
+        return scoring_job(stream, features, lambda: ServedModel(DAMPED_MEAN, version), warehouse)
 
     job(log[:1], version=1).drain()
     crash_once(job(log, version=2), INVALID_REQUESTS)

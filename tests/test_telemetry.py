@@ -36,14 +36,17 @@ def test_an_alert_fires_only_if_it_still_holds_after_the_needed_time(spark):
 
 def test_counters_restart_separately_and_steps_span_any_gap(spark):
     counters = [(-7200, 100, 5), (0, 10, 7), (1, None, 9), (20, 14, 1)]
-    scrapes = frame(spark, LOGS["api_scrapes"], [(1, at(second), True, None, None, *totals) for second, *totals in counters] * 2)
+    probes = [(1, at(second), True, None, None, *totals) for second, *totals in counters]
+    scrapes = frame(spark, LOGS["api_scrapes"], probes * 2)
     rates = instances.fleet_rates(scrapes).select("instances", "requests", "errors", "restarts")
     assert_rows(rates, [(1, 10, 2, 1), *[(1, 14, 3, 1)] * 19, (1, 4, 1, 0)])
 
 
 def test_the_overview_never_fills_a_missing_model_from_earlier_probes(spark):
-    probes = [(1, at(hour * 3600), version is not None, version, version and at()) for hour, version in enumerate([1, None, 1, 2, None])]
-    assert_rows(instances.instance_overview(frame(spark, LOGS["api_scrapes"], probes)), [(1, at(14400), False, None, None, 5, 0.6, 1)])
+    versions = enumerate([1, None, 1, 2, None])
+    probes = [(1, at(hour * 3600), version is not None, version, version and at()) for hour, version in versions]
+    overview = instances.instance_overview(frame(spark, LOGS["api_scrapes"], probes))
+    assert_rows(overview, [(1, at(14400), False, None, None, 5, 0.6, 1)])
 
 
 def test_an_empty_log_has_no_silences(spark):
