@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -22,7 +22,9 @@ from ledgercast.plans.features.jobs import stored_registry
 from ledgercast.plans.features.online import OnlineStore
 from ledgercast.plans.gold.incremental import merge_delivery
 from ledgercast.plans.models import gate, tuning
-from ledgercast.plans.models.registry import ModelRegistry
+from ledgercast.plans.models.explain import ranked_importances
+from ledgercast.plans.models.registry import CHAMPION, ModelRegistry
+from ledgercast.plans.models.tracking import RunLog, champion_comparison
 from ledgercast.plans.models.training import Training
 from ledgercast.plans.refresh import STAGES, Refresh
 from ledgercast.plans.serving import jobs as serving
@@ -95,6 +97,15 @@ class Commands:
         """Show the champion against the baseline on the test set."""
         return serving.champion_report(self._dataset, self._registry).orderBy("section", "item")
 
+    def compare(self) -> DataFrame:
+        """Show the champion beside the other models of its training."""
+        return champion_comparison(RunLog(self.warehouse).read()).orderBy("experiment_id", "position")
+
+    def explain(self) -> DataFrame:
+        """Show the weight of each feature in the champion."""
+        champion = self._registry.load(self._registry.resolve(CHAMPION))
+        return ranked_importances(self.warehouse.spark, champion).orderBy("importance_rank")
+
     def predict(self) -> None:
         """Store the champion's forecast for every account in serving/forecasts."""
         split = Split.cut(Period.of(self.warehouse.table("gold", "labels").read()), self.settings.split)
@@ -190,39 +201,31 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the folder that holds all stored tables and models")
     parser.add_argument("--settings", type=Path, help="a TOML file that overrides the default settings")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = {}
+    for name, command in vars(Commands).items():
+        if not name.startswith("_"):
+            commands[name] = subparsers.add_parser(name.replace("_", "-"), help=command.__doc__)
+            commands[name].set_defaults(command=command)
 
-    def add(command: Callable) -> argparse.ArgumentParser:
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    refresh = add(Commands.refresh)
+    refresh = commands["refresh"]
     refresh.add_argument("--raw", help="the folder of CSV exports")
     refresh.add_argument("--single-line", action="store_true", help="no field holds a line break: split the files")
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage")
     refresh.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     refresh.add_argument("--restart", action="store_true", help="start over instead of resuming")
     refresh.add_argument("--end-date", type=date.fromisoformat, help="load the serving store up to this day only")
-    add(Commands.tune).add_argument("--trials", type=int, help="the most trials per model")
-    monitor = add(Commands.monitor)
-    monitor.add_argument("--retrain", action="store_true", help="take up a training request at once")
-    for deciding in (monitor, add(Commands.decide)):
-        deciding.add_argument("--dry-run", action="store_true", help="neither start a cooldown nor request training")
-    for command in (Commands.audit, Commands.strict_silver, Commands.export_sets, Commands.train, Commands.promote):
-        add(command)
-    for command in (Commands.evaluate, Commands.predict, Commands.drift, Commands.publish_gauges, Commands.alerts):
-        add(command)
-    for command in (Commands.merge, Commands.answer):
-        add(command).add_argument("path", help="a Parquet file or folder")
-    streams = (Commands.stream_ledger, Commands.stream_answers, Commands.stream_metrics, Commands.stream_instances)
-    for command in streams:
-        streaming = add(command)
-        streaming.add_argument("path", help="the folder in which Parquet files arrive")
-        streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    for command in (Commands.show, Commands.compact):
-        on_table = add(command)
-        on_table.add_argument("layer")
-        on_table.add_argument("name")
+    commands["tune"].add_argument("--trials", type=int, help="the most trials per model")
+    commands["monitor"].add_argument("--retrain", action="store_true", help="take up a training request at once")
+    for name in ("monitor", "decide"):
+        commands[name].add_argument("--dry-run", action="store_true", help="record and request nothing")
+    for name in ("merge", "answer"):
+        commands[name].add_argument("path", help="a Parquet file or folder")
+    for name in ("stream_ledger", "stream_answers", "stream_metrics", "stream_instances"):
+        commands[name].add_argument("path", help="the folder in which Parquet files arrive")
+        commands[name].add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    for name in ("show", "compact"):
+        commands[name].add_argument("layer")
+        commands[name].add_argument("name")
     return parser
 
 

@@ -1,13 +1,18 @@
 """Putting rows in order when each only tells the value it starts from and the value it ends on.
 
 Within a group, row B follows another row A when A's ``exit`` is B's ``entry`` and that value is the exit of exactly
-one row and the entry of exactly one. These links form paths and rings. Both ways of solving them use pointer
-jumping: every row repeatedly adopts its predecessor's predecessor, so a path of n rows takes log2(n) passes.
+one row and the entry of exactly one. These links form paths and rings, which are ranked by pointer jumping: every row
+repeatedly adopts its predecessor's predecessor, so a path of n rows takes log2(n) passes.
+
+A group that fits in a task is ranked there, in memory. A larger one is cut at random rows into short *runs*, which
+are ranked by joins. Each run then stands in as one row of a much smaller problem of the same kind, so the total work
+stays proportional to the rows, however long a path is.
 """
 
 import math
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -18,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgercast.functions.sql import columns
+from ledgercast.operators.frames import union_all
+from ledgercast.operators.partitioning import lookup_table
 from ledgercast.sources.scratch import materialize
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 1_000_000
+MEAN_RUN_LENGTH = 16
 _PLACE = ("head", "position", "length")
 
 # Ship this module's code with the tasks, so executors don't need the package installed.
@@ -30,31 +38,107 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def order_chains(rows: DataFrame, group: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The ``group`` columns and ``id`` of each row, with its path's ``head`` and ``length`` and its own ``position``.
 
-    ``rows`` has the non-null group columns and the bigints ``id`` (unique), ``entry`` and ``exit``. Positions count
-    from 1; on a ring all three results are null. Groups of up to ``rows_per_task`` rows are solved in memory, many
-    to a task, in a single shuffle. Larger groups are solved by joins and may have any size.
+    ``rows`` has the short, non-null group columns and the bigints ``id`` (unique, not negative), ``entry`` and
+    ``exit``. Positions count from 1; on a ring all three results are null.
+    """
+    return _Ranking(tuple(group), rows_per_task).order(rows.selectExpr("*", "1L AS steps"))
+
+
+@dataclass(frozen=True)
+class _Ranking:
+    """One level of the problem. A row stands for ``steps`` original rows, and its position is that of their last."""
+
+    group: tuple[str, ...]
+    rows_per_task: int
+    level: int = 0
+
+    def order(self, rows: DataFrame) -> DataFrame:
+        rows = materialize(rows.select(*self.group, "id", "entry", "exit", "steps"))
+        sizes = rows.groupBy(*self.group).count()
+        total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        bundles = max(rows.sparkSession.sparkContext.defaultParallelism * 8, math.ceil(total / ROWS_PER_TASK))
+        if largest <= self.rows_per_task:
+            return _order_in_tasks(rows, self.group, bundles)
+        large = lookup_table(sizes.where(f"count > {self.rows_per_task}").drop("count"))
+        small_rows, large_rows = (rows.join(large, list(self.group), how) for how in ("left_anti", "left_semi"))
+        return _order_in_tasks(small_rows, self.group, bundles).unionByName(self._order_by_runs(large_rows))
+
+    def _linked(self, rows: DataFrame) -> DataFrame:
+        """Add the id that each row ``follows``, and whether it is ``followed``."""
+        links = (
+            rows.selectExpr(*self.group, "stack(2, entry, id, NULL, exit, NULL, id) AS (value, later, earlier)")
+            .groupBy(*self.group, "value")
+            .agg(*columns(later="max(later)", earlier="max(earlier)", single="count(later) = 1 AND count(earlier) = 1"))
+            .where("single AND later != earlier")
+            .selectExpr("stack(2, later, earlier, FALSE, earlier, NULL, TRUE) AS (id, follows, followed)")
+        )
+        known = {name: f"max({name})" for name in (*self.group, "steps", "follows")}
+        merged = rows.unionByName(links, allowMissingColumns=True).groupBy("id")
+        return merged.agg(*columns(known, followed="bool_or(followed) IS TRUE"))
+
+    def _order_by_runs(self, rows: DataFrame) -> DataFrame:
+        linked = materialize(self._linked(rows))
+        starts_run = f"follows IS NULL OR pmod(xxhash64({self.level}, id), {MEAN_RUN_LENGTH}) = 0"
+        members = _jump_to_starts(linked, starts_run)
+        ends = members.groupBy("run").agg(
+            *columns(span="max(distance)", exit="max_by(id, distance)", goes_on="max_by(followed, distance)")
+        )
+        starts = linked.where(starts_run).selectExpr(*self.group, "id AS run", "follows", "steps AS first_steps")
+        # A run that follows its own last row is a ring.
+        runs = materialize(
+            starts.join(ends, "run").where("NOT follows <=> exit").selectExpr("*", "first_steps + span AS steps")
+        )
+        placed_runs = self._place_runs(runs).join(runs.select("run", "span"), "run")
+        placed = members.join(placed_runs, "run").selectExpr(
+            "id", "head", "position - span + distance AS position", "length"
+        )
+        return linked.join(placed, "id", "left").select(*self.group, "id", *_PLACE)
+
+    def _place_runs(self, runs: DataFrame) -> DataFrame:
+        """A run that is a whole path is done. The others are linked by the ids at their cuts and ordered in turn."""
+        is_whole = "follows IS NULL AND NOT goes_on"
+        whole = runs.where(is_whole).selectExpr("run", "run AS head", "steps AS position", "steps AS length")
+        pieces = runs.where(f"NOT ({is_whole})").selectExpr("*", "run AS id", "coalesce(follows, -1) AS entry")
+        ordered = replace(self, level=self.level + 1).order(pieces)
+        return whole.unionByName(ordered.selectExpr("id AS run", *_PLACE))
+
+
+def _jump_to_starts(linked: DataFrame, starts_run: str) -> DataFrame:
+    """Each row's ``run``, named by its first row, and its ``distance`` from that row. Rings without a start drop out.
+
+    A row that has arrived and that no other row points at any more leaves the loop, so the passes get ever smaller.
+    Every pass advances any unfinished run; once none arrives, only rings are left.
     """
-    group = list(group)
-    rows = materialize(rows.select(*group, "id", "entry", "exit"))
-    sizes = rows.groupBy(*group).count()
-    total, largest = sizes.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    bundles = max(rows.sparkSession.sparkContext.defaultParallelism * 4, math.ceil(total / rows_per_task))
-    if largest <= rows_per_task:
-        return _order_in_tasks(rows, group, bundles)
-    large = materialize(sizes.where(f"count > {rows_per_task}").select(*group))
-    in_tasks = _order_in_tasks(rows.join(large, group, "left_anti"), group, bundles)
-    return in_tasks.unionByName(_order_by_joins(materialize(rows.join(large, group, "left_semi")), group))
-
-
-def _order_in_tasks(rows: DataFrame, group: list[str], bundles: int) -> DataFrame:
+    pointers = linked.selectExpr(
+        "id",
+        "followed",
+        f"IF({starts_run}, id, follows) AS target",
+        f"IF({starts_run}, 0, steps) AS distance",
+        f"{starts_run} AS arrived",
+    )
+    done, waiting_before = [], None
+    while (waiting := pointers.where("NOT arrived").count()) not in (0, waiting_before):
+        behind = pointers.where("NOT arrived").selectExpr("target AS id", "struct(id, followed, distance) AS behind")
+        paired = materialize(pointers.join(behind, "id", "left"))
+        done.append(paired.where("arrived AND behind IS NULL").drop("behind"))
+        pointed_at = paired.where("behind IS NOT NULL")
+        jumped = pointed_at.selectExpr(
+            "behind.id", "behind.followed", "target", "behind.distance + distance AS distance", "arrived"
+        )
+        pointers, waiting_before = jumped.unionByName(pointed_at.where("arrived").drop("behind")), waiting
+    return union_all([*done, pointers.where("arrived")]).selectExpr("id", "followed", "target AS run", "distance")
+
+
+def _order_in_tasks(rows: DataFrame, group: Sequence[str], bundles: int) -> DataFrame:
+    """Most groups have a row or two, so they go to the tasks in large ``bundles`` and are ranked all at once."""
     kept = [*group, "id"]
     schema = StructType([*(rows.schema[name] for name in kept), *(StructField(name, LongType()) for name in _PLACE)])
 
     def order_bundle(bundle: pa.Table) -> pa.Table:
+        ids, entries, exits, steps = (bundle[name].to_numpy() for name in ("id", "entry", "exit", "steps"))
         groups = _numbered(*(bundle[name].combine_chunks() for name in group))
-        predecessors = _predecessors(groups, bundle["entry"].to_numpy(), bundle["exit"].to_numpy())
-        head, position, on_ring = _jump(predecessors, longest=int(np.bincount(groups).max()))
-        place = (bundle["id"].to_numpy()[head], position, np.bincount(head)[head])
+        head, position, on_ring = _jump(_predecessors(groups, entries, exits), steps, int(np.bincount(groups).max()))
+        place = (ids[head], position, np.bincount(head, steps).astype(np.int64)[head])
         return pa.table([*bundle.select(kept), *(pa.array(values, mask=on_ring) for values in place)], schema.names)
 
     bundled = rows.selectExpr("*", f"pmod(xxhash64({', '.join(group)}), {bundles}) AS _bundle")
@@ -81,38 +165,10 @@ def _predecessors(groups: np.ndarray, entries: np.ndarray, exits: np.ndarray) ->
     return np.where(is_link[entries], ending_on[entries], own)
 
 
-def _jump(target: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _jump(target: np.ndarray, steps: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From predecessors: the index of each row's head, its position, and whether it is on a ring instead."""
     is_head = target == np.arange(len(target))
-    distance = (~is_head).astype(np.int64)
+    distance = np.where(is_head, 0, steps)
     for _ in range(longest.bit_length()):
         distance, target = distance + distance[target], target[target]
-    return target, distance + 1, ~is_head[target]
-
-
-def _order_by_joins(rows: DataFrame, group: list[str]) -> DataFrame:
-    links = (
-        rows.selectExpr(*group, "stack(2, entry, id, NULL, exit, NULL, id) AS (value, starting, ending)")
-        .groupBy(*group, "value")
-        .agg(*columns(id="max(starting)", target="max(ending)", single="count(starting) = 1 AND count(ending) = 1"))
-        .where("single AND id != target")
-        .select("id", "target")
-    )
-    pointers = rows.join(links, "id", "left").selectExpr(
-        "id", "coalesce(target, id) AS target", "IF(target IS NULL, 0L, 1L) AS distance", "target IS NULL AS at_head"
-    )
-    on_paths = _jump_to_heads(pointers).selectExpr("id", "target AS head", "distance + 1 AS position")
-    lengths = materialize(on_paths.groupBy("head").agg(*columns(length="count(*)")))
-    return rows.join(on_paths.join(lengths, "head"), "id", "left").select(*group, "id", *_PLACE)
-
-
-def _jump_to_heads(pointers: DataFrame) -> DataFrame:
-    """The pointers that reach a head. Every pass advances any unfinished path, so a standstill means rings."""
-    pointers, waiting_before = materialize(pointers), None
-    while (waiting := pointers.where("NOT at_head").count()) not in (0, waiting_before):
-        ahead = pointers.selectExpr("id AS target", "target AS further", "distance AS more", "at_head AS arrives")
-        jumped = pointers.where("NOT at_head").join(ahead, "target")
-        moved = jumped.selectExpr("id", "further AS target", "distance + more AS distance", "arrives AS at_head")
-        pointers = materialize(pointers.where("at_head").unionByName(moved).hint("rebalance"))
-        waiting_before = waiting
-    return pointers.where("at_head")
+    return target, distance + steps[target], ~is_head[target]

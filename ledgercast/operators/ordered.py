@@ -8,10 +8,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgercast.functions.sql import columns, literal, literals, stack
+from ledgercast.functions.sql import columns, literal, stack
 from ledgercast.sources.scratch import materialize
 
-SKETCH_ACCURACY = 2000
+SKETCH_ERROR = 0.001
 
 
 def _over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -84,20 +84,19 @@ def exact_quantiles(rows: DataFrame, names: Sequence[str], share: float) -> dict
     Spark's own exact percentile gathers every different value in one task. Here a sketch brackets the quantile
     first. The values on either side of the bracket then count as one, so only the few inside it are ranked.
     """
-    margin = 3 / SKETCH_ACCURACY
-    ends = f"array({literals((max(share - margin, 0.0), min(share + margin, 1.0)))})"
-    sketches = rows.selectExpr(
-        *(f"struct(count({name}), percentile_approx(double({name}), {ends}, {SKETCH_ACCURACY}))" for name in names)
-    ).first()
+    numbers = rows.select(*columns({name: f"double({name})" for name in names}))
+    ends = [max(share - 3 * SKETCH_ERROR, 0.0), min(share + 3 * SKETCH_ERROR, 1.0)]
+    brackets = numbers.approxQuantile(list(names), ends, SKETCH_ERROR)
+    counts = numbers.selectExpr(*(f"count({name})" for name in names)).first()
     cells = [
-        (str(place), f"double({name})", *map(literal, (*bracket, share * (count - 1))))
-        for place, (name, (count, bracket)) in enumerate(zip(names, sketches))
+        (str(place), name, *map(literal, (*bracket, share * (count - 1))))
+        for place, (name, count, bracket) in enumerate(zip(names, counts, brackets))
         if count
     ]
     if not cells:
         return {}
     candidates = (
-        rows.selectExpr(stack(cells, "place", "value", "low", "high", "wanted"))
+        numbers.selectExpr(stack(cells, "place", "value", "low", "high", "wanted"))
         .where("value IS NOT NULL")
         .selectExpr("*", "int(value > high) - int(value < low) AS side", "greatest(low, least(value, high)) AS clamped")
         .groupBy("place", "wanted", "side", "clamped")

@@ -8,7 +8,7 @@ from ledgercast.operators import rules
 from ledgercast.plans.datasets.labels import EXAMPLE_KEY, TARGET, with_target
 from ledgercast.plans.features.offline import historical_features
 from ledgercast.plans.features.views import MODEL_FEATURES, OUTFLOW_SERVICE, REGISTRY, FeatureRegistry, Selection
-from ledgercast.sources.scratch import materialize
+from ledgercast.sources.scratch import stage
 
 
 def _example_columns(features: Sequence[str]) -> list[str]:
@@ -29,7 +29,7 @@ def join_examples(
     """Examples from separately stored labels and views. Fails if a label is lost, doubled or has only null features."""
     chosen = registry.resolve(selection)
     features = [name for names in chosen.values() for name in names]
-    joined = materialize(historical_features(labels, sources, selection, registry, unique=True, keep_unmatched=True))
+    joined = stage(historical_features(labels, sources, selection, registry, unique=True, keep_unmatched=True))
     unmatched = " AND ".join(f"{registry.views[view].timestamp} IS NULL" for view in chosen)
     all_null = " AND ".join(f"{name} IS NULL" for name in features)
     checks = [

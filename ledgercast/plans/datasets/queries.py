@@ -8,7 +8,7 @@ from ledgercast.plans.datasets import jobs, periods, reports
 from ledgercast.plans.datasets.examples import join_examples, series_examples
 from ledgercast.plans.features.views import MODEL_FEATURES, MONTHLY
 from ledgercast.plans.gold.queries import monthly_flows, read_monthly
-from ledgercast.sources.scratch import materialize
+from ledgercast.sources.scratch import stage
 from ledgercast.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ def read_examples(spark: SparkSession, source: str, features: Sequence[str] = MO
 
 def read_dataset(spark: SparkSession, source: str, features: Sequence[str] = MODEL_FEATURES) -> periods.Dataset:
     """Examples with just the named features, computed once and split."""
-    return periods.Dataset.of(materialize(read_examples(spark, source, features)))
+    return periods.Dataset.of(stage(read_examples(spark, source, features)))
 
 
 def outflow_labels(spark: SparkSession, source: str) -> DataFrame:
@@ -31,13 +31,13 @@ def outflow_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def training_dataset(spark: SparkSession, source: str) -> DataFrame:
     """Every label with the model's features, fetched point-in-time and checked for completeness."""
-    monthly = materialize(read_monthly(spark, source, MODEL_FEATURES))
+    monthly = stage(read_monthly(spark, source, MODEL_FEATURES))
     return join_examples(series_examples(monthly, features=()), {MONTHLY.name: monthly})
 
 
 def chronological_split(spark: SparkSession, source: str) -> DataFrame:
     """The set that each month belongs to."""
-    counts = materialize(periods.month_counts(read_examples(spark, source, features=())))
+    counts = stage(periods.month_counts(read_examples(spark, source, features=())))
     return reports.describe_months(counts, periods.Split.cut(periods.Period.from_counts(counts)))
 
 

@@ -20,7 +20,7 @@ from ledgercast.plans.serving import catalog, history, jobs, requests
 from ledgercast.plans.serving.champion import ServedModel
 from ledgercast.plans.serving.scoring import FORECAST_FIELDS, ServedFeatures
 from ledgercast.sources.inputs import read_log
-from ledgercast.sources.scratch import materialize
+from ledgercast.sources.scratch import stage
 from ledgercast.sources.warehouse import Warehouse
 
 TYPICAL_SEARCHES = (
@@ -66,8 +66,8 @@ def account_history(spark: SparkSession, source: str) -> DataFrame:
 
 def predict_all_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Make the forest champion, load the serving store, and forecast next month for every account."""
-    monthly, warehouse = materialize(read_monthly(spark, source, MODEL_FEATURES)), Warehouse.scratch(spark)
-    dataset, store = Dataset.of(materialize(series_examples(monthly))), OnlineStore(warehouse)
+    monthly, warehouse = stage(read_monthly(spark, source, MODEL_FEATURES)), Warehouse.scratch(spark)
+    dataset, store = Dataset.of(stage(series_examples(monthly))), OnlineStore(warehouse)
     store.load(MONTHLY.name, monthly)
     return jobs.forecast_all_accounts(store, _forest_as_champion(dataset, warehouse), dataset.split)
 
@@ -105,4 +105,4 @@ def account_search(
 
 def account_sample(spark: SparkSession, source: str) -> DataFrame:
     """A repeatable random handful of accounts for each month."""
-    return catalog.sample_accounts(materialize(_labels(spark, source)))
+    return catalog.sample_accounts(stage(_labels(spark, source)))

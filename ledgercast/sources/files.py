@@ -44,9 +44,12 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise CommitConflict(f"{self.path}/{name} was written by someone else")
 
-    def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends. Only for scratch folders that this run has made."""
-        self._fs.deleteOnExit(self._to_path(self.path))
+    def create_temporary_subfolder(self) -> str:
+        """Make a new, uniquely named subfolder that is removed again when the application ends."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
 
 
 class Document:

@@ -44,11 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """``materialize`` as Parquet, for a large result whose readers each want only some of its columns or rows.
 
-    The folder is new, and is removed when the application ends. Streams, which never end, use ``materialize``.
+    The files stay until the application ends, so the batches of a stream use ``materialize`` instead.
     """
-    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "staged")
+    spark = rows.sparkSession
+    path = f"{Folder(spark, shared_folder(spark)).create_temporary_subfolder()}/rows"
     rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

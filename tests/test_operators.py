@@ -89,10 +89,11 @@ def walk_chains(rows):
     return [(*row[:2], *place) for row, place in places.items()]
 
 
-@pytest.mark.parametrize("rows_per_task", [1000, 12], ids=["in tasks", "by joins"])
+@pytest.mark.parametrize("rows_per_task", [1000, 20, 3], ids=["in tasks", "by runs", "by runs of runs"])
 def test_chains_are_followed_however_long(spark, generator, rows_per_task):
     steps = [("long", value, value + 1) for value in range(150)]
     steps += [("rings", value, (value + 1) % 16) for value in range(16)] + [("rings", 50, 51), ("rings", 51, 50)]
+    steps += [("circle", value, (value + 1) % 90) for value in range(90)]
     steps += [("rings", 60, 60), ("rings", 70, 71), ("short", 1, 2), ("short", 2, 3), ("still", 4, 4)]
     steps += [("tangled", generator.randrange(60), generator.randrange(60)) for _ in range(50)]
     rows = [(group, id_, *ends) for id_, (group, *ends) in zip(generator.sample(range(10**18), len(steps)), steps)]
