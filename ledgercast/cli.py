@@ -193,7 +193,7 @@ class Commands:
         return stream_deliveries(self.warehouse.spark, self.args.path, schema)
 
     def _run(self, job: StreamJob) -> None:
-        job.start(self.args.every).awaitTermination()
+        job.start(self.args.every, self.args.state_partitions).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -223,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("stream_ledger", "stream_answers", "stream_metrics", "stream_instances"):
         commands[name].add_argument("path", help="the folder in which Parquet files arrive")
         commands[name].add_argument("--every", help="keep running at this interval, such as '1 minute'")
+        commands[name].add_argument("--state-partitions", type=int, help="fixed at the first start; one per core")
     for name in ("show", "compact"):
         commands[name].add_argument("layer")
         commands[name].add_argument("name")

@@ -39,6 +39,11 @@ def literals(values: Iterable[object]) -> str:
     return ", ".join(map(literal, values))
 
 
+def pick(values: Iterable[object], index: str) -> str:
+    """The one of a few Python values that a zero-based ``index`` expression points at."""
+    return f"get(array({literals(values)}), {index})"
+
+
 def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The result of the first ``(condition, result)`` pair whose condition holds."""
     branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases)
@@ -49,3 +54,8 @@ def stack(rows: Iterable[Iterable[str]], *names: str) -> str:
     """A generator that turns each input row into the given ``rows`` of expressions, under the column ``names``."""
     listed = [", ".join(row) for row in rows]
     return f"stack({len(listed)}, {', '.join(listed)}) AS ({', '.join(names)})"
+
+
+def numbered_values(names: Iterable[str]) -> str:
+    """A generator of one row for each numeric column: its zero-based ``place`` among them, and its ``value``."""
+    return f"posexplode(array({', '.join(f'double(`{name}`)' for name in names)})) AS (place, value)"

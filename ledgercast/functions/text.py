@@ -42,10 +42,10 @@ def blank_to_null(text: str) -> str:
 
 
 def code_number(text: str, codes: Sequence[str]) -> str:
-    """The place of the trimmed text among ``codes``, from 1; null if it is missing and 0 if it is unknown."""
-    known = f"array({literals([*codes, *PLACEHOLDERS])})"
-    place = f"array_position({known}, IF(array_contains({known}, {text}), {text}, {trimmed(text)}))"
-    return f"get(sequence(0, {len(codes)}), int({place}))"
+    """The place of the trimmed text among the comma-free ``codes``, from 1; null if missing and 0 if unknown."""
+    known = literal(",".join([*codes, *PLACEHOLDERS]))
+    as_it_is, without_padding = (f"find_in_set({form}, {known})" for form in (text, trimmed(text)))
+    return f"get(sequence(0, {len(codes)}), IF({as_it_is} > 0, {as_it_is}, {without_padding}))"
 
 
 def to_number(text: str, whole: bool = False) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgercast.functions.sql import columns, literal, stack
+from ledgercast.functions.sql import columns, numbered_values, pick
 from ledgercast.sources.scratch import materialize
 
 SKETCH_ERROR = 0.001
@@ -88,16 +88,12 @@ def exact_quantiles(rows: DataFrame, names: Sequence[str], share: float) -> dict
     ends = [max(share - 3 * SKETCH_ERROR, 0.0), min(share + 3 * SKETCH_ERROR, 1.0)]
     brackets = numbers.approxQuantile(list(names), ends, SKETCH_ERROR)
     counts = numbers.selectExpr(*(f"count({name})" for name in names)).first()
-    cells = [
-        (str(place), name, *map(literal, (*bracket, share * (count - 1))))
-        for place, (name, count, bracket) in enumerate(zip(names, counts, brackets))
-        if count
-    ]
-    if not cells:
-        return {}
+    low, high = (pick((bracket[end] if bracket else None for bracket in brackets), "place") for end in (0, 1))
+    wanted = pick((share * (count - 1) for count in counts), "place")
     candidates = (
-        numbers.selectExpr(stack(cells, "place", "value", "low", "high", "wanted"))
+        numbers.selectExpr(numbered_values(names))
         .where("value IS NOT NULL")
+        .select("*", *columns(low=low, high=high, wanted=wanted))
         .selectExpr("*", "int(value > high) - int(value < low) AS side", "greatest(low, least(value, high)) AS clamped")
         .groupBy("place", "wanted", "side", "clamped")
         .agg(*columns(copies="count(*)", value="IF(side < 0, max(value), min(value))"))

@@ -1,8 +1,9 @@
-"""Choosing a partitioning or a join strategy from the measured size of the data."""
+"""Choosing a partitioning, a join strategy or a scan filter from measurements of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.functions.sql import literal
 from ledgercast.sources.scratch import materialize
 
 # Below the first size a single task is done before a shuffle could start; above the second the scan itself is spread.
@@ -17,6 +18,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes from so little input that an extra job would cost more than it could save."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
@@ -46,3 +48,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     return broadcast_if_few(stored, stored.count())
+
+
+def range_filter(rows: DataFrame, column: str) -> str:
+    """The condition of lying within the column's range in ``rows``. With it, a scan of another table skips files."""
+    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return f"{column} BETWEEN {literal(low)} AND {literal(high)}"

@@ -112,6 +112,8 @@ class Split:
 
 @dataclass(frozen=True)
 class Fold:
+    """Months to learn from, and the later months to be judged on."""
+
     train: Period
     validation: Period
 

@@ -67,25 +67,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing these rows when the table changes later."""
-        manifest = self._snapshot()[1]
-        if manifest.schema is None:
-            place, name = self.path.rsplit("/", 1)
-            raise MissingInput([name], place)
-        rows = self._load(manifest, manifest.parts, StructType.fromJson(manifest.schema))
-        if not manifest.upserts:
-            return rows
-        marked = StructType.fromJson(manifest.schema).add("_version", "long").add("_removed", "boolean")
-        changes = self._load(manifest, manifest.upserts, marked)
-        newest = changes.selectExpr("*", f"max(_version) OVER (PARTITION BY {', '.join(manifest.key)}) AS _newest")
-        current = newest.where("_version = _newest AND NOT _removed").drop("_version", "_newest", "_removed")
-        return current.unionByName(rows.join(changes.select(manifest.key), manifest.key, "left_anti"))
+        return self._rows(self._snapshot()[1])
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        version, manifest = self._snapshot()
-        if not manifest.holds(batch):
-            written = replace(manifest, schema=rows.schema.jsonValue(), parts=[self._write(manifest, rows)], upserts=[])
-            self._commit(version, written, batch)
+        self._rewrite(*self._snapshot(), rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. In a table that also takes upserts, their keys must be new."""
@@ -109,7 +95,7 @@ class Table:
         given = [rows for rows in (appended, upserted) if rows is not None]
         if manifest.schema is None:
             if given:
-                self.replace(_union(given), batch)
+                self._rewrite(version, manifest, _union(given), batch)
             return
         for rows in given:
             require_columns(rows, column_types(StructType.fromJson(manifest.schema)), self.path)
@@ -124,7 +110,8 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it is a plain scan again."""
-        self.replace(self.read())
+        version, manifest = self._snapshot()
+        self._rewrite(version, manifest, self._rows(manifest))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't read: earlier versions, and failed or running writes."""
@@ -132,6 +119,24 @@ class Table:
         used = {*manifest.parts, *manifest.upserts}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("rows-*") if name not in used]
 
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        """The ``parts``, except that a key mentioned in ``upserts`` has the rows of the newest one that mentions it."""
+        if manifest.schema is None:
+            place, name = self.path.rsplit("/", 1)
+            raise MissingInput([name], place)
+        rows = self._load(manifest, manifest.parts, StructType.fromJson(manifest.schema))
+        if not manifest.upserts:
+            return rows
+        marked = StructType.fromJson(manifest.schema).add("_version", "long").add("_removed", "boolean")
+        changes = self._load(manifest, manifest.upserts, marked)
+        newest = changes.selectExpr("*", f"max(_version) OVER (PARTITION BY {', '.join(manifest.key)}) AS _newest")
+        current = newest.where("_version = _newest AND NOT _removed").drop("_version", "_newest", "_removed")
+        return current.unionByName(rows.join(changes.select(manifest.key), manifest.key, "left_anti"))
+
+    def _rewrite(self, version: int, manifest: _Manifest, rows: DataFrame, batch: Batch | None = None) -> None:
+        written = replace(manifest, schema=rows.schema.jsonValue(), parts=[self._write(manifest, rows)], upserts=[])
+        self._commit(version, written, batch)
+
     def _marked(self, upserted: DataFrame | None, removed: DataFrame | None, version: int) -> DataFrame:
         if not self.key:
             raise ValueError(f"{self.path} was opened without a key")

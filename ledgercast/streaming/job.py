@@ -1,15 +1,28 @@
 """Running a stream against a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgercast.sources.tables import Batch
 from ledgercast.sources.warehouse import Warehouse
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
+_ADAPTIVE, _PARTITIONS = "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -21,25 +34,28 @@ class StreamJob:
     handle: Callable[[DataFrame, Batch], object]
     warehouse: Warehouse
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as "1 minute"; without one, stop when the backlog is done."""
-        return (
-            self.stream.writeStream.foreachBatch(self._run_batch)
+    def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as "1 minute"; without one, stop when the backlog is done.
+
+        Every batch commits every partition of the stream's state, so by default there is only one per core. The
+        first start fixes their number for good. The work on each batch keeps the session's own partitions and its
+        adaptive execution, which Spark would otherwise switch off in a stateful stream.
+        """
+        spark = self.warehouse.spark
+        of_session = {name: spark.conf.get(name) for name in (_ADAPTIVE, _PARTITIONS)}
+
+        def run_batch(rows: DataFrame, number: int) -> None:
+            with _configured(rows.sparkSession, of_session):
+                self.handle(rows, Batch(self.name, number))
+
+        writer = (
+            self.stream.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with _configured(spark, {_PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism)}):
+            return writer.start()
 
     def drain(self) -> None:
         """Process everything that has arrived since the last run, and stop."""
         self.start().awaitTermination()
-
-    def _run_batch(self, rows: DataFrame, number: int) -> None:
-        """Spark switches adaptive execution off for a stateful stream. The batch's own joins need it against skew."""
-        conf = rows.sparkSession.conf
-        of_stream = conf.get(_ADAPTIVE)
-        conf.set(_ADAPTIVE, self.warehouse.spark.conf.get(_ADAPTIVE))
-        try:
-            self.handle(rows, Batch(self.name, number))
-        finally:
-            conf.set(_ADAPTIVE, of_stream)

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgercast.functions.sql import columns, literal
-from ledgercast.operators.partitioning import lookup_table
+from ledgercast.functions.sql import columns
+from ledgercast.operators.partitioning import lookup_table, range_filter
 from ledgercast.plans.telemetry.instances import instance_alerts
 from ledgercast.plans.telemetry.metrics import Metric
 from ledgercast.session import in_parallel
@@ -26,8 +26,7 @@ def alert_table(warehouse: Warehouse) -> Table:
 
 def _matching(table: Table, wanted: DataFrame, column: str) -> DataFrame:
     """The stored rows whose ``column`` occurs in ``wanted``. The range filter lets the scan skip all older files."""
-    low, high = map(literal, wanted.selectExpr(f"min({column})", f"max({column})").first())
-    return table.read().where(f"{column} BETWEEN {low} AND {high}").join(wanted, column, "left_semi")
+    return table.read().where(range_filter(wanted, column)).join(wanted, column, "left_semi")
 
 
 def metrics_job(log: DataFrame, metrics: Sequence[Metric], warehouse: Warehouse) -> StreamJob:

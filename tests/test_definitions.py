@@ -16,8 +16,9 @@ from tests.compare import assert_matches_sql
 def defined_queries():
     for file in sorted(Path(plans.__file__).parent.glob("*/sql/*.sql")):
         queries = importlib.import_module(f"{plans.__name__}.{file.parent.parent.name}.queries")
-        if hasattr(queries, file.stem):
-            yield getattr(queries, file.stem)
+        query = getattr(queries, file.stem, None)
+        if query and query.__module__ == queries.__name__:
+            yield query
 
 
 @pytest.mark.parametrize("query", list(defined_queries()))

@@ -92,6 +92,20 @@ def test_upserts_are_compacted_and_batches_remembered(table, pairs, monkeypatch)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_a_compaction_never_loses_a_concurrent_change(warehouse, table, pairs, monkeypatch):
+    table.replace(pairs(("a", 1)))
+    read_rows = table._rows
+
+    def read_and_be_overtaken(manifest):
+        warehouse.table("layer", "name").append(pairs(("b", 2)))
+        return read_rows(manifest)
+
+    with monkeypatch.context() as patch, pytest.raises(CommitConflict):
+        patch.setattr(table, "_rows", read_and_be_overtaken)
+        table.compact()
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_a_batch_is_appended_once(table, pairs):
     for number in (0, 1, 1):
         table.append(pairs(("a", number)), Batch("stream", number))
