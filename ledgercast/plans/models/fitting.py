@@ -24,12 +24,12 @@ from ledgercast.sources.scratch import materialize
 MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 12_500, 1_000_000
 # On modest data those histograms are most of a forest's cost. Its trees are then shared out among several
 # concurrent fits, each over as many times fewer partitions.
-FOREST_PARTS, MAX_ROWS_FOR_PARTS = 8, 4_000_000
+FOREST_PARTS, MAX_ROWS_FOR_PARTS = 4, 4_000_000
 
 
 def _partitions(rows: int, wanted: int) -> int:
-    """The ``wanted`` number of partitions, or as many more as the rows need."""
-    return max(wanted, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+    """The ``wanted`` number of partitions, or as many more as the rows need. No task ever gets all the rows."""
+    return max(2, wanted, math.ceil(rows / MAX_ROWS_PER_PARTITION))
 
 
 def _even_shares(total: int, parts: int) -> list[int]:
