@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from ledgercast.functions import ids, text
 from ledgercast.functions.sql import columns, first_match, literal, literals, stack
-from ledgercast.operators.partitioning import cluster_if_small, is_small, lookup_table
+from ledgercast.operators.partitioning import lookup_table
 
 BAD_KEY = "bad_key"
 CONFLICTING_KEY = "conflicting_key"
@@ -109,8 +109,7 @@ def judge(raw: DataFrame, layout: Layout) -> DataFrame:
     reason = first_match((condition, literal(name)) for name, condition in faults.items())
     parsed = {value: field.parsed for value, field in values.items()} | {"_sound_key": ids.is_id(layout.key)}
     return (
-        cluster_if_small(raw.selectExpr("*", f"{layout.fingerprint} AS fingerprint"), layout.key, "fingerprint")
-        .select(layout.key, "fingerprint", *columns(parsed))
+        raw.select(layout.key, *columns(parsed, fingerprint=layout.fingerprint))
         .groupBy(layout.key)
         .agg(
             *columns({value: f"max({value})" for value in parsed}),
@@ -144,12 +143,12 @@ def well_keyed(verdicts: DataFrame) -> DataFrame:
 def rejected_rows(raw: DataFrame, verdicts: DataFrame, layout: Layout) -> DataFrame:
     """Each different raw row of a rejected key: ``key``, ``reason``, ``fingerprint`` and the ``record`` as JSON.
 
-    Rejected ids are usually few, so for a large table they are counted in the hope of sparing it a second shuffle.
+    Rejected ids are usually few, so they are counted in the hope of sparing the table a second shuffle.
     """
     reasons = well_keyed(verdicts).where("reason IS NOT NULL").select(layout.key, "reason")
     reason = f"IF({ids.is_id(layout.key)}, reason, {literal(BAD_KEY)})"
     return (
-        raw.join(reasons if is_small(raw) else lookup_table(reasons), layout.key, "left")
+        raw.join(lookup_table(reasons), layout.key, "left")
         .where(f"{reason} IS NOT NULL")
         .select(
             *columns(key=layout.key, reason=reason, fingerprint=layout.fingerprint),

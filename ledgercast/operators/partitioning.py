@@ -1,4 +1,4 @@
-"""Choosing a partitioning, a join strategy or a scan filter from measurements of the data."""
+"""Choosing a join strategy or a scan filter from measurements of the data."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,32 +6,9 @@ from pyspark.sql import functions as F
 from ledgercast.functions.sql import literal
 from ledgercast.sources.scratch import materialize
 
-# Below the first size a single task is done before a shuffle could start; above the second the scan itself is spread.
-TINY_INPUT_BYTES, SMALL_INPUT_BYTES = 256 << 10, 16 << 20
 MAX_BROADCAST_CELLS = 4_000_000
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` is computed from, by Spark's statistics. Unknown sizes count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` comes from so little input that an extra job would cost more than it could save."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
-
-
-def cluster_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition an input of a few megabytes by ``keys`` up front, and leave any other alone.
-
-    Such an input has fewer file splits than there are cores. Shuffling it first puts every core to work, and later
-    aggregates and joins on the keys reuse that one shuffle. A large input is already spread out and must be
-    aggregated *before* it is shuffled, or a hot key would land in a single task.
-    """
-    return rows.repartition(*keys) if TINY_INPUT_BYTES < input_bytes(rows) <= SMALL_INPUT_BYTES else rows
-
-
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Have a join side of ``count`` rows broadcast if that is few enough, and leave it to a shuffle join otherwise.
 

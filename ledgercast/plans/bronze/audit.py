@@ -8,7 +8,6 @@ from ledgercast.errors import QualityError
 from ledgercast.functions.sql import columns, literal, stack
 from ledgercast.operators.cleaning import invalid_values
 from ledgercast.operators.frames import union_all
-from ledgercast.operators.partitioning import cluster_if_small
 from ledgercast.plans.silver.layouts import LAYOUTS
 from ledgercast.sources.inputs import bronze_name
 
@@ -62,8 +61,7 @@ def require_readable(bronze: Mapping[str, DataFrame], named: int = 20) -> None:
 def key_audit(rows: DataFrame, key: str) -> DataFrame:
     """One row on how well a column serves as a key: missing, repeated and conflicting values."""
     per_key = (
-        cluster_if_small(rows, key)
-        .groupBy(*rows.columns)
+        rows.groupBy(*rows.columns)
         .agg(*columns(_copies="count(*)"))
         .groupBy(key)
         .agg(*columns(copies="sum(_copies)", versions="count(*)"))

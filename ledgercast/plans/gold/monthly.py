@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from ledgercast.functions.calendar import months_apart, shift_months
 from ledgercast.functions.numbers import money_sum, to_cents, to_micros
 from ledgercast.functions.sql import columns
-from ledgercast.operators.partitioning import cluster_if_small
 from ledgercast.plans.gold.ledger import ACCOUNT_MONTH, day_balances, postings
 from ledgercast.plans.gold.measures import BY_MONTH, DEFINITIONS, Measure, Trend, previous
 from ledgercast.sources.schemas import GOLD
@@ -34,7 +33,7 @@ def active_months(
     measures = _measures_behind(features, definitions)
     direct = {name: measure.aggregate for name, measure in measures.items() if not measure.daily}
     daily = {name: measure.aggregate for name, measure in measures.items() if measure.daily}
-    posted = cluster_if_small(postings(transactions), *ACCOUNT_MONTH)
+    posted = postings(transactions)
     sides = [posted.groupBy(*ACCOUNT_MONTH).agg(*columns(direct))] if direct else []
     if daily:
         sides.append(day_balances(posted).groupBy(*ACCOUNT_MONTH).agg(*columns(daily)))

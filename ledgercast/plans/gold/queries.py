@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.operators.partitioning import cluster_if_small
 from ledgercast.plans.gold import jobs, ledger, measures
 from ledgercast.plans.gold.accounts import account_table
 from ledgercast.plans.gold.monthly import RECONCILED, monthly_features, monthly_table, reconcile
@@ -27,8 +26,7 @@ def gold_account(spark: SparkSession, source: str) -> DataFrame:
 
 def daily_balances(spark: SparkSession, source: str) -> DataFrame:
     """Each account's opening and closing balance per day, and whether the chain of balances gave them."""
-    posted = cluster_if_small(ledger.postings(read_ledger(spark, source)), *ledger.ACCOUNT_MONTH)
-    return ledger.day_balances(posted).drop("reference_month")
+    return ledger.day_balances(ledger.postings(read_ledger(spark, source))).drop("reference_month")
 
 
 def ledger_day_order(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Properties of the plans that large and skewed inputs depend on, checked with the shortcuts for small inputs off."""
+"""Properties of the plans that large and skewed inputs depend on, checked with nothing small enough to broadcast."""
 
 import re
 
@@ -22,7 +22,6 @@ LARGE_DATA_CONF = {
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_CELLS", 0)
     before = {name: spark.conf.get(name) for name in LARGE_DATA_CONF}
     for name, value in LARGE_DATA_CONF.items():
