@@ -1,10 +1,16 @@
 """Semicolon-separated exports, read as text without changing a single value."""
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import MissingInput
+from ledgercast.operators.frames import union_all
 from ledgercast.sources.files import Folder
 
+MAX_HEADER_BYTES = 1 << 16
 CSV_DIALECT = {
     "sep": ";",
     "header": True,
@@ -32,4 +38,18 @@ def read_export(spark: SparkSession, path: str, quoted_line_breaks: bool = True)
     come as many files, or be read with that option off, which lets Spark split them.
     """
     options = {**CSV_DIALECT, "multiLine": quoted_line_breaks, "inferSchema": False, "enforceSchema": False}
-    return spark.read.options(**options).csv(path).na.fill("")
+    if not quoted_line_breaks:
+        return spark.read.options(**options).csv(path).na.fill("")
+    # Spark rewrites the line ends inside quotes unless it is told which one ends the rows.
+    files = defaultdict(list)
+    for file in sorted(map(unquote, spark.read.text(path).inputFiles())):
+        files[_header_line_end(spark, file)].append(file)
+    if not files:
+        raise MissingInput(["*"], path)
+    return union_all(spark.read.options(**options, lineSep=end).csv(paths) for end, paths in files.items()).na.fill("")
+
+
+def _header_line_end(spark: SparkSession, file: str) -> str:
+    folder, name = file.rsplit("/", 1)
+    found = re.search(rb"\r\n?|\n", Folder(spark, folder).read_start(name, MAX_HEADER_BYTES))
+    return found[0].decode() if found else "\n"

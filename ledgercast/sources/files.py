@@ -14,6 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
@@ -26,6 +27,10 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(self._child(pattern)) or [])
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -33,8 +38,20 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, limit: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        stream = self._fs.open(self._child(name))
+        try:
+            codec = self._codecs(self._fs.getConf()).getCodec(self._child(name))
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(limit))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all. An existing one is never replaced."""
+        """Add a file that appears whole or not at all. An existing one is never replaced.
+
+        Between rival writers, that holds only where a rename is atomic and refuses to overwrite, as on HDFS.
+        """
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
