@@ -28,6 +28,11 @@ def money_sum(micros: str) -> str:
     return f"(({high} * {2**_LOW_BITS}D + {low}) / 1e6)"
 
 
+def to_decimal(money: str) -> str:
+    """Money as an exact decimal. Slower than micros, but wide enough for totals, which micros may not hold."""
+    return f"CAST({money} AS decimal(32, 6))"
+
+
 def exact_money(money: str) -> str:
     """A short sum or difference of money, freed of its binary rounding error."""
     return f"(rint(({money}) * 1e6) / 1e6)"

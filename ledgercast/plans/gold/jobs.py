@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgercast.functions.numbers import money_sum, to_micros
+from ledgercast.functions.numbers import to_decimal
 from ledgercast.functions.sql import columns
 from ledgercast.operators.rules import Report
 from ledgercast.plans.gold.accounts import account_table
@@ -46,8 +46,8 @@ def account_overview(account: DataFrame, monthly: DataFrame) -> DataFrame:
         "first_month": "min(reference_month)",
         "last_month": "max(reference_month)",
         "transaction_count": "coalesce(sum(transaction_count), 0)",
-        "inflow_amount": f"coalesce({money_sum(to_micros('inflow_amount'))}, 0)",
-        "outflow_amount": f"coalesce({money_sum(to_micros('outflow_amount'))}, 0)",
+        "inflow_amount": f"coalesce(double(sum({to_decimal('inflow_amount')})), 0)",
+        "outflow_amount": f"coalesce(double(sum({to_decimal('outflow_amount')})), 0)",
         "closing_balance": "max_by(closing_balance, reference_month)",
         "outflow_3m_avg": "max_by(outflow_3m_avg, reference_month)",
     }

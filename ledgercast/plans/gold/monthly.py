@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from ledgercast.functions.calendar import months_apart, shift_months
-from ledgercast.functions.numbers import money_sum, to_cents, to_micros
+from ledgercast.functions.numbers import to_decimal
 from ledgercast.functions.sql import columns
 from ledgercast.plans.gold.ledger import ACCOUNT_MONTH, day_balances, postings
 from ledgercast.plans.gold.measures import BY_MONTH, DEFINITIONS, Measure, Trend, previous
@@ -99,7 +99,7 @@ def reconcile(monthly: DataFrame) -> DataFrame:
     ``carry_breaks`` counts the accounts that don't open on the balance they closed on the month before.
     """
     in_cents = monthly.selectExpr(
-        *ACCOUNT_MONTH, "transaction_count", *(f"{to_cents(to_micros(name))} AS {name}" for name in RECONCILED[1:])
+        *ACCOUNT_MONTH, "transaction_count", *(f"bround({to_decimal(name)}, 2) AS {name}" for name in RECONCILED[1:])
     )
     compared = in_cents.selectExpr(
         "*",
@@ -112,8 +112,8 @@ def reconcile(monthly: DataFrame) -> DataFrame:
             idle_accounts="count_if(transaction_count = 0)",
             unbalanced_accounts="count_if(gap != 0)",
             unbalanced_share="count_if(gap != 0) / count(*)",
-            total_gap=money_sum("gap * 10000"),
-            max_gap="max(gap) / 100",
+            total_gap="double(sum(gap))",
+            max_gap="double(max(gap))",
             carry_breaks="count_if(is_break)",
         )
     )
