@@ -3,10 +3,13 @@
 Every write goes to a new folder, and becomes visible when a small manifest that names it is published. Readers
 therefore see the table before or after a change, never in between, and a failed write changes nothing. No file is
 ever overwritten or removed; ``unused_folders`` tells a retention job what it may expire.
+
+A partitioned table has a folder per write and partition, so a reader can open just the partitions that it needs.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
@@ -14,10 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgercast.errors import MissingInput
+from ledgercast.functions.sql import literals
 from ledgercast.sources.files import Document, Folder
 from ledgercast.sources.schemas import column_types, require_columns
 
 MAX_PENDING_UPSERTS = 16
+MAX_FOLDERS_PER_PARTITION = 16
+# Pending upserts are folded into the table only once they weigh this share of it, so rewrites cost a bounded multiple.
+REWRITE_SHARE = 0.25
+_PARTITION = "table_partition"
 # Text formats would otherwise cut instants to milliseconds.
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -34,6 +42,8 @@ class Batch:
 class _Manifest:
     schema: dict | None = None
     file_format: str = "parquet"
+    partition_by: str | None = None
+    generation: int = 0
     parts: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -43,15 +53,30 @@ class _Manifest:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition(f"/{_PARTITION}=")[2]
+
+
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 class Table:
-    """A stored table with one writer at a time. ``key`` names the non-null columns that ``upsert`` replaces by."""
+    """A stored table with one writer at a time. ``key`` names the non-null columns that ``upsert`` replaces by.
+
+    ``partition_by`` is an expression that gives every row a date or a whole number.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), file_format: str = "parquet"):
-        self.spark, self.path, self.key, self.file_format = spark, path, list(key), file_format
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+    ):
+        self.spark, self.path, self.key = spark, path, list(key)
+        self._blank = _Manifest(file_format=file_format, partition_by=partition_by)
         self._log = Document(spark, f"{path}/_manifest")
 
     def version(self) -> int:
@@ -65,13 +90,31 @@ class Table:
         """Whether the batch has been committed."""
         return self._snapshot()[1].holds(batch)
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing these rows when the table changes later."""
-        return self._rows(self._snapshot()[1])
+    def generation(self) -> int:
+        """How often the content has been replaced. Whatever was derived from an earlier generation is stale."""
+        return self._snapshot()[1].generation
+
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows, as text."""
+        return set(map(_partition_of, self._snapshot()[1].parts))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in. They need only the columns that the table is partitioned by."""
+        return {row[0] for row in rows.selectExpr(f"string({self._blank.partition_by})").distinct().collect()}
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. The DataFrame keeps showing them when the table changes."""
+        manifest = self._snapshot()[1]
+        if partitions is None:
+            return self._rows(manifest)
+        parts = [part for part in manifest.parts if not manifest.partition_by or _partition_of(part) in partitions]
+        rows = self._rows(replace(manifest, parts=parts))
+        return rows.where(f"string({self._blank.partition_by}) IN ({literals([*partitions, None])})")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
-        self._rewrite(*self._snapshot(), rows)
+        version, manifest = self._snapshot()
+        self._rewrite(version, replace(manifest, generation=manifest.generation + 1), rows)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. In a table that also takes upserts, their keys must be new."""
@@ -100,25 +143,42 @@ class Table:
         for rows in given:
             require_columns(rows, column_types(StructType.fromJson(manifest.schema)), self.path)
         if appended is not None:
-            manifest = replace(manifest, parts=[*manifest.parts, self._write(manifest, appended)])
+            manifest = replace(manifest, parts=manifest.parts + self._write_parts(manifest, appended))
         if upserted is not None or removed is not None:
             folder = self._write(manifest, self._marked(upserted, removed, version + 1))
             manifest = replace(manifest, upserts=[*manifest.upserts, folder], key=self.key)
-        self._commit(version, manifest, batch)
-        if upserted is not None and len(manifest.upserts) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        self._commit(version, self._tidied(manifest), batch)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
+        """Rewrite the table in one go, so that reading it is a plain scan again."""
         version, manifest = self._snapshot()
         self._rewrite(version, manifest, self._rows(manifest))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't read: earlier versions, and failed or running writes."""
         manifest = self._snapshot()[1]
-        used = {*manifest.parts, *manifest.upserts}
+        used = {folder.partition("/")[0] for folder in manifest.parts + manifest.upserts}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("rows-*") if name not in used]
 
+    def _tidied(self, manifest: _Manifest) -> _Manifest:
+        """The same rows in a bounded number of folders. Only the smaller half of a crowded partition is rewritten."""
+        size = Folder(self.spark, self.path).size
+        if len(manifest.upserts) >= MAX_PENDING_UPSERTS:
+            if sum(map(size, manifest.upserts)) >= REWRITE_SHARE * sum(map(size, manifest.parts)):
+                return self._holding(manifest, self._rows(manifest))
+            manifest = replace(manifest, upserts=[self._write(manifest, self._newest_changes(manifest))])
+        by_partition, crowded = defaultdict(list), set()
+        for folder in manifest.parts:
+            by_partition[_partition_of(folder)].append(folder)
+        for folders in by_partition.values():
+            if len(folders) > MAX_FOLDERS_PER_PARTITION:
+                crowded.update(sorted(folders, key=size)[: len(folders) // 2 + 1])
+        if not crowded:
+            return manifest
+        merged = self._load(manifest, sorted(crowded), StructType.fromJson(manifest.schema)).hint("rebalance")
+        others = [folder for folder in manifest.parts if folder not in crowded]
+        return replace(manifest, parts=others + self._write_parts(manifest, merged))
+
     def _rows(self, manifest: _Manifest) -> DataFrame:
         """The ``parts``, except that a key mentioned in ``upserts`` has the rows of the newest one that mentions it."""
         if manifest.schema is None:
@@ -127,15 +187,24 @@ class Table:
         rows = self._load(manifest, manifest.parts, StructType.fromJson(manifest.schema))
         if not manifest.upserts:
             return rows
+        current = self._newest_changes(manifest).where("NOT _removed").drop("_version", "_removed")
+        untouched = rows.join(self._changes(manifest).select(manifest.key), manifest.key, "left_anti")
+        return current.unionByName(untouched)
+
+    def _changes(self, manifest: _Manifest) -> DataFrame:
         marked = StructType.fromJson(manifest.schema).add("_version", "long").add("_removed", "boolean")
-        changes = self._load(manifest, manifest.upserts, marked)
-        newest = changes.selectExpr("*", f"max(_version) OVER (PARTITION BY {', '.join(manifest.key)}) AS _newest")
-        current = newest.where("_version = _newest AND NOT _removed").drop("_version", "_newest", "_removed")
-        return current.unionByName(rows.join(changes.select(manifest.key), manifest.key, "left_anti"))
+        return self._load(manifest, manifest.upserts, marked)
+
+    def _newest_changes(self, manifest: _Manifest) -> DataFrame:
+        newest = f"max(_version) OVER (PARTITION BY {', '.join(manifest.key)}) AS _newest"
+        return self._changes(manifest).selectExpr("*", newest).where("_version = _newest").drop("_newest")
+
+    def _holding(self, manifest: _Manifest, rows: DataFrame) -> _Manifest:
+        manifest = replace(manifest, schema=rows.schema.jsonValue(), partition_by=self._blank.partition_by)
+        return replace(manifest, parts=self._write_parts(manifest, rows), upserts=[])
 
     def _rewrite(self, version: int, manifest: _Manifest, rows: DataFrame, batch: Batch | None = None) -> None:
-        written = replace(manifest, schema=rows.schema.jsonValue(), parts=[self._write(manifest, rows)], upserts=[])
-        self._commit(version, written, batch)
+        self._commit(version, self._holding(manifest, rows), batch)
 
     def _marked(self, upserted: DataFrame | None, removed: DataFrame | None, version: int) -> DataFrame:
         if not self.key:
@@ -150,16 +219,25 @@ class Table:
 
     def _snapshot(self) -> tuple[int, _Manifest]:
         version, stored = self._log.snapshot()
-        return version, _Manifest(**stored) if stored else _Manifest(file_format=self.file_format)
+        return version, _Manifest(**stored) if stored else self._blank
 
     def _commit(self, version: int, manifest: _Manifest, batch: Batch | None) -> None:
         batches = manifest.batches | ({batch.writer: batch.number} if batch else {})
         self._log.write(asdict(replace(manifest, batches=batches)), based_on=version)
 
-    def _write(self, manifest: _Manifest, rows: DataFrame) -> str:
+    def _write(self, manifest: _Manifest, rows: DataFrame, *partitioning: str) -> str:
         folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/{folder}", manifest.file_format, timestampNTZFormat=_INSTANT_FORMAT)
+        writer = rows.write.partitionBy(*partitioning)
+        writer.save(f"{self.path}/{folder}", manifest.file_format, timestampNTZFormat=_INSTANT_FORMAT)
         return folder
 
+    def _write_parts(self, manifest: _Manifest, rows: DataFrame) -> list[str]:
+        """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
+        if not manifest.partition_by:
+            return [self._write(manifest, rows)]
+        gathered = rows.selectExpr("*", f"{manifest.partition_by} AS {_PARTITION}").hint("rebalance", _PARTITION)
+        folder = self._write(manifest, gathered, _PARTITION)
+        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names(f"{_PARTITION}=*")]
+
     def _load(self, manifest: _Manifest, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.load([f"{self.path}/{folder}" for folder in folders], manifest.file_format, schema)

@@ -12,6 +12,13 @@ from ledgercast.sources.schemas import LAYERS, require_columns
 from ledgercast.sources.scratch import scratch_path
 from ledgercast.sources.tables import Batch, Table
 
+# The tables that grow by small deliveries are partitioned, so that a delivery reads only what lies near it.
+PARTITIONED_BY = {
+    ("silver", "trans"): "last_day(date)",
+    ("silver", "trans_ids"): "coalesce(try_cast(trans_id AS bigint) DIV 100000000, -1)",
+    ("telemetry", "probes"): "date(ts)",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,7 +36,9 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def table(self, layer: str, name: str, key: Sequence[str] = (), file_format: str = "parquet") -> Table:
-        return Table(self.spark, self.path(layer, name), key, file_format)
+        """A table by its name, which may go on with ``/<variant>``."""
+        partition_by = PARTITIONED_BY.get((layer, name.partition("/")[0]))
+        return Table(self.spark, self.path(layer, name), key, file_format, partition_by)
 
     def document(self, layer: str, name: str) -> Document:
         return Document(self.spark, self.path(layer, name))

@@ -1,8 +1,10 @@
 import os
+from collections import defaultdict
 
 import pytest
 
 from ledgercast.session import get_session
+from ledgercast.sources.tables import Table
 from ledgercast.sources.warehouse import Warehouse
 
 
@@ -28,3 +30,17 @@ def source():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def partitions_read(warehouse, monkeypatch):
+    """By the name of a partitioned table, the partitions whose folders have been opened."""
+    opened, load = defaultdict(set), Table._load
+
+    def watched(table, manifest, folders, schema):
+        name = table.path.removeprefix(warehouse.root).split("/")[2]
+        opened[name].update(folder.partition("=")[2] for folder in folders if "=" in folder)
+        return load(table, manifest, folders, schema)
+
+    monkeypatch.setattr(Table, "_load", watched)
+    return opened

@@ -30,11 +30,12 @@ def table(warehouse):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_exports_are_loaded_unchanged(warehouse, tmp_path, line_end):
     lines = ['"id";"text"', '"0001";""', "0002;", "NA; ? ", '\\N;"a;""b""\\"', '#3;"two\nlines"']
-    lines += ["ř;null", "ř;null", ";"]
+    lines += ["ř;null", "ř;null", ";", '"x\r\ny";"\rz\r\n"']
     (tmp_path / "notes.csv").write_bytes((line_end.join(lines) + line_end).encode())
     expected = [("0001", ""), ("0002", ""), ("NA", " ? "), ("\\N", 'a;"b"\\'), ("#3", "two\nlines"), ("", "")]
+    expected += [("ř", "null"), ("ř", "null"), ("x\r\ny", "\rz\r\n")]
     for _ in range(2):
-        assert_rows(ingest_exports(str(tmp_path), warehouse)["notes"], [*expected, ("ř", "null"), ("ř", "null")])
+        assert_rows(ingest_exports(str(tmp_path), warehouse)["notes"], expected)
 
 
 def test_an_export_without_rows_keeps_its_columns(warehouse, tmp_path):
@@ -92,6 +93,30 @@ def test_upserts_are_compacted_and_batches_remembered(table, pairs, monkeypatch)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_forty_batches_leave_few_folders_and_the_bulk_untouched(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 6)
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 4)
+    table.replace(spark.range(50_000, numPartitions=1).selectExpr("string(id) AS key", "xxhash64(id) AS value"))
+    bulk = table.read().inputFiles()
+    for number in range(40):
+        removed = spark.sql(f"SELECT '{number}' AS key") if number % 4 == 0 else None
+        table.change(appended=spark.sql(f"SELECT 'new {number}' AS key, 0L AS value"), removed=removed)
+    files = table.read().inputFiles()
+    assert len({Path(file).parent for file in files}) < 6 + 4 and set(bulk) <= set(files)
+    assert table.read().count() == 50_000 + 40 - 10
+
+
+def test_a_partitioned_table_is_read_by_partition_even_when_empty(spark, tmp_path, pairs):
+    table = tables.Table(spark, str(tmp_path / "table"), ["key"], partition_by="value % 3")
+    table.replace(pairs())
+    assert table.read().isEmpty()
+    table.append(pairs(("a", 1), ("b", 2), ("c", 4)))
+    table.upsert(pairs(("c", 5)))
+    assert table.partitions() == {"1", "2"}
+    assert_rows(table.read(table.partitions_of(pairs(("x", 8)))), [("b", 2), ("c", 5)])
+    assert table.read([]).isEmpty()
+
+
 def test_a_compaction_never_loses_a_concurrent_change(warehouse, table, pairs, monkeypatch):
     table.replace(pairs(("a", 1)))
     read_rows = table._rows
