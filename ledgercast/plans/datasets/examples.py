@@ -31,16 +31,25 @@ def join_examples(
     features = [name for names in chosen.values() for name in names]
     joined = stage(historical_features(labels, sources, selection, registry, unique=True, keep_unmatched=True))
     unmatched = " AND ".join(f"{registry.views[view].timestamp} IS NULL" for view in chosen)
+    return _checked(joined, features, {"lost_labels": unmatched})
+
+
+def _checked(examples: DataFrame, features: Sequence[str], faults: Mapping[str, str]) -> DataFrame:
     all_null = " AND ".join(f"{name} IS NULL" for name in features)
     checks = [
-        rules.rows_where(joined, {"lost_labels": unmatched, "featureless_labels": all_null}),
-        rules.surplus_rows("doubled_labels", joined, EXAMPLE_KEY),
+        rules.rows_where(examples, {**faults, "featureless_labels": all_null}),
+        rules.surplus_rows("doubled_labels", examples, EXAMPLE_KEY),
     ]
     rules.evaluate(checks).enforce("the training dataset")
-    return joined.selectExpr(*_example_columns(features))
+    return examples.selectExpr(*_example_columns(features))
 
 
 def series_examples(monthly: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The same examples from a freshly built monthly series, where no join is needed to pair label and features."""
     labelled = with_target(monthly).where(f"{TARGET} IS NOT NULL")
     return labelled.withColumnRenamed("reference_month", "event_timestamp").selectExpr(*_example_columns(features))
+
+
+def checked_series_examples(monthly: DataFrame) -> DataFrame:
+    """``series_examples``, stored. No label can be lost that way; fails if one is doubled or has only null features."""
+    return _checked(stage(series_examples(monthly)), MODEL_FEATURES, {})

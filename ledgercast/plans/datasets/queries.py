@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.plans.datasets import jobs, periods, reports
-from ledgercast.plans.datasets.examples import join_examples, series_examples
-from ledgercast.plans.features.views import MODEL_FEATURES, MONTHLY
+from ledgercast.plans.datasets.examples import checked_series_examples, series_examples
+from ledgercast.plans.features.views import MODEL_FEATURES
 from ledgercast.plans.gold.queries import monthly_flows, read_monthly
 from ledgercast.sources.scratch import stage
 from ledgercast.sources.warehouse import Warehouse
@@ -30,9 +30,8 @@ def outflow_labels(spark: SparkSession, source: str) -> DataFrame:
 
 
 def training_dataset(spark: SparkSession, source: str) -> DataFrame:
-    """Every label with the model's features, fetched point-in-time and checked for completeness."""
-    monthly = stage(read_monthly(spark, source, MODEL_FEATURES))
-    return join_examples(series_examples(monthly, features=()), {MONTHLY.name: monthly})
+    """Every label with the model's features as known at its month, checked for completeness."""
+    return checked_series_examples(read_monthly(spark, source, MODEL_FEATURES))
 
 
 def chronological_split(spark: SparkSession, source: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Features as they were known on a given day. Nothing here can see the future."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ledgercast.operators.asof import asof_join
+from ledgercast.operators.asof import asof_join, since_join
 from ledgercast.plans.features.views import REGISTRY, FeatureRegistry, Selection
 
 # For each product: the gold date from which an account holds it, and the attributes known from then on.
@@ -33,7 +34,8 @@ def historical_features(
     for name, features in chosen.items():
         view = registry.views[name]
         history = sources[name].selectExpr(view.key, view.timestamp, *features)
-        entities = asof_join(entities, history, view.key, "event_timestamp", view.timestamp, unique)
+        join = since_join if view.static else partial(asof_join, unique=unique)
+        entities = join(entities, history, view.key, "event_timestamp", view.timestamp)
     matched = " OR ".join(f"{registry.views[name].timestamp} IS NOT NULL" for name in chosen)
     return entities if keep_unmatched else entities.where(matched)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from ledgercast.errors import SchemaMismatch
 from ledgercast.sources.schemas import GOLD, Schema
@@ -39,25 +40,39 @@ MODEL_FEATURES = (
     "inflow_mom_change",
     "balance_mom_change",
 )
+# Those that are null in an idle month, in an account's first month, or after a month without any flow.
+OPTIONAL_FEATURES = (
+    "avg_transaction_amount",
+    "max_transaction_amount",
+    "previous_month_outflow",
+    "previous_month_inflow",
+    "outflow_mom_change",
+    "inflow_mom_change",
+    "balance_mom_change",
+)
 
 type Selection = str | Sequence[str]
 
 
 @dataclass(frozen=True)
 class FeatureView:
-    """The ``features`` of a gold ``table``. A row is known from its ``timestamp`` on and never expires."""
+    """The ``features`` of a gold ``table``. A row is known from its ``timestamp`` on and never expires.
+
+    A ``static`` view has a single row for each key.
+    """
 
     name: str
     table: str
     key: str
     timestamp: str
     features: Schema
+    static: bool = False
 
     @classmethod
-    def of_gold(cls, name: str, table: str, timestamp: str, key: str = "account_id") -> "FeatureView":
+    def of_gold(cls, name: str, table: str, timestamp: str, key: str = "account_id", static: bool = False) -> Self:
         """A view of all declared columns of a gold table."""
         features = {column: kind for column, kind in GOLD[table].items() if column not in (key, timestamp)}
-        return cls(name, table, key, timestamp, features)
+        return cls(name, table, key, timestamp, features, static)
 
     @property
     def schema(self) -> Schema:
@@ -97,7 +112,7 @@ class FeatureRegistry:
         return cls({name: FeatureView(**view) for name, view in stored["views"].items()}, stored["services"])
 
 
-STATIC = FeatureView.of_gold("account_static", "account", "account_open_date")
+STATIC = FeatureView.of_gold("account_static", "account", "account_open_date", static=True)
 MONTHLY = FeatureView.of_gold("account_monthly", "monthly", "reference_month")
 REGISTRY = FeatureRegistry(
     views={STATIC.name: STATIC, MONTHLY.name: MONTHLY}, services={OUTFLOW_SERVICE: MONTHLY.refs(*MODEL_FEATURES)}

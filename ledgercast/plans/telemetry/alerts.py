@@ -11,7 +11,16 @@ from ledgercast.functions.calendar import seconds_between
 from ledgercast.functions.sql import columns, literal
 from ledgercast.operators.frames import union_all
 from ledgercast.operators.timeline import gaps
-from ledgercast.plans.telemetry.metrics import ERROR_RATE, LATENCY_QUANTILES, NOT_FOUND_RATIO, STEP, Metric, measured
+from ledgercast.plans.telemetry.metrics import (
+    ERROR_RATE,
+    LATENCY_QUANTILES,
+    NOT_FOUND_RATIO,
+    STEP,
+    Metric,
+    inputs_of,
+    measured,
+)
+from ledgercast.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -57,6 +66,12 @@ def alert_episodes(windows_of: Callable[[Metric], DataFrame], alerts: tuple[Aler
     )
 
 
+def logged_episodes(log: DataFrame, alerts: tuple[Alert, ...] = ALERTS) -> DataFrame:
+    """The ``alert_episodes`` of a log at rest, which is read and freed of repeats once for all alerts."""
+    requests = stage(inputs_of(log, (alert.metric for alert in alerts)).distinct())
+    return alert_episodes(lambda metric: metric.finish(metric.tally(requests)), alerts)
+
+
 def silences(log: DataFrame, longer_than: timedelta = timedelta(minutes=5)) -> DataFrame:
     """The stretches between the log's start and end in which a route got no request."""
     start, end = map(literal, log.selectExpr("min(ts)", "max(ts)").first())

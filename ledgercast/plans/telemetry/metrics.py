@@ -5,7 +5,7 @@ shares and quantiles from those. A batch job applies them once; a stream adds ea
 ones, which is how a late request corrects its windows.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -53,8 +53,12 @@ class Metric:
 
     def over(self, log: DataFrame) -> DataFrame:
         """The metric of a log at rest, counting repeated rows once."""
-        requests = log.select("request_id", "ts", *self.inputs).distinct()
-        return self.finish(self.tally(requests)).drop(*self.hidden)
+        return self.finish(self.tally(inputs_of(log, [self]).distinct())).drop(*self.hidden)
+
+
+def inputs_of(log: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
+    """The columns of the log that the metrics read."""
+    return log.select("request_id", "ts", *dict.fromkeys(name for metric in metrics for name in metric.inputs))
 
 
 def measured(requests: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from ledgercast.sources.inputs import read_log
 
 def sustained_alerts(spark: SparkSession, source: str) -> DataFrame:
     """Every episode of high errors, slow predictions or missing features, and whether it lasted long enough to fire."""
-    log = read_log(spark, source, "api_requests")
-    return alerts.alert_episodes(lambda metric: metric.over(log))
+    return alerts.logged_episodes(read_log(spark, source, "api_requests"))
 
 
 def route_silences(spark: SparkSession, source: str) -> DataFrame:

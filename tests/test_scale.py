@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgercast.operators import partitioning
 from ledgercast.operators.asof import asof_join
 from ledgercast.operators.frames import top_per_key
-from ledgercast.plans.features.offline import with_prior_features
+from ledgercast.plans.datasets.queries import training_dataset
+from ledgercast.plans.features.offline import historical_features, with_prior_features
+from ledgercast.plans.features.views import STATIC
 from ledgercast.plans.gold import queries as gold
 from ledgercast.plans.gold.monthly import monthly_features
 from ledgercast.plans.silver.tables import hold_back
+from ledgercast.plans.telemetry.queries import sustained_alerts
 
 LARGE_DATA_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -85,3 +89,25 @@ def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_account(skewed_ledge
 def test_the_top_rows_of_a_key_are_chosen_before_the_shuffle(skewed_ledger, final_plan):
     plan = final_plan(top_per_key(skewed_ledger, ["account_id"], "trans_id", 1000))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_static_view_is_joined_without_a_timeline(spark, final_plan):
+    accounts = spark.range(9).selectExpr("string(id) AS account_id", "DATE '1995-01-01' + int(id) AS account_open_date")
+    entities = accounts.selectExpr("account_id", "DATE '1995-01-03' AS event_timestamp")
+    sources = {STATIC.name: accounts.selectExpr("*", "TRUE AS has_loan")}
+    found = historical_features(entities, sources, STATIC.refs("has_loan"))
+    assert found.count() == 3 and "Window" not in final_plan(found)
+
+
+@pytest.mark.parametrize(("query", "most_exchanges"), [(training_dataset, 7), (sustained_alerts, 1)])
+def test_the_input_is_scanned_and_staged_only_once(spark, source, final_plan, monkeypatch, query, most_exchanges):
+    staged, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        staged.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    assert not any(source in file for file in query(spark, source).inputFiles())
+    [plan] = map(final_plan, staged)
+    assert plan.count("FileScan") == 1 and plan.count("- Exchange") <= most_exchanges
