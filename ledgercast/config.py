@@ -40,14 +40,18 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TuningSettings:
-    """A model's search ends after ``trials`` trials or ``budget_minutes``, whichever comes first."""
+    """A model's search ends after ``trials`` trials or ``budget_minutes``, whichever comes first.
+
+    The searches of all models run side by side, and share the cluster among ``concurrent_fits`` fits at most.
+    """
 
     trials: int = 30
     folds: int = 4
     budget_minutes: float = 20.0
+    concurrent_fits: int = 8
 
     def __post_init__(self):
-        _require(self.trials >= 1 and self.folds >= 1, "tuning needs at least one trial and one fold")
+        _require(min(self.trials, self.folds, self.concurrent_fits) >= 1, "tuning needs a trial, a fold and a fit")
         _require(self.budget_minutes >= 0, "budget_minutes cannot be negative")
 
 

@@ -52,10 +52,10 @@ class Candidate:
         return [self.defaults, *random.Random(seed).sample(others, min(draws, len(others)))]
 
     def range_trials(self, draws: int, seed: int) -> list[Params]:
-        """Random settings from the ranges, cheapest first, so that a time budget covers as many as it can."""
+        """Random settings from the ranges, in the order drawn, so that any first few are a fair sample."""
         generator = random.Random(seed)
-        drawn = [{name: span.draw(generator) for name, span in self.ranges.items()} for _ in range(draws)]
-        return sorted(({**self.defaults, **params} for params in drawn), key=lambda p: p["trees"] * p["max_depth"])
+        drawn = ({name: span.draw(generator) for name, span in self.ranges.items()} for _ in range(draws))
+        return [{**self.defaults, **params} for params in drawn]
 
 
 def _feature_share(params: Params) -> str:

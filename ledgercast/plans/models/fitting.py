@@ -15,49 +15,59 @@ from ledgercast.plans.datasets.labels import EXAMPLE_KEY, TARGET
 from ledgercast.plans.datasets.periods import Dataset, Period
 from ledgercast.plans.evaluation.forecasts import Forecaster
 from ledgercast.plans.evaluation.metrics import regression_errors
+from ledgercast.plans.features.views import OPTIONAL_FEATURES
 from ledgercast.plans.models.candidates import Candidate, Params
 from ledgercast.plans.models.model import Model, feature_vector
 from ledgercast.session import in_parallel
 from ledgercast.sources.scratch import materialize
 
-# Every partition sends a histogram for every tree node, so small partitions cost more than they save.
-MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 12_500, 1_000_000
-# On modest data those histograms are most of a forest's cost. Its trees are then shared out among several
-# concurrent fits, each over as many times fewer partitions.
-FOREST_PARTS, MAX_ROWS_FOR_PARTS = 4, 4_000_000
+# Every partition sends a histogram for every tree node, which costs about as much as reading this many rows.
+ROWS_PER_HISTOGRAM = 10_000
+MAX_ROWS_PER_PARTITION = 1_000_000
+# A forest's trees are shared out among this many concurrent fits.
+FOREST_PARTS = 4
 
 
-def _partitions(rows: int, wanted: int) -> int:
-    """The ``wanted`` number of partitions, or as many more as the rows need. No task ever gets all the rows."""
-    return max(2, wanted, math.ceil(rows / MAX_ROWS_PER_PARTITION))
+def _partitions(rows: int) -> int:
+    """The number that balances reading rows against sending histograms. No task ever gets all the rows."""
+    return max(2, round(math.sqrt(rows / ROWS_PER_HISTOGRAM)), math.ceil(rows / MAX_ROWS_PER_PARTITION))
 
 
-def _even_shares(total: int, parts: int) -> list[int]:
-    """``total`` divided into at most ``parts`` positive whole numbers that differ by at most one."""
-    return [total // parts + (part < total % parts) for part in range(min(parts, total))]
+def _fills(examples: DataFrame, period: Period) -> dict[str, float]:
+    """The exact median within the period of each feature that can be null. The others get their mean, just in case."""
+    features = feature_names(examples)
+    summary = f"struct(avg({{0}}) FILTER (WHERE {period.holds()}) AS mean, any({{0}} IS NULL) AS gaps)"
+    survey = examples.selectExpr(*map(summary.format, features)).first()
+    optional = [name for name, found in zip(features, survey) if found.gaps or name in OPTIONAL_FEATURES]
+    medians = exact_quantiles(period.select(examples), optional, 0.5) if optional else {}
+    return {name: found.mean or 0.0 for name, found in zip(features, survey)} | medians
+
+
+def _parts(candidate: Candidate, params: Params) -> tuple[list[Params], list[float]]:
+    """The settings and the weights of the fits that together make the model."""
+    if not candidate.bagged:
+        return [params], [1.0]
+    trees = params["trees"]
+    sizes = [len(range(part, trees, FOREST_PARTS)) for part in range(min(FOREST_PARTS, trees))]
+    return [{**params, "trees": size} for size in sizes], [size / trees for size in sizes]
 
 
 @dataclass(frozen=True)
 class FittingSet:
     """The rows that models learn from, prepared once for any number of fits.
 
-    Nulls take the exact median of these rows alone. The rows are laid out by their key, so a seed gives the same
-    model whatever order the examples came in.
+    Nulls take the exact median of these rows alone. Their layout follows from their number and their keys, so a seed
+    gives the same model whatever order the examples came in, and on whatever cluster.
     """
 
     rows: DataFrame
-    count: int
-    partitions: int
     fills: dict[str, float]
 
     @classmethod
     def of(cls, examples: DataFrame, period: Period) -> "FittingSet":
-        chosen, features = period.select(examples), feature_names(examples)
-        fills = dict.fromkeys(features, 0.0) | exact_quantiles(chosen, features, 0.5)
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        partitions = _partitions(period.rows, wanted=min(period.rows // MIN_ROWS_PER_PARTITION, cores))
-        laid_out = chosen.repartition(partitions, *EXAMPLE_KEY).sortWithinPartitions(*EXAMPLE_KEY)
-        return cls(materialize(laid_out.select(feature_vector(fills), TARGET)), period.rows, partitions, fills)
+        fills = _fills(examples, period)
+        spread = period.select(examples).repartition(_partitions(period.rows), *EXAMPLE_KEY)
+        return cls(materialize(spread.sortWithinPartitions(*EXAMPLE_KEY).select(feature_vector(fills), TARGET)), fills)
 
     @classmethod
     def final(cls, dataset: Dataset) -> "FittingSet":
@@ -70,9 +80,8 @@ class FittingSet:
         """Fit with the candidate's defaults, overridden by ``params``."""
         log_target = settings.log_target and candidate.learns_log
         label = f"log1p(greatest({TARGET}, 0))" if log_target else TARGET
-        parts, weights = self._parts(candidate, {**candidate.defaults, **(params or {})})
+        parts, weights = _parts(candidate, {**candidate.defaults, **(params or {})})
         rows = self.rows.selectExpr("features", f"{label} AS label")
-        rows = rows.coalesce(_partitions(self.count, wanted=self.partitions // len(parts)))
         # MLlib adds the partition number to a seed, so the seeds of the parts must lie far apart.
         pipelines = [
             Pipeline(stages=candidate.stages(part, settings.seed + (number << 20))) for number, part in enumerate(parts)
@@ -80,13 +89,6 @@ class FittingSet:
         fitted = in_parallel(rows.sparkSession, lambda pipeline: pipeline.fit(rows), pipelines)
         return Model(candidate.name, self.fills, log_target, weights, fitted)
 
-    def _parts(self, candidate: Candidate, params: Params) -> tuple[list[Params], list[float]]:
-        """The settings and the weights of the fits that together make the model."""
-        if not candidate.bagged or self.count > MAX_ROWS_FOR_PARTS:
-            return [params], [1.0]
-        sizes = _even_shares(params["trees"], FOREST_PARTS)
-        return [{**params, "trees": size} for size in sizes], [size / params["trees"] for size in sizes]
-
 
 def errors(model: Forecaster, examples: DataFrame) -> dict[str, float | None]:
     """``mae``, ``rmse`` and ``r2`` of the unclipped forecasts, in money."""

@@ -1,16 +1,17 @@
 """Models fitted on the ledger of a source folder, and analyses of its tracked runs."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.config import Settings, TuningSettings
+from ledgercast.config import DEFAULTS, Settings
 from ledgercast.plans.datasets.periods import Dataset
 from ledgercast.plans.datasets.queries import read_dataset, training_dataset
 from ledgercast.plans.evaluation.forecasts import forecast
 from ledgercast.plans.evaluation.reports import SCORED_COLUMNS
 from ledgercast.plans.models import gate, tracking
-from ledgercast.plans.models.candidates import BOOSTING, FOREST, LINEAR, SUBSAMPLED_BOOSTING, Candidate
+from ledgercast.plans.models.candidates import BOOSTING, CANDIDATES, FOREST, LINEAR, SUBSAMPLED_BOOSTING, Candidate
 from ledgercast.plans.models.explain import ranked_importances
 from ledgercast.plans.models.fitting import FittingSet
 from ledgercast.plans.models.registry import CHALLENGER, ModelRegistry
@@ -35,54 +36,55 @@ def linear_regression_forecast(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def random_forest_forecast(spark: SparkSession, source: str) -> DataFrame:
+def random_forest_forecast(spark: SparkSession, source: str, forest: Candidate = FOREST) -> DataFrame:
     """A random forest's forecasts for the test rows."""
-    return _test_forecasts(spark, source, FOREST)
+    return _test_forecasts(spark, source, forest)
 
 
-def gradient_boosting_forecast(spark: SparkSession, source: str) -> DataFrame:
+def gradient_boosting_forecast(spark: SparkSession, source: str, booster: Candidate = BOOSTING) -> DataFrame:
     """Gradient-boosted trees' forecasts for the test rows."""
-    return _test_forecasts(spark, source, BOOSTING)
+    return _test_forecasts(spark, source, booster)
 
 
-def subsampled_boosting_forecast(spark: SparkSession, source: str) -> DataFrame:
+def subsampled_boosting_forecast(
+    spark: SparkSession, source: str, booster: Candidate = SUBSAMPLED_BOOSTING
+) -> DataFrame:
     """Forecasts for the test rows by boosted trees that see random shares of the rows and features."""
-    return _test_forecasts(spark, source, SUBSAMPLED_BOOSTING)
+    return _test_forecasts(spark, source, booster)
 
 
-def forest_random_search(spark: SparkSession, source: str, draws: int = 8) -> DataFrame:
+def forest_random_search(spark: SparkSession, source: str, forest: Candidate = FOREST, draws: int = 8) -> DataFrame:
     """The validation error of the forest's defaults and of random other settings."""
-    return Training(read_dataset(spark, source), Warehouse.scratch(spark)).random_search(FOREST, draws)
+    return Training(read_dataset(spark, source), Warehouse.scratch(spark)).random_search(forest, draws)
 
 
-def feature_importances(spark: SparkSession, source: str) -> DataFrame:
+def feature_importances(spark: SparkSession, source: str, forest: Candidate = FOREST) -> DataFrame:
     """The features ranked by their weight in the forest."""
-    return ranked_importances(spark, FittingSet.final(read_dataset(spark, source)).fit(FOREST))
+    return ranked_importances(spark, FittingSet.final(read_dataset(spark, source)).fit(forest))
 
 
-def train_and_register(spark: SparkSession, source: str) -> DataFrame:
+def train_and_register(spark: SparkSession, source: str, candidates: Sequence[Candidate] = CANDIDATES) -> DataFrame:
     """Train every candidate and register the winner: the errors of all models and baselines."""
-    return Training(Dataset.of(training_dataset(spark, source)), Warehouse.scratch(spark)).train_and_register()
+    training = Training(Dataset.of(training_dataset(spark, source)), Warehouse.scratch(spark))
+    return training.train_and_register(candidates)
 
 
-def tune_hyperparameters(spark: SparkSession, source: str, trials: int = 30, budget_minutes: float = 2.0) -> DataFrame:
-    """The best cross-validated settings of each tree model.
-
-    Someone is waiting for this result, so the time budget is shorter than that of the ``tune`` job.
-    """
-    settings = Settings(tuning=TuningSettings(trials=trials, budget_minutes=budget_minutes))
-    return tune(read_dataset(spark, source), Warehouse.scratch(spark), settings)
+def tune_hyperparameters(
+    spark: SparkSession, source: str, candidates: Sequence[Candidate] = CANDIDATES, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The best cross-validated settings of each tree model."""
+    return tune(read_dataset(spark, source), Warehouse.scratch(spark), settings, candidates)
 
 
-def promote_challenger(spark: SparkSession, source: str) -> DataFrame:
+def promote_challenger(spark: SparkSession, source: str, forest: Candidate = FOREST) -> DataFrame:
     """Take a new registry through each kind of gate decision, one row per call.
 
     The challengers are the linear model, that same version again, the forest, and a second version of that forest.
     """
     dataset, registry = read_dataset(spark, source), ModelRegistry(Warehouse.scratch(spark))
     fitting = FittingSet.final(dataset)
-    linear, forest = in_parallel(spark, lambda candidate: registry.store(fitting.fit(candidate)), (LINEAR, FOREST))
-    first, *later = [registry.register(path) for path in (linear, forest, forest)]
+    line, trees = in_parallel(spark, lambda candidate: registry.store(fitting.fit(candidate)), (LINEAR, forest))
+    first, *later = [registry.register(path) for path in (line, trees, trees)]
     calls = []
     for call_no, version in enumerate([first, first, *later], 1):
         registry.update(version, CHALLENGER)

@@ -1,7 +1,9 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from itertools import islice
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,11 +17,6 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and stream batches run the same plans again; the default of 100 would compile them anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams remember every id they have seen, which belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -29,6 +26,22 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session, and afterwards leave it as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
     """``work`` on every item, in order, with the Spark jobs of up to ``threads`` items sharing the cluster.
 
@@ -39,6 +52,21 @@ def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterab
         return [future.result() for future in futures]
 
 
+def as_finished[T, R](
+    spark: SparkSession, work: Callable[[T], R], items: Iterator[T], threads: int
+) -> Iterator[tuple[T, R]]:
+    """Like ``in_parallel``, but an item is drawn only when a thread is free, and comes back as soon as it is done."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = {}
+        while True:
+            for item in islice(items, threads - len(running)):
+                running[pool.submit(inheritable_thread_target(spark)(work), item)] = item
+            if not running:
+                return
+            for future in wait(running, return_when=FIRST_COMPLETED).done:
+                yield running.pop(future), future.result()
+
+
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of a few independent steps, run ``in_parallel``."""
     return in_parallel(spark, lambda step: step(), steps)
