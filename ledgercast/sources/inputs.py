@@ -31,6 +31,9 @@ def read_log(spark: SparkSession, source: str, log: str) -> DataFrame:
 
 
 def stream_deliveries(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive anywhere below ``folder``, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    """The Parquet files that arrive anywhere below ``folder``, as a stream.
+
+    A moved or restored file keeps its old modification time, so no file may age out, as it would after a week.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "1000000d"}
     return spark.readStream.schema(ddl(schema)).options(**options).parquet(folder)

@@ -1,28 +1,23 @@
 """Running a stream against a warehouse."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgercast.session import configured
 from ledgercast.sources.tables import Batch
 from ledgercast.sources.warehouse import Warehouse
 
 _ADAPTIVE, _PARTITIONS = "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions"
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+# The streams remember every request id that they have seen, which belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -37,15 +32,15 @@ class StreamJob:
     def start(self, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as "1 minute"; without one, stop when the backlog is done.
 
-        Every batch commits every partition of the stream's state, so by default there is only one per core. The
-        first start fixes their number for good. The work on each batch keeps the session's own partitions and its
-        adaptive execution, which Spark would otherwise switch off in a stateful stream.
+        The first start fixes the number of ``state_partitions`` for good, by default at the session's shuffle
+        partitions. The work on each batch keeps the session's own partitions and its adaptive execution, which Spark
+        would otherwise switch off in a stateful stream.
         """
         spark = self.warehouse.spark
         of_session = {name: spark.conf.get(name) for name in (_ADAPTIVE, _PARTITIONS)}
 
         def run_batch(rows: DataFrame, number: int) -> None:
-            with _configured(rows.sparkSession, of_session):
+            with configured(rows.sparkSession, of_session):
                 self.handle(rows, Batch(self.name, number))
 
         writer = (
@@ -53,7 +48,7 @@ class StreamJob:
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _configured(spark, {_PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism)}):
+        with configured(spark, _STATE_ON_DISK | {_PARTITIONS: str(state_partitions or of_session[_PARTITIONS])}):
             return writer.start()
 
     def drain(self) -> None:

@@ -4,14 +4,17 @@ from datetime import date
 
 import pytest
 
+from ledgercast.operators.frames import top_per_key
+from ledgercast.plans.datasets.jobs import publish_labels
+from ledgercast.plans.datasets.labels import checked_labels
 from ledgercast.plans.gold import jobs, measures
 from ledgercast.plans.gold.checks import check_gold
 from ledgercast.plans.gold.incremental import merge_delivery
 from ledgercast.plans.gold.ledger import day_balances, day_order, postings
-from ledgercast.plans.gold.monthly import monthly_features, with_calendar
+from ledgercast.plans.gold.monthly import monthly_features, reconcile, with_calendar
 from ledgercast.plans.silver.tables import judge_tables, silver_tables
 from ledgercast.sources.schemas import GOLD
-from ledgercast.sources.scratch import stage_all
+from ledgercast.sources.scratch import stage, stage_all
 from ledgercast.sources.tables import Table
 from tests.builders import LEDGER_ROWS, bronze_tables, ledger, month
 from tests.compare import assert_rows
@@ -127,9 +130,13 @@ def test_damaged_gold_leaves_the_published_tables_alone(silver, gold, warehouse)
 
 
 def assert_equals_rebuild(spark, warehouse, rows):
-    rebuilt = with_calendar(monthly_features(ledger(spark, rows)))
+    rebuilt = stage(with_calendar(monthly_features(ledger(spark, rows))))
     assert_rows(warehouse.table("gold", "monthly").read(), rebuilt.collect())
-    assert warehouse.table("silver", "trans").read().count() == len(rows)
+    assert_rows(warehouse.table("silver", "trans").read(), ledger(spark, rows).collect())
+    newest = top_per_key(rebuilt, ["account_id"], "reference_month DESC")
+    assert_rows(warehouse.table("online", "account_monthly").read(), newest.collect())
+    if (labels := warehouse.table("gold", "labels")).exists():
+        assert_rows(labels.read(), checked_labels(rebuilt).collect())
 
 
 def test_late_deliveries_extend_and_fill_a_series_like_a_rebuild(spark, warehouse):
@@ -152,3 +159,33 @@ def test_a_merge_that_failed_halfway_is_completed_by_repeating_it(spark, warehou
         merge_delivery(ledger(spark, LEDGER_ROWS[3:]), warehouse)
     merge_delivery(ledger(spark, LEDGER_ROWS[3:]), warehouse)
     assert_equals_rebuild(spark, warehouse, LEDGER_ROWS)
+
+
+def test_a_merge_counts_repeats_once_and_rejects_an_id_known_from_another_month(spark, warehouse):
+    merge_delivery(ledger(spark), warehouse)
+    publish_labels(warehouse)
+    february = ("21", "1", date(1993, 2, 9), "DEBITO", None, 40.0, 660.0)
+    rivals = [(known, "1", date(1993, 5, 1), "DEBITO", None, 1.0, 1.0) for known in ("5", "6", "8")]
+    merge_delivery(ledger(spark, [february, february, *rivals]), warehouse)
+    merge_delivery(ledger(spark, LEDGER_ROWS[2:]), warehouse)
+    assert_equals_rebuild(spark, warehouse, [*LEDGER_ROWS[:2], february])
+    rejected = [(known, reason) for known in "568" for reason in ("withdrawn", "conflicting_key")]
+    assert_rows(warehouse.table("silver", "quarantine").read().select("key", "reason"), rejected)
+
+
+def test_a_late_row_reads_only_its_own_partitions(spark, warehouse, partitions_read):
+    far = ("5000000001", "2", date(1993, 9, 1), "DEBITO", None, 10.0, 40.0)
+    merge_delivery(ledger(spark, [*LEDGER_ROWS, far]), warehouse)
+    partitions_read.clear()
+    merge_delivery(ledger(spark, [("30", "1", date(1993, 1, 25), "DEBITO", None, 1.0, 699.0)]), warehouse)
+    assert (partitions_read["trans"], partitions_read["trans_ids"]) == ({"1993-01-31"}, {"0"})
+    assert "quarantine" not in partitions_read
+
+
+def test_monthly_totals_beyond_64_bit_millionths_reconcile(spark, gold):
+    most = 999_999_999_999.0
+    rows = [(str(number), "1", date(1995, 6, number), "CREDITO", None, most, most) for number in range(1, 13)]
+    monthly = stage(monthly_features(ledger(spark, rows)))
+    assert_rows(reconcile(monthly).select("total_gap", "max_gap"), [(11 * most, 11 * most)])
+    overview = jobs.account_overview(gold["account"], monthly).select("account_id", "inflow_amount")
+    assert_rows(overview, [("1", 12 * most), ("2", 0.0)])
