@@ -21,6 +21,8 @@ INSTANCE_ALERTS = {
     "ServingDown": ("NOT up", timedelta(minutes=1)),
     "NoChampionLoaded": ("model_version IS NULL", timedelta(minutes=2)),
 }
+EPISODE_KEY = ["instance_id", "alert", "pending_since"]
+HAS_FIRED = "fired_at IS NOT NULL"
 _BLOCK = f"{time_slot('ts', timedelta(minutes=15))}.start"
 
 
@@ -87,30 +89,31 @@ def fleet_rates(scrapes: DataFrame) -> DataFrame:
     )
 
 
-def instance_alerts(scrapes: DataFrame) -> DataFrame:
-    """The episodes in which an instance was down or without a model for long enough to fire an alert."""
+def judge_probes(scrapes: DataFrame) -> DataFrame:
+    """A row for each different probe and each alert: whether its condition ``holds``, and how long it ``needs`` to."""
     conditions = [(literal(name), holds, literal(needs)) for name, (holds, needs) in INSTANCE_ALERTS.items()]
-    judged = _probes(scrapes, "up", "model_version").selectExpr(
-        "instance_id", "ts", stack(conditions, "alert", "holds", "needs")
-    )
+    probes = _probes(scrapes, "up", "model_version")
+    return probes.selectExpr("instance_id", "ts", stack(conditions, "alert", "holds", "needs"))
+
+
+def instance_episodes(judged: DataFrame) -> DataFrame:
+    """Every unbroken run of probes at which an alert holds. ``fired_at`` is null for one that was too short."""
     numbered = materialize(number_episodes(judged, ["instance_id", "alert"], ["ts"], _BLOCK))
-    episode = ["instance_id", "alert", "needs", "episode"]
-    firing = (
+    episode = ["instance_id", "alert", "episode"]
+    extents = (
         numbered.groupBy(*episode)
-        .agg(
-            *columns(
-                pending_since="min(ts)",
-                last_held="max(ts) FILTER (WHERE holds)",
-                resolved_at="max(ts) FILTER (WHERE NOT holds)",
-                probes="count_if(holds)",
-            )
-        )
-        .where("last_held >= pending_since + needs")
+        .agg(*columns(pending_since="min(ts)", resolved_at="max(ts) FILTER (WHERE NOT holds)", held="any(holds)"))
+        .where("held")
     )
+    fired_at = "min(ts) FILTER (WHERE ts >= pending_since + needs)"
     return (
         numbered.where("holds")
-        .join(materialize(firing), episode)
-        .where("ts >= pending_since + needs")
-        .groupBy("instance_id", "alert", "pending_since")
-        .agg(*columns(fired_at="min(ts)", resolved_at="max(resolved_at)", probes="max(probes)"))
+        .join(materialize(extents), episode)
+        .groupBy(*EPISODE_KEY)
+        .agg(*columns(fired_at=fired_at, resolved_at="max(resolved_at)", probes="count(*)"))
     )
+
+
+def instance_alerts(scrapes: DataFrame) -> DataFrame:
+    """The episodes in which an instance was down or without a model for long enough to fire an alert."""
+    return instance_episodes(judge_probes(scrapes)).where(HAS_FIRED)

@@ -1,13 +1,14 @@
 """Keeping the service's metrics and instance alerts current as its logs arrive."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ledgercast.functions.sql import columns
+from ledgercast.functions.sql import columns, literal
 from ledgercast.operators.partitioning import lookup_table, range_filter
-from ledgercast.plans.telemetry.instances import instance_alerts
-from ledgercast.plans.telemetry.metrics import Metric
+from ledgercast.plans.telemetry.instances import EPISODE_KEY, HAS_FIRED, instance_episodes, judge_probes
+from ledgercast.plans.telemetry.metrics import Metric, inputs_of
 from ledgercast.session import in_parallel
 from ledgercast.sources.scratch import materialize
 from ledgercast.sources.tables import Batch, Table
@@ -20,8 +21,13 @@ def metric_table(warehouse: Warehouse, metric: Metric) -> Table:
     return warehouse.table("telemetry", metric.name, key=metric.keys[:1])
 
 
-def alert_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("telemetry", "instance_alerts", key=["instance_id"])
+def _episode_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("telemetry", "instance_episodes", key=EPISODE_KEY)
+
+
+def stored_instance_alerts(warehouse: Warehouse) -> DataFrame:
+    """The episodes of ``instance_alerts_job`` that have fired."""
+    return _episode_table(warehouse).read().where(HAS_FIRED)
 
 
 def _matching(table: Table, wanted: DataFrame, column: str) -> DataFrame:
@@ -35,7 +41,6 @@ def metrics_job(log: DataFrame, metrics: Sequence[Metric], warehouse: Warehouse)
     The only state in the stream is the set of request ids seen. The counters live in the tables, where each batch
     adds to the windows that it touches and derives their figures anew.
     """
-    inputs = dict.fromkeys(name for metric in metrics for name in metric.inputs)
 
     def add_to(metric: Metric, requests: DataFrame, batch: Batch) -> None:
         table, counters = metric_table(warehouse, metric), metric.tally(requests)
@@ -51,20 +56,29 @@ def metrics_job(log: DataFrame, metrics: Sequence[Metric], warehouse: Warehouse)
         in_parallel(warehouse.spark, lambda metric: add_to(metric, requests, batch), metrics)
 
     name = "-".join(sorted(metric.name for metric in metrics))
-    return StreamJob(name, log.select("request_id", "ts", *inputs).dropDuplicates(["request_id"]), handle, warehouse)
+    return StreamJob(name, inputs_of(log, metrics).dropDuplicates(["request_id"]), handle, warehouse)
 
 
 def instance_alerts_job(scrapes: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Maintain the instance alerts from a stream of probes.
 
-    A late probe can split, extend or cancel an episode, so the probes are kept and each batch replaces all alerts
-    of the instances that it mentions.
+    A late probe can split, extend or cancel an episode, so the probes and all episodes are kept. A batch judges an
+    instance's probes again from its own earliest on, or from the start of the episode that was open then. The days
+    before are not read.
     """
-    probes = warehouse.table("telemetry", "probes")
+    probes, episodes = warehouse.table("telemetry", "probes"), _episode_table(warehouse)
+    series = ["instance_id", "alert"]
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
-        probes.append(arrived.sortWithinPartitions("instance_id", "ts"), batch)
-        touched = lookup_table(arrived.select("instance_id").distinct())
-        alert_table(warehouse).upsert(instance_alerts(_matching(probes, touched, "instance_id")), touched, batch)
+        probes.append(arrived, batch)
+        starts, reopened = lookup_table(judge_probes(arrived).groupBy(*series).agg(*columns(since="min(ts)"))), None
+        if episodes.exists():
+            reopened = materialize(episodes.read().join(starts, series).where("(resolved_at < since) IS NOT TRUE"))
+            earlier = starts.union(reopened.select(*EPISODE_KEY))
+            starts = lookup_table(earlier.groupBy(*series).agg(*columns(since="min(since)")))
+        earliest = starts.selectExpr("min(since)").first()[0] or datetime.max
+        recent = probes.read([day for day in probes.partitions() if day >= str(earliest.date())])
+        judged = judge_probes(recent.where(f"ts >= {literal(earliest)}"))
+        episodes.upsert(instance_episodes(judged.join(starts, series).where("ts >= since")), reopened, batch)
 
     return StreamJob("instance_alerts", scrapes.select("instance_id", "ts", "up", "model_version"), handle, warehouse)
