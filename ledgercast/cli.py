@@ -29,7 +29,7 @@ from ledgercast.plans.models.training import Training
 from ledgercast.plans.refresh import STAGES, Refresh
 from ledgercast.plans.serving import jobs as serving
 from ledgercast.plans.serving.champion import ChampionWatcher
-from ledgercast.plans.serving.scoring import ServedFeatures
+from ledgercast.plans.serving.scoring import FeatureWatcher
 from ledgercast.plans.silver.jobs import publish_strictly
 from ledgercast.plans.telemetry.alerts import alert_episodes
 from ledgercast.plans.telemetry.metrics import METRICS
@@ -39,7 +39,7 @@ from ledgercast.sources.schemas import BRONZE, LOGS, SILVER, Schema, ddl
 from ledgercast.sources.warehouse import Warehouse
 from ledgercast.streaming import telemetry
 from ledgercast.streaming.job import StreamJob
-from ledgercast.streaming.ledger import LiveLedger
+from ledgercast.streaming.ledger import ledger_job
 from ledgercast.streaming.scoring import scoring_job
 
 logger = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ class Commands:
         publish_strictly(bronze, self.warehouse).enforce("silver")
 
     def merge(self) -> None:
-        """Merge a Parquet delivery of cleaned transactions into silver and gold."""
+        """Merge a Parquet delivery of cleaned transactions into silver, gold and the serving store."""
         merge_delivery(self._input(SILVER["trans"]), self.warehouse)
 
     def export_sets(self) -> DataFrame:
@@ -97,6 +97,10 @@ class Commands:
         """Show the champion against the baseline on the test set."""
         return serving.champion_report(self._dataset, self._registry).orderBy("section", "item")
 
+    def describe(self) -> DataFrame:
+        """Show the champion's settings, windows, errors and skill, as they were recorded."""
+        return serving.describe_champion(self._registry)
+
     def compare(self) -> DataFrame:
         """Show the champion beside the other models of its training."""
         return champion_comparison(RunLog(self.warehouse).read()).orderBy("experiment_id", "position")
@@ -115,7 +119,7 @@ class Commands:
     def answer(self) -> None:
         """Answer a Parquet log of prediction requests with the champion."""
         log, champion = self._input(LOGS["api_requests"]), ChampionWatcher(self._registry).current()
-        serving.answer_requests(log, self._served_features, champion, self.warehouse, self.settings.serving)
+        serving.answer_requests(log, self._features.current(), champion, self.warehouse, self.settings.serving)
 
     def drift(self) -> None:
         """Measure drift, and store its summary and the features' distributions."""
@@ -139,13 +143,13 @@ class Commands:
             logger.info("%s", self._monitor.retrain_if_requested(self._dataset) or "No training is requested.")
 
     def stream_ledger(self) -> None:
-        """Clean raw transactions as they arrive, and keep the serving store current."""
-        self._run(LiveLedger(self.warehouse).job(self._arrivals(BRONZE["trans"]), with_features=True))
+        """Clean raw transactions as they arrive, and keep silver, gold and the serving store current."""
+        self._run(ledger_job(self._arrivals(BRONZE["trans"]), self.warehouse))
 
     def stream_answers(self) -> None:
         """Answer prediction requests as they arrive, following the champion."""
         log, champion = self._arrivals(LOGS["api_requests"]), ChampionWatcher(self._registry)
-        self._run(scoring_job(log, self._served_features, champion.current, self.warehouse, self.settings.serving))
+        self._run(scoring_job(log, self._features.current, champion.current, self.warehouse, self.settings.serving))
 
     def stream_metrics(self) -> None:
         """Keep all request metrics current as the log arrives."""
@@ -165,7 +169,7 @@ class Commands:
         return self.warehouse.table(self.args.layer, self.args.name).read()
 
     def compact(self) -> None:
-        """Rewrite a stored table as one folder, and print the folders that it no longer reads."""
+        """Rewrite a stored table in one go, and print the folders that it no longer reads."""
         table = self.warehouse.table(self.args.layer, self.args.name)
         table.compact()
         print(*table.unused_folders(), sep="\n")
@@ -183,8 +187,8 @@ class Commands:
         return Monitor(self.warehouse, self.settings)
 
     @property
-    def _served_features(self) -> ServedFeatures:
-        return ServedFeatures.of(self.warehouse.table("gold", "monthly").read(), self.settings.split)
+    def _features(self) -> FeatureWatcher:
+        return FeatureWatcher(self.warehouse, self.settings.split)
 
     def _input(self, schema: Schema) -> DataFrame:
         return self.warehouse.spark.read.schema(ddl(schema)).parquet(self.args.path)
@@ -223,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("stream_ledger", "stream_answers", "stream_metrics", "stream_instances"):
         commands[name].add_argument("path", help="the folder in which Parquet files arrive")
         commands[name].add_argument("--every", help="keep running at this interval, such as '1 minute'")
-        commands[name].add_argument("--state-partitions", type=int, help="fixed at the first start; one per core")
+        commands[name].add_argument("--state-partitions", type=int, help="fixed for good at the first start")
     for name in ("show", "compact"):
         commands[name].add_argument("layer")
         commands[name].add_argument("name")

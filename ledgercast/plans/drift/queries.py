@@ -7,9 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.config import MonitoringSettings, Settings
+from ledgercast.functions.calendar import utc_now
 from ledgercast.plans.datasets.queries import read_dataset, read_examples
 from ledgercast.plans.drift import decisions, jobs, reports, scores
-from ledgercast.plans.models.candidates import LINEAR
+from ledgercast.plans.models.candidates import CANDIDATES, LINEAR, Candidate
 from ledgercast.plans.models.fitting import FittingSet
 from ledgercast.plans.models.gate import enter_model
 from ledgercast.plans.models.registry import CHAMPION, ModelRegistry
@@ -17,9 +18,6 @@ from ledgercast.sources.inputs import read_log
 from ledgercast.sources.scratch import stage
 from ledgercast.sources.warehouse import Warehouse
 
-# The moment that these queries take as the present unless told otherwise, so that their results are repeatable.
-REPORTING_TIME = datetime(2026, 9, 25, 12)
-
 
 @dataclass(frozen=True)
 class Week:
@@ -33,10 +31,6 @@ class Week:
         return Settings(monitoring=MonitoringSettings(drift_share_threshold=self.share_threshold))
 
 
-# Trying out a lower threshold: a dry run, three weeks for real, and back to the usual one.
-THRESHOLD_TRIAL = (Week(0.3, dry_run=True), Week(0.3), Week(0.3), Week(0.3), Week(0.5))
-
-
 def _latest_windows(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     dataset = read_dataset(spark, source)
     return scores.Windows.latest(dataset).select(dataset.examples)
@@ -63,10 +57,10 @@ def drift_history_replay(spark: SparkSession, source: str) -> DataFrame:
     return scores.replay_by_year(stage(read_examples(spark, source)))
 
 
-def drift_report(spark: SparkSession, source: str, now: datetime = REPORTING_TIME) -> DataFrame:
+def drift_report(spark: SparkSession, source: str) -> DataFrame:
     """Measure drift, store the summary, and read its verdict back."""
     monitor = jobs.Monitor(Warehouse.scratch(spark))
-    monitor.report(jobs.Measurement.of(read_dataset(spark, source)), now)
+    monitor.report(jobs.Measurement.of(read_dataset(spark, source)), utc_now())
     return monitor.summary.read().selectExpr(
         *("reference_window", "current_window", "reference_rows", "current_rows"),
         *("n_features", "n_drifted", "drifted_features", "drift_share", "drift_detected"),
@@ -74,9 +68,7 @@ def drift_report(spark: SparkSession, source: str, now: datetime = REPORTING_TIM
     )
 
 
-def weekly_monitoring(
-    spark: SparkSession, source: str, weeks: Sequence[Week] = THRESHOLD_TRIAL, start: datetime = REPORTING_TIME
-) -> DataFrame:
+def weekly_monitoring(spark: SparkSession, source: str, weeks: Sequence[Week], start: datetime) -> DataFrame:
     """What the weekly job decides over a schedule, starting without a cooldown. The ledger doesn't change between
     the weeks, so drift is measured once."""
     warehouse, measurement = Warehouse.scratch(spark), jobs.Measurement.of(read_dataset(spark, source))
@@ -93,7 +85,11 @@ def weekly_monitoring(
 
 
 def retrain_on_drift(
-    spark: SparkSession, source: str, weeks: Sequence[Week] = THRESHOLD_TRIAL[1:3], start: datetime = REPORTING_TIME
+    spark: SparkSession,
+    source: str,
+    weeks: Sequence[Week],
+    start: datetime,
+    candidates: Sequence[Candidate] = CANDIDATES,
 ) -> DataFrame:
     """The closed loop over a schedule, starting with the linear model as champion: monitor, retrain, gate."""
     warehouse, dataset = Warehouse.scratch(spark), read_dataset(spark, source)
@@ -103,7 +99,7 @@ def retrain_on_drift(
     for number, week in enumerate(weeks):
         monitor = jobs.Monitor(warehouse, week.settings)
         run = {"run_no": number + 1, **asdict(monitor.run(measurement, start + timedelta(weeks=number), week.dry_run))}
-        if outcome := monitor.retrain_if_requested(dataset):
+        if outcome := monitor.retrain_if_requested(dataset, candidates):
             run |= asdict(outcome) | {"challenger_model": registry.versions()[outcome.challenger_version]["model"]}
         runs.append(run | {"champion_version": registry.resolve(CHAMPION)})
     return spark.createDataFrame(
@@ -150,6 +146,6 @@ def monitoring_status(spark: SparkSession, source: str) -> DataFrame:
     return reports.status(_with_last_retraining(reports.last_written(history), history))
 
 
-def drift_report_staleness(spark: SparkSession, source: str, now: datetime = REPORTING_TIME) -> DataFrame:
-    """The periods in which an experiment's weekly report was overdue."""
-    return reports.stale_periods(read_log(spark, source, "drift_runs"), now)
+def drift_report_staleness(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
+    """The periods, up to ``now`` or else the present, in which an experiment's weekly report was overdue."""
+    return reports.stale_periods(read_log(spark, source, "drift_runs"), now or utc_now())

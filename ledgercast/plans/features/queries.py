@@ -19,9 +19,6 @@ from ledgercast.sources.inputs import read_log
 from ledgercast.sources.scratch import stage, stage_all
 from ledgercast.sources.warehouse import Warehouse
 
-# The end dates of a first load of the serving store, a later one, and its repetition.
-LOAD_DATES = (date(1996, 12, 31), date(1998, 10, 15), date(1998, 10, 15))
-
 
 def _gold(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return gold_tables(read_silver(spark, source, *SILVER_INPUTS))
@@ -40,7 +37,7 @@ def register_feature_views(spark: SparkSession, source: str) -> DataFrame:
     return checks.feature_coverage(jobs.stored_registry(warehouse), jobs.view_sources(gold))
 
 
-def materialize_online_features(spark: SparkSession, source: str, end_dates: Sequence[date] = LOAD_DATES) -> DataFrame:
+def materialize_online_features(spark: SparkSession, source: str, end_dates: Sequence[date]) -> DataFrame:
     """Load an empty serving store up to each of the end dates in turn, and show what it then holds per account."""
     gold, warehouse = stage_all(_gold(spark, source)), Warehouse.scratch(spark)
     jobs.register_views(gold, warehouse)
@@ -87,7 +84,7 @@ def online_feature_lookup(spark: SparkSession, source: str) -> DataFrame:
     return found.selectExpr("account_id", "requests", *static, "reference_month AS features_as_of", *monthly)
 
 
-def online_offline_parity(spark: SparkSession, source: str, end_date: date = LOAD_DATES[-1]) -> DataFrame:
+def online_offline_parity(spark: SparkSession, source: str, end_date: date) -> DataFrame:
     """Load a serving store up to ``end_date``; tell per account whether it is right, and how stale."""
     monthly = stage(read_monthly(spark, source, MODEL_FEATURES))
     store = OnlineStore(Warehouse.scratch(spark))

@@ -109,3 +109,31 @@ def sample_accounts(labels: DataFrame, size: int = 5, seed: int = 42) -> DataFra
         .groupBy("event_timestamp", "account_id")
         .agg(*columns(pool_size="count(*)", pool_position="count_if(member_order <= id_order)"))
     )
+
+
+def answer_samples(requests: DataFrame, entries: DataFrame, size: int = 5) -> DataFrame:
+    """For each request, ``size`` different entries from its ``month``'s accounts, or from all without a month.
+
+    The pools are numbered once. A request draws its positions by Floyd's method, with its id as the seed, and fetches
+    just those, so no request is ever paired with a whole pool.
+    """
+    everyone = literal(date.max)
+    asked = materialize(requests.selectExpr("request_id", f"coalesce(month, {everyone}) AS pool"))
+    months = "transform(sequence(trunc(first_month, 'month'), last_month, INTERVAL 1 MONTH), day -> last_day(day))"
+    entries = materialize(entries)
+    own_pools = f"array_append(coalesce({months}, array()), {everyone})"
+    memberships = entries.selectExpr("account_id", f"explode({own_pools}) AS pool")
+    in_demand = materialize(memberships.join(lookup_table(asked.select("pool").distinct()), "pool"))
+    pools = materialize(number_accounts(in_demand, per=["pool"]).withColumnRenamed("position", "pool_position"))
+    pick = "pmod(xxhash64(request_id, top), top) + 1"
+    drawn = f"""sort_array(aggregate(
+        sequence(greatest(pool_size - {size - 1}, 1), pool_size), CAST(array() AS array<bigint>),
+        (taken, top) -> array_append(taken, IF(array_contains(taken, {pick}), top, {pick}))
+    ))"""
+    return (
+        asked.join(lookup_table(pools.groupBy("pool").agg(*columns(pool_size="count(*)"))), "pool")
+        .selectExpr("*", f"posexplode({drawn}) AS (place, pool_position)")
+        .join(pools, ["pool", "pool_position"])
+        .join(entries, "account_id")
+        .selectExpr("request_id", "bigint(place + 1) AS position", "pool_size", "pool_position", *entries.columns)
+    )

@@ -1,7 +1,6 @@
 """Answers to the logged requests, catalogs and champion forecasts, straight from a source folder."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from ledgercast.plans.evaluation.forecasts import DAMPED_MEAN, Forecaster
 from ledgercast.plans.features.online import OnlineStore
 from ledgercast.plans.features.views import MODEL_FEATURES, MONTHLY
 from ledgercast.plans.gold.queries import gold_account, read_monthly
-from ledgercast.plans.models.candidates import FOREST
+from ledgercast.plans.models.candidates import FOREST, Candidate
 from ledgercast.plans.models.fitting import FittingSet
 from ledgercast.plans.models.gate import enter_model
 from ledgercast.plans.models.registry import ModelRegistry
@@ -23,12 +22,6 @@ from ledgercast.sources.inputs import read_log
 from ledgercast.sources.scratch import stage
 from ledgercast.sources.warehouse import Warehouse
 
-TYPICAL_SEARCHES = (
-    catalog.Search("7"),
-    catalog.Search("12", month=date(1998, 6, 30)),
-    catalog.Search(month=date(1996, 12, 31), offset=30),
-)
-
 
 def _labels(spark: SparkSession, source: str) -> DataFrame:
     return read_examples(spark, source, features=())
@@ -38,9 +31,9 @@ def _entries(spark: SparkSession, source: str) -> DataFrame:
     return catalog.account_entries(gold_account(spark, source), _labels(spark, source))
 
 
-def _forest_as_champion(dataset: Dataset, warehouse: Warehouse) -> ModelRegistry:
+def _as_champion(candidate: Candidate, dataset: Dataset, warehouse: Warehouse) -> ModelRegistry:
     registry = ModelRegistry(warehouse)
-    enter_model(FittingSet.final(dataset).fit(FOREST), registry, dataset.test)
+    enter_model(FittingSet.final(dataset).fit(candidate), registry, dataset.test)
     return registry
 
 
@@ -52,7 +45,7 @@ def validate_predict_requests(spark: SparkSession, source: str) -> DataFrame:
 
 def score_predict_requests(spark: SparkSession, source: str, model: Forecaster = DAMPED_MEAN) -> DataFrame:
     """Answer all prediction requests: one row for each account asked for."""
-    features = ServedFeatures.of(read_monthly(spark, source, MODEL_FEATURES))
+    features = ServedFeatures.of(stage(read_monthly(spark, source, MODEL_FEATURES)))
     log = read_log(spark, source, "api_requests")
     scored = jobs.answer_requests(log, features, ServedModel(model), Warehouse.scratch(spark))
     return scored.selectExpr("request_id", "position", "account_id", "found", *FORECAST_FIELDS)
@@ -64,18 +57,18 @@ def account_history(spark: SparkSession, source: str) -> DataFrame:
     return history.answer_history(asked, read_monthly(spark, source, history.CHARTED))
 
 
-def predict_all_accounts(spark: SparkSession, source: str) -> DataFrame:
+def predict_all_accounts(spark: SparkSession, source: str, forest: Candidate = FOREST) -> DataFrame:
     """Make the forest champion, load the serving store, and forecast next month for every account."""
     monthly, warehouse = stage(read_monthly(spark, source, MODEL_FEATURES)), Warehouse.scratch(spark)
     dataset, store = Dataset.of(stage(series_examples(monthly))), OnlineStore(warehouse)
     store.load(MONTHLY.name, monthly)
-    return jobs.forecast_all_accounts(store, _forest_as_champion(dataset, warehouse), dataset.split)
+    return jobs.forecast_all_accounts(store, _as_champion(forest, dataset, warehouse), dataset.split)
 
 
-def champion_evaluation_report(spark: SparkSession, source: str) -> DataFrame:
+def champion_evaluation_report(spark: SparkSession, source: str, forest: Candidate = FOREST) -> DataFrame:
     """Make the forest champion, and evaluate it overall, by month and by spending band."""
     dataset = Dataset.of(training_dataset(spark, source))
-    return jobs.champion_report(dataset, _forest_as_champion(dataset, Warehouse.scratch(spark)))
+    return jobs.champion_report(dataset, _as_champion(forest, dataset, Warehouse.scratch(spark)))
 
 
 def account_catalog(spark: SparkSession, source: str) -> DataFrame:
@@ -95,9 +88,7 @@ def month_catalog(spark: SparkSession, source: str) -> DataFrame:
     return catalog.month_entries(labels.examples, entries, labels.split)
 
 
-def account_search(
-    spark: SparkSession, source: str, searches: Sequence[catalog.Search] = TYPICAL_SEARCHES
-) -> DataFrame:
+def account_search(spark: SparkSession, source: str, searches: Sequence[catalog.Search]) -> DataFrame:
     """One page of hits, and their total, for each search."""
     pages = catalog.search_pages(_entries(spark, source), searches)
     return pages.selectExpr("search_no", "position", "total", "account_id", "district_name", "last_month")
@@ -106,3 +97,9 @@ def account_search(
 def account_sample(spark: SparkSession, source: str) -> DataFrame:
     """A repeatable random handful of accounts for each month."""
     return catalog.sample_accounts(stage(_labels(spark, source)))
+
+
+def answer_sample_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Answer all requests for random accounts: five for each, with their catalog entries."""
+    asked = requests.sample_requests(read_log(spark, source, "api_requests"))
+    return catalog.answer_samples(asked, _entries(spark, source))

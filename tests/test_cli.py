@@ -5,14 +5,17 @@ import csv
 import pytest
 
 from ledgercast.cli import main
+from ledgercast.operators.frames import top_per_key
 from ledgercast.plans.datasets.jobs import load_dataset
+from ledgercast.plans.gold.jobs import gold_tables
 from ledgercast.plans.models.candidates import LINEAR
 from ledgercast.plans.models.training import Training
 from ledgercast.plans.refresh import inventory
 from ledgercast.plans.silver.layouts import TRANSACTION_TYPES
 from ledgercast.sources.schemas import BRONZE
 from ledgercast.sources.warehouse import Warehouse
-from tests.builders import RAW_ROWS, random_ledger_rows, request, request_log
+from tests.builders import RAW_ROWS, frame, month, random_ledger_rows, raw_transaction, request, request_log
+from tests.compare import assert_rows
 
 LEDGER = random_ledger_rows(accounts=2, months=40)
 
@@ -58,7 +61,7 @@ def test_a_failed_stage_stops_the_later_ones(warehouse, tmp_path, caplog):
     assert warehouse.document("refresh", "progress").read() == {"finished": ["bronze"]}
 
 
-@pytest.mark.parametrize("command", "refresh train tune promote predict drift decide publish-gauges".split())
+@pytest.mark.parametrize("command", "refresh train tune promote describe predict drift decide publish-gauges".split())
 def test_jobs_without_their_input_exit_non_zero(warehouse, command):
     assert run(warehouse, command) == 1
 
@@ -73,6 +76,7 @@ def test_a_promoted_model_is_served_and_evaluated(spark, refreshed, tmp_path, ca
     assert refreshed.table("serving", "responses").read().select("not_found", "model_version").first() == (["3"], 1)
     assert refreshed.table("models", "reports/version-1").version() == 1
     assert "overall" in capsys.readouterr().out
+    assert run(refreshed, "describe") == 0 and LINEAR.name in capsys.readouterr().out
 
 
 def test_monitoring_follows_the_settings_file(refreshed, tmp_path, caplog):
@@ -80,3 +84,21 @@ def test_monitoring_follows_the_settings_file(refreshed, tmp_path, caplog):
     assert run(refreshed, "--settings", str(tmp_path / "settings.toml"), "monitor", "--retrain") == 0
     assert "reason='disabled'" in caplog.text
     assert refreshed.table("monitoring", "gauges").read().where("top_rank IS NOT NULL").count() == 10
+
+
+def test_the_ledger_stream_takes_over_from_a_refresh(spark, refreshed, tmp_path):
+    def served():
+        return refreshed.table("online", "account_monthly").read()
+
+    before = served().where("account_id = '1'").first()
+    late = raw_transaction("9000", date=f"{month(38):%y%m%d}", type="VYDAJ", amount="600")
+    repeated = tuple(refreshed.table("bronze", "trans").read().first())
+    frame(spark, BRONZE["trans"], [late, repeated]).write.parquet(str(tmp_path / "landing"))
+    assert run(refreshed, "stream-ledger", str(tmp_path / "landing")) == 0
+
+    after = served().where("account_id = '1'").first()
+    assert after.reference_month == before.reference_month
+    assert after.outflow_6m_avg == pytest.approx(before.outflow_6m_avg + 100)
+    assert refreshed.table("silver", "trans").read().count() == len(LEDGER) + 1
+    rebuilt = gold_tables(refreshed.read("silver"))["monthly"]
+    assert_rows(served(), top_per_key(rebuilt, ["account_id"], "reference_month DESC").collect())

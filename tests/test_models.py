@@ -2,10 +2,12 @@
 
 import json
 import math
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from ledgercast.config import Settings, TrainingSettings, TuningSettings
 from ledgercast.errors import RegistryError, SchemaMismatch
@@ -19,7 +21,9 @@ from ledgercast.plans.models.fitting import FittingSet, errors
 from ledgercast.plans.models.registry import CHALLENGER, CHAMPION, ModelRegistry
 from ledgercast.plans.models.training import Training
 from ledgercast.plans.serving.champion import ChampionWatcher
+from ledgercast.plans.serving.jobs import champion_report, describe_champion
 from ledgercast.sources.schemas import LOGS
+from ledgercast.sources.warehouse import Warehouse
 from tests.builders import SIGNAL_FEATURES, at, frame, signal_examples
 from tests.compare import assert_rows
 
@@ -57,7 +61,7 @@ def test_least_squares_reaches_the_optimum_despite_dependent_features(dataset, f
     rows = dataset.split.fitting.select(dataset.examples)
     table = rows.toPandas()
     features = table[list(SIGNAL_FEATURES)]
-    assert fitting.fills == pytest.approx(features.median().to_dict())
+    assert fitting.fills == pytest.approx(features.mean().to_dict() | {"min_balance": features.min_balance.median()})
     design = np.column_stack([features.fillna(features.median()), np.ones(len(table))])
     residuals = design @ np.linalg.lstsq(design, table[TARGET])[0] - table[TARGET]
     assert errors(linear, rows)["rmse"] == pytest.approx(math.sqrt(np.mean(residuals**2)), rel=1e-6)
@@ -68,10 +72,20 @@ def test_tree_models_beat_the_baseline_on_held_out_months(dataset, fitting, cand
     assert errors(fitting.fit(candidate, FEW_TREES), dataset.test)["mae"] < 0.25 * errors(BASELINE, dataset.test)["mae"]
 
 
+def spoiled(dataset, period):
+    """The dataset in another order, with nonsense for labels in the period."""
+    label = f"IF({period.holds()}, -1, {TARGET}) AS {TARGET}"
+    return Dataset.of(dataset.examples.selectExpr(f"* EXCEPT ({TARGET})", label).repartition(3))
+
+
 def test_a_fit_ignores_test_labels_and_row_order(dataset, forest):
-    spoiled = f"IF({dataset.split.test.holds()}, -1, {TARGET}) AS {TARGET}"
-    other = Dataset.of(dataset.examples.selectExpr(f"* EXCEPT ({TARGET})", spoiled).repartition(3))
-    refitted = FittingSet.final(other).fit(FOREST, FEW_TREES)
+    refitted = FittingSet.final(spoiled(dataset, dataset.split.test)).fit(FOREST, FEW_TREES)
+    assert_rows(refitted.predict(dataset.test), forest.predict(dataset.test).collect())
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(dataset, forest, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
+    refitted = FittingSet.final(dataset).fit(FOREST, FEW_TREES)
     assert_rows(refitted.predict(dataset.test), forest.predict(dataset.test).collect())
 
 
@@ -100,6 +114,7 @@ def test_trials_are_seeded_different_and_within_their_space(candidate):
     drawn = candidate.grid_trials(8, seed=42)
     assert drawn[0] == candidate.defaults and len(set(map(json.dumps, drawn))) == 9
     assert drawn == candidate.grid_trials(8, seed=42) != candidate.grid_trials(8, seed=1)
+    assert candidate.range_trials(30, seed=42)[:3] == candidate.range_trials(3, seed=42)
     for trial in candidate.range_trials(30, seed=42):
         assert all(span.low <= trial[name] <= span.high for name, span in candidate.ranges.items())
 
@@ -129,6 +144,18 @@ def test_a_champion_with_other_inputs_is_never_served(linear, warehouse):
         ChampionWatcher(registry, SIGNAL_FEATURES).current()
 
 
+def test_a_champion_with_missing_files_is_served_once_they_are_there(linear, warehouse, tmp_path):
+    registry, path = ModelRegistry(warehouse), str(tmp_path / "being-copied")
+    watcher = ChampionWatcher(registry, SIGNAL_FEATURES)
+    registry.update(registry.register(stored := registry.store(linear)), CHAMPION)
+    assert watcher.current().version == 1
+    shutil.copytree(f"{stored}/description", f"{path}/description")
+    registry.update(registry.register(path), CHAMPION)
+    assert watcher.current().version == 1
+    shutil.copytree(f"{stored}/part-0", f"{path}/part-0")
+    assert watcher.current().version == 2
+
+
 def test_a_random_search_keeps_the_best_trial_on_validation(dataset, warehouse):
     trials = Training(dataset, warehouse).random_search(SMALL_FOREST, draws=8)
     assert_rows(trials.select("max_depth", "is_best"), [(1, False), (2, False), (5, True)])
@@ -163,9 +190,48 @@ def test_tuned_settings_replace_the_defaults_only_if_better(dataset, warehouse):
     assert json.loads(training.log.read().where("params_source = 'tuned'").first().params)["max_depth"] >= 4
 
 
-def test_a_spent_budget_ends_the_search_after_one_trial(dataset):
-    folds = tuning.CrossValidation(dataset, Settings(tuning=TuningSettings(folds=1, budget_minutes=0)))
-    assert len(folds.search(SMALL_FOREST).trials) == 1
+def test_test_labels_change_neither_validation_errors_nor_the_winner(spark, dataset):
+    def trained(on):
+        return Training(on, Warehouse.scratch(spark)).train_and_register([SMALL_FOREST, LINEAR]).orderBy("model")
+
+    honest, misled = trained(dataset), trained(spoiled(dataset, dataset.split.test))
+    choice = ["model", "val_mae", "is_winner"]
+    assert_rows(misled.select(choice), honest.select(choice).collect())
+    assert misled.first().test_mae != honest.first().test_mae
+
+
+def test_validation_and_test_rows_have_no_influence_on_tuning(spark, dataset):
+    def tuned(on):
+        return tuning.tune(on, Warehouse.scratch(spark), Settings(tuning=TuningSettings(1, folds=2)), [SMALL_FOREST])
+
+    assert_rows(tuned(spoiled(dataset, dataset.split.validation + dataset.split.test)), tuned(dataset).collect())
+
+
+def test_a_spent_budget_ends_the_search_after_one_trial_and_a_later_one_goes_on(dataset, warehouse):
+    def trials_after(budget_minutes):
+        settings = Settings(tuning=TuningSettings(trials=3, folds=1, budget_minutes=budget_minutes))
+        return tuning.tune(dataset, warehouse, settings, [SMALL_FOREST]).first().n_trials
+
+    assert (trials_after(0), trials_after(20)) == (1, 3)
+    recorded = tracking.RunLog(warehouse).read().selectExpr("substring_index(run_name, '_', 1)", "size(fold_maes)")
+    assert_rows(recorded, [("tuning", 1), *[("trial", 1)] * 3])
+
+
+def test_the_description_is_that_of_the_champion_and_its_own_training(dataset, warehouse):
+    registry = ModelRegistry(warehouse)
+    tuning.store_tuned({FOREST.name: {"params": {"max_depth": 4}}}, dataset.split.train.description, warehouse)
+    results = Training(dataset, warehouse, started=at()).train_and_register([SMALL_FOREST])
+    winner, best_baseline = results.orderBy("test_mae").take(2)
+    gate.promote(registry, dataset.test)
+    assert describe_champion(registry).first().scatter_points is None
+    champion_report(dataset, registry)
+    Training(spoiled(dataset, dataset.split.test), warehouse, started=at(days=1)).train_and_register([LINEAR])
+
+    windows = [period.description for period in dataset.split.sets.values()]
+    measured = [winner.val_mae, winner.test_mae, winner.test_rmse, winner.test_r2, best_baseline.test_mae, winner.skill]
+    plot = [float(np.quantile(dataset.test.toPandas()[TARGET], 0.99)), dataset.split.test.rows]
+    settings = [3, 4, 5, 1.0, "tuned"]
+    assert_rows(describe_champion(registry), [(1, FOREST.name, at(), *settings, *windows, *measured, *plot)])
 
 
 def test_incomplete_trials_do_not_count_and_ties_go_to_the_earliest(spark):

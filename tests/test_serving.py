@@ -1,5 +1,6 @@
 """Answering requests and browsing the catalog."""
 
+from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
@@ -11,7 +12,13 @@ from ledgercast.plans.features.views import MODEL_FEATURES
 from ledgercast.plans.serving import catalog, jobs
 from ledgercast.plans.serving.champion import ServedModel
 from ledgercast.plans.serving.history import answer_history
-from ledgercast.plans.serving.requests import HISTORY_PATH, history_requests, predict_requests
+from ledgercast.plans.serving.requests import (
+    HISTORY_PATH,
+    SAMPLE_PATH,
+    history_requests,
+    predict_requests,
+    sample_requests,
+)
 from ledgercast.plans.serving.scoring import ServedFeatures, summarise_responses
 from tests.builders import frame, month, request, request_log, steady_series
 from tests.compare import assert_rows
@@ -89,3 +96,20 @@ def test_each_month_gets_its_own_even_draw(spark):
     assert all(row.pool_position == int(row.account_id) for row in drawn)
     assert all(month(row.pool_size // 3) == row.event_timestamp for row in drawn)
     assert sum((row.pool_position - 0.5) / row.pool_size for row in drawn) / len(drawn) == pytest.approx(0.5, abs=0.06)
+
+
+def test_sample_requests_draw_evenly_from_their_own_pool_whatever_else_is_asked(spark):
+    rows = [(str(account), month(1), month(1 if account > 3 else 3)) for account in range(1, 11)] + [("11", None, None)]
+    entries = frame(spark, "account_id string, first_month date, last_month date", rows)
+    months = {0: month(2), 1: month(4), 2: date(1993, 1, 2)}
+    log = [request(number, path=SAMPLE_PATH, reference_month=months.get(number)) for number in range(1103)]
+    answers = catalog.answer_samples(sample_requests(request_log(spark, log * 2)), entries)
+    drawn = defaultdict(list)
+    for row in answers.orderBy("position").collect():
+        assert (row.pool_position, row.pool_size) == (int(row.account_id), {0: 3, 2: 10}.get(row.request_id, 11))
+        drawn[row.request_id].append(row.pool_position)
+    assert drawn.pop(0) == [1, 2, 3] and 1 not in drawn
+    assert all(places == sorted(set(places)) and len(places) == 5 for places in drawn.values())
+    assert all(430 < times < 570 for times in Counter(sum(drawn.values(), [])).values())
+    alone = catalog.answer_samples(sample_requests(request_log(spark, log[7:8])), entries)
+    assert_rows(alone.select("pool_position"), zip(drawn[7]))

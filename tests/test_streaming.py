@@ -1,20 +1,25 @@
 """The streams end where the batch plans do, whatever the batches, repeats, late rows, stops and failures."""
 
+import os
+import time
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgercast.plans.evaluation.forecasts import DAMPED_MEAN
+from ledgercast.plans.features.online import OnlineStore
+from ledgercast.plans.features.views import MONTHLY
 from ledgercast.plans.serving.champion import ServedModel
 from ledgercast.plans.serving.jobs import INVALID_REQUESTS, RESPONSES
-from ledgercast.plans.serving.scoring import ServedFeatures
+from ledgercast.plans.serving.scoring import FeatureWatcher, ServedFeatures, answered_accounts
+from ledgercast.plans.telemetry.instances import instance_alerts
 from ledgercast.plans.telemetry.metrics import LATENCY_QUANTILES, REQUEST_RATE
 from ledgercast.sources.inputs import stream_deliveries
 from ledgercast.sources.schemas import BRONZE, LOGS
 from ledgercast.sources.tables import Table
 from ledgercast.streaming import telemetry
-from ledgercast.streaming.ledger import LiveLedger
+from ledgercast.streaming.ledger import ledger_job
 from ledgercast.streaming.scoring import scoring_job
 from tests.builders import at, frame, month, raw_transaction, request, request_log, steady_series
 from tests.compare import assert_rows
@@ -72,7 +77,7 @@ def test_a_late_probe_withdraws_or_resolves_an_alert(warehouse, deliver):
     def alerts_after(probes):
         rows = [(instance, at(second), up, 1) for instance, second, up in probes]
         telemetry.instance_alerts_job(deliver(LOGS["api_scrapes"], rows), warehouse).drain()
-        return telemetry.alert_table(warehouse).read().drop("alert", "pending_since")
+        return telemetry.stored_instance_alerts(warehouse).drop("alert", "pending_since")
 
     down = [(instance, second, False) for instance in (1, 2, 3) for second in (-30, 30)]
     assert_rows(alerts_after(down), [(instance, at(30), None, 2) for instance in (1, 2, 3)])
@@ -81,24 +86,24 @@ def test_a_late_probe_withdraws_or_resolves_an_alert(warehouse, deliver):
 
 
 def test_the_ledger_withdraws_conflicts_and_revises_features(warehouse, deliver, crash_once):
-    live = LiveLedger(warehouse)
     march = raw_transaction("1", date="930310", type="VYDAJ", amount="30")
     contested, unreadable = raw_transaction("2", account_id="2"), raw_transaction("3", amount="NA")
     february = raw_transaction("4", date="930201", type="VYDAJ", amount="90")
 
     def job(rows):
-        return live.job(deliver(BRONZE["trans"], rows), with_features=True)
+        return ledger_job(deliver(BRONZE["trans"], rows), warehouse)
 
     job([march, contested, unreadable]).drain()
     crash_once(job([march, february, raw_transaction("2", account_id="5"), raw_transaction("3")]), "trans")
     job([contested, unreadable, february]).drain()
 
-    assert_rows(live.transactions.read().select("trans_id"), [("1",), ("4",)])
+    assert_rows(warehouse.table("silver", "trans").read().select("trans_id"), [("1",), ("4",)])
     assert_rows(
-        live.quarantine.read().select("key", "reason"),
+        warehouse.table("silver", "quarantine").read().select("key", "reason"),
         [("2", "withdrawn"), ("2", "conflicting_key"), ("3", "bad_number:amount"), ("3", "conflicting_key")],
     )
-    served = live.latest.read().select("account_id", "reference_month", "previous_month_outflow", "outflow_3m_avg")
+    store = OnlineStore(warehouse).table(MONTHLY.name)
+    served = store.read().select("account_id", "reference_month", "previous_month_outflow", "outflow_3m_avg")
     assert_rows(served, [("1", month(3), 90.0, 60.0)])
 
 
@@ -108,9 +113,53 @@ def test_each_request_is_answered_once_by_the_model_of_its_batch(spark, warehous
 
     def job(rows, version):
         stream = deliver(LOGS["api_requests"], rows)
-        return scoring_job(stream, features, lambda: ServedModel(DAMPED_MEAN, version), warehouse)
+        return scoring_job(stream, lambda: features, lambda: ServedModel(DAMPED_MEAN, version), warehouse)
 
     job(log[:1], version=1).drain()
     crash_once(job(log, version=2), INVALID_REQUESTS)
     assert_rows(warehouse.table("serving", RESPONSES).read().select("request_id", "model_version"), [(1, 1), (2, 2)])
     assert_rows(warehouse.table("serving", INVALID_REQUESTS).read().select("request_id", "verdict"), [(3, "empty")])
+
+
+def test_a_month_old_file_is_still_read(warehouse, deliver, tmp_path):
+    ledger_job(deliver(BRONZE["trans"], [raw_transaction("1")]), warehouse, with_features=False).drain()
+    stream, long_ago = deliver(BRONZE["trans"], [raw_transaction("2")]), time.time() - 30 * 86_400
+    for file in (tmp_path / "landing" / "1").iterdir():
+        os.utime(file, (long_ago, long_ago))
+    ledger_job(stream, warehouse, with_features=False).drain()
+    assert_rows(warehouse.table("silver", "trans").read().select("trans_id"), [("1",), ("2",)])
+
+
+def test_a_store_update_between_two_batches_changes_the_next_answer(spark, warehouse, deliver):
+    series, store = steady_series(spark), OnlineStore(warehouse)
+    warehouse.publish("gold", {"monthly": series})
+    watcher = FeatureWatcher(warehouse)
+    for number in (4, 9):
+        store.load(MONTHLY.name, series, month(number))
+        stream = deliver(LOGS["api_requests"], [request(number, account_ids=["8", "1"])])
+        scoring_job(stream, watcher.current, lambda: ServedModel(DAMPED_MEAN), warehouse).drain()
+    answers = answered_accounts(warehouse.table("serving", RESPONSES).read())
+    expected = [(4, 1, False, None), (4, 2, True, 400.0), (9, 1, False, None), (9, 2, True, 900.0)]
+    assert_rows(answers.select("request_id", "position", "found", "baseline"), expected)
+
+
+def test_alerts_are_recomputed_only_from_the_open_episode_on(spark, warehouse, deliver, partitions_read):
+    def probes(*states):
+        return [(1, at(30, days=day), up, 1) for day, up in states]
+
+    first, second = probes((0, False), (1, False), (2, True), (3, False), (4, False)), probes((5, False), (6, True))
+    for rows in (first, second):
+        partitions_read.clear()
+        telemetry.instance_alerts_job(deliver(LOGS["api_scrapes"], rows), warehouse).drain()
+    assert partitions_read["probes"] == {str(at(days=day).date()) for day in (3, 4, 5, 6)}
+    at_rest = instance_alerts(frame(spark, LOGS["api_scrapes"], first + second)).collect()
+    assert len(at_rest) == 2
+    assert_rows(telemetry.stored_instance_alerts(warehouse), at_rest)
+
+
+def test_a_stream_keeps_its_state_on_disk_in_any_session(spark, warehouse, deliver):
+    query = telemetry.metrics_job(deliver(LOGS["api_requests"], [request(1)]), [REQUEST_RATE], warehouse).start()
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert state["numShufflePartitions"] == int(spark.conf.get("spark.sql.shuffle.partitions"))
