@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.sql import columns
 from ledgercast.operators.frames import top_per_key
+from ledgercast.session import configured
 from ledgercast.sources.scratch import stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,13 +23,8 @@ def store(rows: DataFrame) -> DataFrame:
 
     A job of many steps then needs the disk of its largest step, not that of all steps together.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return stage(rows)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], having: str = "true", **totals: str) -> DataFrame:

@@ -105,7 +105,7 @@ class Windows:
 
 @dataclass(frozen=True)
 class Prefixes:
-    """For each shingle, from ``bounds[s]`` to ``bounds[s + 1]``: the windows that it leads to and its offset in them."""
+    """For each shingle, from ``bounds[s]`` to ``bounds[s + 1]``: the windows it leads to, and its offset in them."""
 
     bounds: np.ndarray
     window: np.ndarray

@@ -55,7 +55,7 @@ class Head:
     shared_slots: int
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The hashes of the texts' tokens, their ranks (-1 beyond the head), each text's length, and the code stream."""
+        """The tokens' hashes, their ranks (-1 beyond the head), each text's length, and the stream of codes."""
         tokens, endings, lengths = _tokenize(texts, self.shared_slots)
         ranks = self.tokens.get_indexer(tokens)
         codes = np.where((ranks >= 0) & (ranks < BOUNDARY - self.shared_slots), ranks + self.shared_slots, endings)
@@ -118,7 +118,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     level, ending, types, tokens = (column.to_numpy() for column in summary.columns)
     types_from_level = np.cumsum(np.bincount(level, types)[::-1])[::-1]
     head_level = int(np.count_nonzero(types_from_level > training.head_tokens))
-    frequent = counts.where(f"level >= {head_level}").toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = counts.where(f"level >= {head_level}").toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("token", "ascending")])
     head = Head(pd.Index(frequent["token"].to_numpy()), frequent["count"].to_numpy(), shared_slots)
 
     # Each shared slot also holds one count for the unseen tokens with its ending.

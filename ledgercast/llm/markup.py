@@ -20,7 +20,8 @@ ENDS_OPEN = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies reply search share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 _MARKUP = re.compile(
@@ -80,7 +81,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._pending.append(html.unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text)
+            self._pending.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._linked += len(self._pending[-1]) * self._in_link
 
     def _end_block(self) -> None:

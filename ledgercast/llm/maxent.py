@@ -52,7 +52,7 @@ class MaxEnt:
         return state
 
     def _predict(self, state: np.ndarray, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The weight rows, the softmax and the right choice of the class steps, followed by those of the place steps."""
+        """The weight rows, the softmax and the right choice of the class steps, and then of the place steps."""
         group, member = np.divmod(self.slot_of[codes[places]], len(self.slot_mass))
         contexts = np.empty((len(FEATURES), len(places)), np.uint64)
         for number, feature in enumerate(FEATURES):

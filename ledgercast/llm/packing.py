@@ -48,8 +48,8 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, bins: Bins = Bins()) -
     """One row for each piece of a document, with its place in a sequence.
 
     The piece is the ``n_tokens`` tokens of ``doc_id`` from ``token_start`` on. It lies at ``offset`` in the sequence
-    ``sequence_id``, which has ``filled`` of its ``capacity`` tokens in use. Every document ends with the end token, so a
-    null or empty text takes one token. Every token of a text of any length is placed exactly once.
+    ``sequence_id``, which has ``filled`` of its ``capacity`` tokens in use. Every document ends with the end token, so
+    a null or empty text takes one token. Every token of a text of any length is placed exactly once.
 
     Pieces of equal size are taken by id, so the result doesn't depend on partitioning. Null and repeated ids and extra
     columns are treated as in ``texts_of``. No rows give no rows.

@@ -102,7 +102,8 @@ def rule_ledger(docs: DataFrame) -> DataFrame:
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The ledger with ``policy_version``, its verdict ``kept``, and the names of all failed rules as ``reasons``."""
     names = ", ".join(f"IF(bit_get(failed, {bit}) = 1, {literal(rule)}, NULL)" for bit, rule in enumerate(RULES))
-    verdict = {"policy_version": str(policy.version), "kept": policy.keeps(), "reasons": f"array_compact(array({names}))"}
+    reasons = f"array_compact(array({names}))"
+    verdict = {"policy_version": str(policy.version), "kept": policy.keeps(), "reasons": reasons}
     return ledger.drop(*verdict).select("*", *columns(verdict))
 
 

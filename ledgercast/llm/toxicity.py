@@ -47,7 +47,9 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon = Lexicon(), threshold: float =
     return without(docs, toxicity_scores(docs, lexicon).where(f"score >= {threshold}"))
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), fitting: Fitting = Fitting()) -> Lexicon:
+def fit_lexicon(
+    docs: DataFrame, labels: DataFrame, start: Lexicon = Lexicon(), fitting: Fitting = Fitting()
+) -> Lexicon:
     """Add the words and stems that mark toxic documents to ``start``, and weigh all terms by logistic regression.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and those of unknown documents are ignored, and a

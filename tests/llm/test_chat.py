@@ -38,7 +38,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
         (2, "q", 1, "user", "ab"),
         (None, None, None, "", "stray"),
     ]
-    assert_rows(fold_events(spark.createDataFrame(log[::-1], EVENTS).selectExpr("*", "1 AS log", "2 AS standing")), expected)
+    events = spark.createDataFrame(log[::-1], EVENTS).selectExpr("*", "1 AS log", "2 AS standing")
+    assert_rows(fold_events(events), expected)
 
 
 def test_the_template_marks_turns_and_masks_what_the_assistant_says(spark):

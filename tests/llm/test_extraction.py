@@ -22,7 +22,7 @@ RANT = "<p>" + "I disagree, and here is why. " * 30 + "</p>"
         f"<div class='has-sidebar'><main>{STORY}<aside>{RANT}</aside></main><div id=userComments>{RANT}</div></div>",
         f"<article>{STORY}<section class=comments><article>{RANT}</article></section></article><div>{SECOND}</div>",
         f"<table><tr><td class=l>{MENU}<td class=r>{STORY}<tr><td>All rights reserved.</table>",
-        f"<div class=text>{FIRST}</div><div class='ad-slot'>Buy, buy!</div><div class=text>{SECOND}</div><div>Top</div>",
+        f"<div class=text>{FIRST}</div><div class='ad-slot'>Buy it!</div><div class=text>{SECOND}</div><div>Top</div>",
         f"<head><title>T</title><script>a='</p><p>x'</script></head><!-- <p>no</p> -->{STORY}<p hidden>{FIRST}",
     ],
 )
@@ -31,13 +31,13 @@ def test_the_article_is_found_in_any_layout(page):
 
 
 def test_smoothing_keeps_the_short_blocks_beside_the_paragraphs():
-    page = f"<div><h1>Ice</h1><div class=x>{STORY}<h2>Boats</h2><ol><li>One<li>Two</ol>{MENU}</div></div><div class=y>Top"
-    assert main_text(page).split("\n\n") == ["Ice", FIRST, SECOND, "Boats", "One", "Two"]
+    page = f"<div><h1>Ice</h1><div class=x>{STORY}<h2>Boats</h2><ol><li>One<li>Two</ol>{MENU}</div></div>"
+    assert main_text(page + "<div class=y>Top").split("\n\n") == ["Ice", FIRST, SECOND, "Boats", "One", "Two"]
 
 
 def test_references_are_decoded_once_and_white_space_becomes_single():
     page = "<P title='a>b'> Fish\n&amp;amp; <b>ch</b>ips<br>&lt;p&gt; 1 < 2&#33;<p>&#x1F600;&nbsp;&#" + "9" * 5000
-    assert main_text(page) == "Fish &amp; chips <p> 1 < 2!\n\n😀 �"
+    assert main_text(page) == "Fish &amp; chips <p> 1 < 2!\n\n😀 \ufffd"
 
 
 @settings(deadline=None, database=None)

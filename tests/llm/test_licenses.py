@@ -30,7 +30,8 @@ def test_neighbouring_diagonals_merge_and_distant_ones_do_not(spark):
 
 def test_notices_are_found_without_the_name_of_their_license(spark):
     bsd = next(notice.text for notice in NOTICES if notice.label == "bsd")
-    found = by_id(scan_licenses(documents(spark, {1: " * " + bsd.replace("binary", "object").replace(",", "\n *"), 2: None})))
+    as_comment = " * " + bsd.replace("binary", "object").replace(",", "\n *")
+    found = by_id(scan_licenses(documents(spark, {1: as_comment, 2: None})))
     assert found[1].labels == ["bsd"] and 0.9 < found[1].score < 1
     assert found[2] == (2, 0, [], [], 0.0)
 

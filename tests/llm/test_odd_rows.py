@@ -30,8 +30,14 @@ MEASURES = {
     "licenses": (lambda docs: scan_licenses(docs).select("doc_id", "n_words"), WORDS),
     "quality": (lambda docs: rule_ledger(docs).select("doc_id", "n_words"), WORDS),
     "contamination": (lambda docs: contamination(docs, items(docs)).select("doc_id", "n_words"), WORDS),
-    "groups": (lambda docs: duplicate_groups(docs).select("component_id", "n_shingles"), [0, 0, 0, LONG_WORDS - 4, 1, 1, 1]),
-    "repeats": (lambda docs: cut_repeats(docs).select("doc_id", "text"), ["", "", " \n", LONG, UNBROKEN, "a b", "c d e"]),
+    "groups": (
+        lambda docs: duplicate_groups(docs).select("component_id", "n_shingles"),
+        [0, 0, 0, LONG_WORDS - 4, 1, 1, 1],
+    ),
+    "repeats": (
+        lambda docs: cut_repeats(docs).select("doc_id", "text"),
+        ["", "", " \n", LONG, UNBROKEN, "a b", "c d e"],
+    ),
     "model": (
         lambda docs: train_language_model(docs, Training(hash_bits=8, steps=1)).score(docs).select("doc_id", "n_known"),
         [count + 1 for count in WORDS],
@@ -58,7 +64,8 @@ def docs(spark):
 
 
 def test_an_id_keeps_the_row_with_the_greatest_text(docs):
-    assert_rows(one_row_per_id(docs).where("doc_id >= 5").select("doc_id", "text", "lang"), [(5, "a b", None), (6, "c d e", None)])
+    chosen = one_row_per_id(docs).where("doc_id >= 5")
+    assert_rows(chosen.select("doc_id", "text", "lang"), [(5, "a b", None), (6, "c d e", None)])
 
 
 @pytest.mark.parametrize("name", MEASURES)

@@ -18,11 +18,12 @@ def tokenizer():
 
 @pytest.fixture(scope="module")
 def encode(tokenizer):
-    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_encoding_by_distinct_chunks_equals_encoding_each_text(tokenizer, encode):
-    rng, pieces = random.Random(0), [" ", " ", "\n", " ", " ", "\x85", "'s", "it", "é", "12", "!", "😀", "\0"]
+    rng, pieces = random.Random(0), [" ", " ", "\n", "\u00a0", "\u2003", "\x85", "'s", "it", "é", "12", "!", "😀", "\0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(5000)]
     for batch in (texts, [""]):
         [(_, encoded)] = tokenizer.encode([pa.record_batch({"text": batch})])

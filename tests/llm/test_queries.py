@@ -51,7 +51,8 @@ def test_page_texts_are_the_blocks_of_the_article_element(spark, source):
 
 def test_packing_places_every_document_and_wastes_little(spark, source):
     pieces = queries.sequence_packing(spark, source)
-    assert_rows(pieces.where("token_start = 0").select("doc_id"), read_table(spark, source, "documents")[["doc_id"]].collect())
+    ids = read_table(spark, source, "documents").select("doc_id").collect()
+    assert_rows(pieces.where("token_start = 0").select("doc_id"), ids)
     assert pieces.where("offset = 0").selectExpr("sum(filled) / sum(capacity)").first()[0] > 0.97
 
 

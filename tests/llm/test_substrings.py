@@ -26,14 +26,12 @@ def kept_by_brute_force(texts, window):
 @given(st.lists(st.text("abc", min_size=1, max_size=70), min_size=1, max_size=12), st.integers(1, 5))
 def test_matching_statistics_equal_the_longest_earlier_matches(passages, threshold):
     symbols, bounds = np.array([ord(letter) for letter in "".join(passages)]), bounds_of(list(map(len, passages)))
-    expected = [
-        max(
-            (n for n in range(threshold, len(text) - start + 1) if text[start : start + n] in " ".join(passages[:number])),
-            default=0,
-        )
-        for number, text in enumerate(passages)
-        for start in range(len(text))
-    ]
+    expected = []
+    for number, text in enumerate(passages):
+        earlier = " ".join(passages[:number])
+        for start in range(len(text)):
+            lengths = range(threshold, len(text) - start + 1)
+            expected.append(max((n for n in lengths if text[start : start + n] in earlier), default=0))
     assert FMIndex(symbols, bounds).matching_statistics(symbols, bounds, threshold).tolist() == expected
 
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import by_id, documents, prose
     [
         ("You IDIOT!! idiot$$$ @idiot", {"idiot": 3}),
         ("1d10t m0r0n $tup!d 10ser", {"idiot": 1, "moron": 1, "stupid": 1, "loser": 1}),
-        ("іdіоt ｍｏｒｏｎ stu​pid “scum”", {"idiot": 1, "moron": 1, "stupid": 1, "scum": 1}),
+        ("іdіоt ｍｏｒｏｎ stu\u200bpid “scum”", {"idiot": 1, "moron": 1, "stupid": 1, "scum": 1}),
         ("idiotic oxymoron closer", {"idiot*": 1}),
         ("shut,\n up", {"shut up": 1}),
         ("The trash can is full of trash; garbage-collection helps", {"trash": 1}),
@@ -44,8 +44,8 @@ def test_labels_teach_stems_that_catch_unseen_forms(spark):
             words += [f"grumpf{ending}" for ending in prose(-doc_id, 2 + len(words) // 60)]
         texts[doc_id] = " ".join(words)
     known = [(n, int(n % 8 == 0)) for n in range(250)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    docs = documents(spark, texts)
-    lexicon = fit_lexicon(docs, spark.createDataFrame(known, "doc_id long, toxic int"), fitting=Fitting(max_labelled=200))
+    docs, labels = documents(spark, texts), spark.createDataFrame(known, "doc_id long, toxic int")
+    lexicon = fit_lexicon(docs, labels, fitting=Fitting(max_labelled=200))
     assert lexicon.weights.keys() >= Lexicon().weights.keys()
     flagged = {n for n, row in by_id(toxicity_scores(docs, lexicon)).items() if row.score >= THRESHOLD}
     assert flagged == set(range(0, 400, 8))

@@ -19,7 +19,7 @@ def plain_words(rule, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.sampled_from(RULES), st.lists(st.text("aA \n\t\0_É 😀,1", max_size=40), max_size=6))
+@given(st.sampled_from(RULES), st.lists(st.text("aA \n\t\0_É\u00a0😀,1", max_size=40), max_size=6))
 def test_batches_split_like_a_regular_expression_and_hash_equal_words_alike(rule, texts):
     words = rule.split(pa.array(texts, pa.string()))
     expected = [word for text in texts for word in plain_words(rule, text)]
@@ -31,6 +31,6 @@ def test_batches_split_like_a_regular_expression_and_hash_equal_words_alike(rule
 
 @pytest.mark.parametrize("rule", RULES)
 def test_sql_splits_like_a_regular_expression(spark, rule):
-    texts = dict(enumerate(["", " \n", "A_b\x0bC d \x1cÉK İ😀,x\x85y"]))
+    texts = dict(enumerate(["", " \n", "A_b\x0bC\u00a0d \x1cÉ\u212a İ😀,x\x85y"]))
     rows = documents(spark, texts).selectExpr("text", rule.sql("text"), rule.count_sql("text")).collect()
     assert all(words == plain_words(rule, text) and count == len(words) for text, words, count in rows)
