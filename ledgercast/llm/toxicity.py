@@ -85,10 +85,22 @@ def _telling_terms(sample: DataFrame, fitting: Fitting) -> list[str]:
         .groupBy("term")
         .agg(*sums)
         .where(f"toxic / {toxic} >= {fitting.least_lift} * clean / {clean}")
-        .selectExpr("term", f"{evidence} AS evidence")
+        .selectExpr("term", "toxic", f"{evidence} AS evidence")
         .where(f"evidence >= {math.log(distinct) + 3}")
     )
-    return [row.term for row in terms.orderBy(-terms.evidence, "term").limit(fitting.max_terms).collect()]
+    best = terms.orderBy(terms.evidence.desc(), terms.term.desc()).limit(fitting.max_terms)
+    return _narrowest({row.term: row.toxic for row in best.collect()})
+
+
+def _narrowest(toxic_counts: dict[str, int]) -> list[str]:
+    """Leave out each stem that owes nearly all its count to one longer term, as ``dis*`` may to ``disgusting``."""
+    needless = {
+        stem
+        for term, count in toxic_counts.items()
+        for stem in (term[:length] + "*" for length in range(min(len(term.rstrip("*")), LONGEST_STEM + 1)))
+        if count >= 0.8 * toxic_counts.get(stem, math.inf)
+    }
+    return [term for term in toxic_counts if term not in needless]
 
 
 def _weigh(lexicon: Lexicon, matched: pa.Table, toxic: np.ndarray, pull: float, sweeps: int = 30) -> Lexicon:

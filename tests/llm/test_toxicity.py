@@ -46,7 +46,7 @@ def test_labels_teach_stems_that_catch_unseen_forms(spark):
     known = [(n, int(n % 8 == 0)) for n in range(250)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     docs, labels = documents(spark, texts), spark.createDataFrame(known, "doc_id long, toxic int")
     lexicon = fit_lexicon(docs, labels, fitting=Fitting(max_labelled=200))
-    assert lexicon.weights.keys() >= Lexicon().weights.keys()
+    assert lexicon.weights.keys() >= {*Lexicon().weights, "grumpf*"} and "gru*" not in lexicon.weights
     flagged = {n for n, row in by_id(toxicity_scores(docs, lexicon)).items() if row.score >= THRESHOLD}
     assert flagged == set(range(0, 400, 8))
 
