@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +70,15 @@ class Folder:
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def subfolder_for_now(self) -> Iterator[str]:
+        """A temporary subfolder that is removed as soon as the block ends."""
+        made = self.create_temporary_subfolder()
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._to_path(made), True)
+
 
 class Document:
     """A small JSON value with a history: versions 1, 2, 3 and so on are files, and the highest is current."""

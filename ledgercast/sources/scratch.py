@@ -3,7 +3,8 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,9 +48,20 @@ def stage(rows: DataFrame) -> DataFrame:
     The files stay until the application ends, so the batches of a stream use ``materialize`` instead.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_folder(spark)).create_temporary_subfolder()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(Folder(spark, shared_folder(spark)).create_temporary_subfolder(), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for one block only. Whatever is made from the rows must itself be stored before the block ends."""
+    spark = rows.sparkSession
+    with Folder(spark, shared_folder(spark)).subfolder_for_now() as folder:
+        yield _written_to(folder, rows)
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def stage_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from ledgercast.plans.bronze.audit import column_profile
 from ledgercast.plans.bronze.jobs import ingest_exports
 from ledgercast.sources import tables
 from ledgercast.sources.inputs import read_bronze
-from ledgercast.sources.scratch import shared_folder
+from ledgercast.sources.scratch import shared_folder, staged
 from ledgercast.sources.tables import Batch
 from tests.builders import frame
 from tests.compare import assert_rows
@@ -152,6 +153,13 @@ def test_the_second_of_two_concurrent_writers_fails(warehouse):
         document.write({"number": 0}, based_on=10)
 
 
+def test_rows_staged_for_a_block_are_gone_after_it(pairs):
+    with staged(pairs(("a", 1))) as rows:
+        assert_rows(rows, [("a", 1)])
+        files = [Path(urlparse(file).path) for file in rows.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+
+
 def session_on(master, setting):
     session = Mock(**{"conf.get.return_value": setting, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = master
