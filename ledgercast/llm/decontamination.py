@@ -6,7 +6,7 @@ with the documents. A joined shingle fixes where the window would begin; if it f
 are compared.
 
 The join runs in the tasks that scan the documents, against one block of the benchmark at a time. Texts are never
-shuffled, and neither the driver nor a task holds more of the benchmark than a block.
+shuffled, and no process holds more of the benchmark than a block.
 """
 
 from collections.abc import Iterator

@@ -35,7 +35,7 @@ _STATE_CHUNKS = "shard long, chunk long, cells binary"
 
 @dataclass(frozen=True)
 class Training:
-    """The sizes of the model and of its training. They bound all that is sent to tasks or to the driver."""
+    """The sizes of the model and of its training. They bound all that is collected or sent to tasks."""
 
     classes: int = 16  # and as many slots in each
     hash_bits: int = 17
