@@ -38,17 +38,20 @@ class MaxEnt:
 
     def trained_on(self, codes: np.ndarray, rate: float, seed: int) -> np.ndarray:
         """The state after one pass of minibatch AdaGrad over a stream of codes, in a seeded random order."""
-        state = self.state.copy()
-        cells, squares, width = state.reshape(-1), state[:, -1], state.shape[1]
+        # An array that was sent to a task has a dtype object of its own, on which ``np.add.at`` is 30 times slower.
+        state = np.empty(self.state.shape, np.float32)
+        state[:] = self.state
+        cells, width = state.reshape(-1), state.shape[1]
+        in_row = np.tile(np.arange(width - 1), 2 * BATCH_TOKENS)
         places = np.random.default_rng(seed).permutation(np.flatnonzero(codes != BOUNDARY).astype(np.int32))
         for start in range(0, len(places), BATCH_TOKENS):
             rows, errors, choices = self._predict(state, codes, places[start : start + BATCH_TOKENS])
             errors[np.arange(len(choices)), choices] -= 1
             squared = np.einsum("ij,ij->i", errors, errors)
-            for feature in rows:
-                np.add.at(squares, feature, squared)
-                steps = errors * (-rate / np.sqrt(squares[feature]))[:, None]
-                np.add.at(cells, (feature[:, None] * width + np.arange(width - 1)).ravel(), steps.ravel())
+            for first in rows * width:
+                np.add.at(cells, first + width - 1, squared)
+                steps = errors.ravel() * (-rate / np.sqrt(cells[first + width - 1])).repeat(width - 1)
+                np.add.at(cells, first.repeat(width - 1) + in_row[: errors.size], steps)
         return state
 
     def _predict(self, state: np.ndarray, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -64,6 +67,6 @@ class MaxEnt:
 
         priors = np.vstack([self.slot_mass, self.slot_mass.sum(axis=1)]).astype(np.float32)
         chances = priors.take(np.concatenate([np.full_like(group, len(self.slot_mass)), group]), axis=0)
-        chances *= np.exp(state.take(rows, axis=0).sum(axis=0)[:, :-1])
+        chances *= np.exp(np.ascontiguousarray(state.take(rows, axis=0).sum(axis=0)[:, :-1]))
         chances /= np.einsum("ij->i", chances)[:, None]
         return rows, chances, np.concatenate([group, member])
