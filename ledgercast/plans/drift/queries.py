@@ -146,6 +146,6 @@ def monitoring_status(spark: SparkSession, source: str) -> DataFrame:
     return reports.status(_with_last_retraining(reports.last_written(history), history))
 
 
-def drift_report_staleness(spark: SparkSession, source: str, now: datetime | None = None) -> DataFrame:
-    """The periods, up to ``now`` or else the present, in which an experiment's weekly report was overdue."""
-    return reports.stale_periods(read_log(spark, source, "drift_runs"), now or utc_now())
+def drift_report_staleness(spark: SparkSession, source: str, until: datetime = datetime(2026, 9, 25, 12)) -> DataFrame:
+    """The periods in which an experiment's weekly report was overdue, ``until`` the moment the log was exported."""
+    return reports.stale_periods(read_log(spark, source, "drift_runs"), until)

@@ -84,7 +84,7 @@ def online_feature_lookup(spark: SparkSession, source: str) -> DataFrame:
     return found.selectExpr("account_id", "requests", *static, "reference_month AS features_as_of", *monthly)
 
 
-def online_offline_parity(spark: SparkSession, source: str, end_date: date) -> DataFrame:
+def online_offline_parity(spark: SparkSession, source: str, end_date: date = date(1998, 10, 15)) -> DataFrame:
     """Load a serving store up to ``end_date``; tell per account whether it is right, and how stale."""
     monthly = stage(read_monthly(spark, source, MODEL_FEATURES))
     store = OnlineStore(Warehouse.scratch(spark))

@@ -37,10 +37,10 @@ def _fills(examples: DataFrame, period: Period) -> dict[str, float]:
     """The exact median within the period of each feature that can be null. The others get their mean, just in case."""
     features = feature_names(examples)
     summary = f"struct(avg({{0}}) FILTER (WHERE {period.holds()}) AS mean, any({{0}} IS NULL) AS gaps)"
-    survey = examples.selectExpr(*map(summary.format, features)).first()
-    optional = [name for name, found in zip(features, survey) if found.gaps or name in OPTIONAL_FEATURES]
+    profile = examples.selectExpr(*map(summary.format, features)).first()
+    optional = [name for name, found in zip(features, profile) if found.gaps or name in OPTIONAL_FEATURES]
     medians = exact_quantiles(period.select(examples), optional, 0.5) if optional else {}
-    return {name: found.mean or 0.0 for name, found in zip(features, survey)} | medians
+    return {name: found.mean or 0.0 for name, found in zip(features, profile)} | medians
 
 
 def _parts(candidate: Candidate, params: Params) -> tuple[list[Params], list[float]]:
