@@ -83,32 +83,34 @@ class FMIndex:
         self._preceding = WaveletTree(text[suffixes - 1], range(int(text.max()).bit_length()))
         self._passages = WaveletTree(passages[suffixes], reversed(range(len(lengths).bit_length())))
 
-    def matching_statistics(self, symbols: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
-        """For each place of streamed passage ``p``, the longest match from there in an indexed passage before ``p``.
+    def matching_statistics(
+        self, symbols: np.ndarray, bounds: np.ndarray, visible: np.ndarray, threshold: int
+    ) -> np.ndarray:
+        """For each place of streamed passage ``p``, the longest match in the first ``visible[p]`` indexed passages.
 
         Lengths under ``threshold`` are given as 0. That spares most searches: a passage that matches as a whole takes
         one, and any other takes one for each end that lies at least ``threshold`` symbols in.
         """
-        statistics = np.zeros(len(symbols), np.int64)
-        lengths = np.diff(bounds)
-        long = np.flatnonzero(lengths >= threshold)
-        self._search_back(symbols, bounds, long, bounds[long + 1], threshold, statistics)
-        partial = long[statistics[bounds[long]] == 0]
+        statistics, lengths = np.zeros(len(symbols), np.int64), np.diff(bounds)
+
+        def search_back(passages: np.ndarray, places: np.ndarray) -> None:
+            """Extend matches leftwards from ``places`` while a visible passage has them, and note the long ones."""
+            ranges, length = np.repeat([[0], [self._size]], len(places), axis=1), 0
+            while len(places):
+                places, length = places - 1, length + 1
+                ranges = self._preceding.sorted_place(symbols[places], ranges)
+                alive = ranges[0] < ranges[1]
+                # Below the threshold, asking for the first passage only ends hopeless searches: now and then will do.
+                if length >= threshold or length % 8 == 2:
+                    alive &= self._passages.minimum(ranges) < visible[passages]
+                if length >= threshold:
+                    np.maximum.at(statistics, places[alive], length)
+                alive &= places > bounds[passages]
+                passages, places, ranges = passages[alive], places[alive], ranges.compress(alive, axis=1)
+
+        hopeful = np.flatnonzero((lengths >= threshold) & (visible > 0))
+        search_back(hopeful, bounds[hopeful + 1])
+        partial = hopeful[statistics[bounds[hopeful]] == 0]
         run, step = expand(lengths[partial] - threshold)
-        self._search_back(symbols, bounds, partial[run], bounds[partial[run]] + threshold + step, threshold, statistics)
+        search_back(partial[run], bounds[partial[run]] + threshold + step)
         return statistics
-
-    def _search_back(self, symbols, bounds, passages, places, threshold, statistics) -> None:
-        """Extend matches leftwards from ``places`` while an earlier passage has them, and note the long ones."""
-        ranges, length = np.repeat([[0], [self._size]], len(places), axis=1), 0
-        while len(places):
-            places, length = places - 1, length + 1
-            ranges = self._preceding.sorted_place(symbols[places], ranges)
-            alive = ranges[0] < ranges[1]
-            # Below the threshold, asking for the first passage only ends hopeless searches, so now and then will do.
-            if length >= threshold or length % 8 == 3:
-                alive &= self._passages.minimum(ranges) < passages
-            if length >= threshold:
-                np.maximum.at(statistics, places[alive], length)
-            alive &= places > bounds[passages]
-            passages, places, ranges = passages[alive], places[alive], ranges.compress(alive, axis=1)

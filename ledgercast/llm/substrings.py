@@ -138,26 +138,35 @@ def _find_passages(batches: Iterator[pa.RecordBatch], window: int, seed_words: i
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """Equal windows never share a passage, so a window is a repeat exactly if an earlier passage holds it."""
+    """Equal windows never share a passage, so a window is a repeat exactly if an earlier passage holds it.
+
+    Passages with the same wording are indexed once. They are streamed twice: as the first, and as any later one.
+    """
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    words = VERBATIM.split(shard["text"])
+    wordings = shard["text"].combine_chunks().dictionary_encode()
+    wording, words = wordings.indices.to_numpy(), VERBATIM.split(wordings.dictionary)
     symbols = words.strings().dictionary_encode().indices.to_numpy() + 1
-    statistics = FMIndex(symbols, words.bounds).matching_statistics(symbols, words.bounds, window)
-
-    passage_of, _ = expand(words.counts)
-    first = np.flatnonzero((statistics > 0) & (np.diff(statistics, prepend=0) >= 0))
-    passage, after = passage_of[first], first + statistics[first]
-    word_shift = shard["start"].to_numpy()[passage] - words.bounds[passage]
-    byte_shift = shard["byte_start"].to_numpy()[passage] - words.text_starts[passage]
+    index, numbers = FMIndex(symbols, words.bounds), np.arange(len(wordings.dictionary))
+    as_first = index.matching_statistics(symbols, words.bounds, numbers, window)
+    as_later = index.matching_statistics(symbols, words.bounds, (numbers + 1) * (np.bincount(wording) > 1), window)
+
+    is_first = np.diff(np.maximum.accumulate(wording), prepend=-1) > 0
+    passage, step = expand(words.counts[wording] - window + 1)
+    word = words.bounds[wording[passage]] + step
+    matched = np.where(is_first[passage], as_first[word], as_later[word])
+    has_news = np.bincount(passage[matched == 0], minlength=len(shard)) > 0
+
+    maximal = (matched > 0) & ((step == 0) | (np.diff(matched, prepend=0) >= 0))
+    passage, step, word, matched = passage[maximal], step[maximal], word[maximal], matched[maximal]
+    start = shard["start"].to_numpy()[passage] + step
+    byte_shift = shard["byte_start"].to_numpy()[passage] - words.text_starts[wording[passage]]
     places = {
-        "start": first + word_shift,
-        "end": after + word_shift,
-        "byte_start": words.starts[first] + byte_shift,
-        "byte_end": words.ends[after - 1] + byte_shift,
+        "start": start,
+        "end": start + matched,
+        "byte_start": words.starts[word] + byte_shift,
+        "byte_end": words.ends[word + matched - 1] + byte_shift,
     }
     intervals = pa.table({"doc_id": shard["doc_id"].take(passage), **_int32(places)})
-
-    has_news = np.bincount(passage_of[statistics > 0], minlength=len(shard)) < words.counts - window + 1
     undecided = shard.select(["doc_id", "start", "byte_start", "text"]).filter(has_news & shard["spread"].to_numpy())
     return pa.concat_tables([intervals, undecided], promote_options="default")
 

@@ -32,7 +32,8 @@ def test_matching_statistics_equal_the_longest_earlier_matches(passages, thresho
         for start in range(len(text)):
             lengths = range(threshold, len(text) - start + 1)
             expected.append(max((n for n in lengths if text[start : start + n] in earlier), default=0))
-    assert FMIndex(symbols, bounds).matching_statistics(symbols, bounds, threshold).tolist() == expected
+    found = FMIndex(symbols, bounds).matching_statistics(symbols, bounds, np.arange(len(passages)), threshold)
+    assert found.tolist() == expected
 
 
 @pytest.mark.parametrize(
