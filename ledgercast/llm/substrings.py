@@ -29,6 +29,7 @@ from ledgercast.llm.corpus import one_row_per_id, quoted, store, texts_of, with_
 from ledgercast.llm.fm_index import FMIndex
 from ledgercast.llm.words import VERBATIM, WHITE_SPACE
 from ledgercast.operators.frames import union_all
+from ledgercast.sources.scratch import staged
 
 _PASSAGES = "doc_id long, piece int, start int, byte_start int, bytes int, seed long"
 _FINDINGS = "doc_id long, start int, end int, byte_start int, byte_end int, text binary"
@@ -90,8 +91,9 @@ def drop_repeats(docs: DataFrame, min_words: int = 50, sharding: Sharding = Shar
 
 def _sweep(pieces: DataFrame, window: int, seed_words: int, sharding: Sharding) -> DataFrame:
     """The repeated intervals found in pieces of documents, and, without an ``end``, the passages still undecided."""
-    passages = store(pieces.mapInArrow(partial(_find_passages, window=window, seed_words=seed_words), _PASSAGES))
-    shared = store(with_totals(passages, ["seed"], having="copies > 1", copies="count(*)"))
+    find = partial(_find_passages, window=window, seed_words=seed_words)
+    with staged(pieces.mapInArrow(find, _PASSAGES)) as passages:
+        shared = store(with_totals(passages, ["seed"], having="copies > 1", copies="count(*)"))
     shards = math.ceil((shared.selectExpr("sum(bytes)").first()[0] or 1) / sharding.shard_bytes)
     salt = f"pmod(xxhash64(doc_id, start), ceil(copies / {sharding.passages_per_seed}))"
     routed = (
