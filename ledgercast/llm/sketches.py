@@ -1,7 +1,7 @@
 """Shingle sets, their bottom-k sketches, and the comparison of a bounded tile of documents inside one task."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -95,17 +95,24 @@ class Similarity:
             packed = [values.tobytes() for values in self.sets(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": packed})
 
-    def estimate(self, left: np.ndarray, right: np.ndarray) -> float:
-        """The share of the union's sketch that both sets' sketches retain."""
-        merged = np.sort(np.concatenate([left[: self.sketch_size], right[: self.sketch_size]]))
-        doubles = np.flatnonzero(merged[1:] == merged[:-1])
-        in_union_sketch = np.count_nonzero(doubles - np.arange(len(doubles)) < self.sketch_size)
-        return in_union_sketch / min(len(merged) - len(doubles), self.sketch_size)
-
-    def verify(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether the whole sets are similar enough."""
-        common = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * common >= self.percent * (len(left) + len(right) - common)
+    def estimates(self, own: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+        """For each other set, the share of the sketch of its union with ``own`` that both their sketches retain."""
+        sketches = [values[: self.sketch_size] for values in others]
+        own, lengths = own[: self.sketch_size], np.array([len(sketch) for sketch in sketches])
+        values, (other, step) = np.concatenate(sketches), expand(lengths)
+        below = np.searchsorted(own, values)
+        shared = np.flatnonzero(own.take(below, mode="clip") == values)
+        counts = np.bincount(other[shared], minlength=len(others))
+        place_in_union = step[shared] + below[shared] - expand(counts)[1]
+        retained = np.bincount(other[shared], place_in_union < self.sketch_size, len(others))
+        return retained / np.minimum(len(own) + lengths - counts, self.sketch_size)
+
+    def verify(self, own: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+        """Whether each other set is similar enough to ``own``, by all their values."""
+        values, sizes = np.concatenate(others), np.array([len(values) for values in others])
+        shared = own.take(np.searchsorted(own, values), mode="clip") == values
+        common = np.add.reduceat(shared, bounds_of(sizes)[:-1], dtype=np.int64)
+        return 100 * common >= self.percent * (len(own) + sizes - common)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links that unite the components of a tile's documents as far as their similarities do.
@@ -124,12 +131,14 @@ class Similarity:
                 & (sides[:doc] * sides[doc] <= 0)
                 & (labels[:doc] != labels[doc])
             )
-            for rival in rivals[np.argsort(-overlaps[rivals])].tolist():
-                if labels[rival] == labels[doc] or self.estimate(sets[doc], sets[rival]) < self.least_estimate:
-                    continue
-                if self.verify(sets[doc], sets[rival]):
-                    low, high = sorted((labels[rival], labels[doc]))
-                    labels[labels == high] = low
+            # The closest rival alone usually leads into the component of all the others.
+            rivals = rivals[np.argsort(-overlaps[rivals])]
+            for tried in (rivals[:1], rivals[1:]):
+                if len(tried := tried[labels[tried] != labels[doc]]):
+                    tried = tried[self.estimates(sets[doc], [sets[one] for one in tried]) >= self.least_estimate]
+                if len(tried):
+                    united = np.append(labels[tried[self.verify(sets[doc], [sets[one] for one in tried])]], labels[doc])
+                    labels[(labels[:, None] == united).any(axis=1)] = united.min()
         return pa.table({"doc_id": before, "component_id": labels}).filter(before != labels)
 
 

@@ -50,8 +50,10 @@ def test_pairs_right_at_the_threshold_link_and_those_just_below_do_not(spark):
 
 def test_the_union_sketch_estimates_jaccard_and_is_exact_for_small_sets():
     values = np.random.default_rng(0).integers(-(2**62), 2**62, 10_000)
-    assert Similarity().estimate(np.sort(values[:9000]), np.sort(values[1000:])) == pytest.approx(0.8, abs=0.1)
-    assert Similarity().estimate(np.sort(values[:9]), np.sort(values[1:10])) == 0.8
+    own, others = np.sort(values[:9000]), [np.sort(values[1000:]), np.sort(values[4000:]), np.sort(values[9000:])]
+    by_definition = [np.isin(np.union1d(own, other)[:128], np.intersect1d(own, other)).mean() for other in others]
+    assert Similarity().estimates(own, others).tolist() == by_definition == pytest.approx([0.8, 0.5, 0], abs=0.1)
+    assert Similarity().estimates(np.sort(values[:9]), [np.sort(values[1:10])]) == [0.8]
 
 
 def test_a_sketch_too_small_for_its_miss_rate_is_refused(spark):
