@@ -53,6 +53,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         for part in slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+    pa.default_memory_pool().release_unused()  # a worker outlives its task
 
 
 def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

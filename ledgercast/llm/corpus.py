@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions.sql import columns
+from ledgercast.llm.arrays import BATCH_BYTES
 from ledgercast.operators.frames import top_per_key
 from ledgercast.session import configured
 from ledgercast.sources.scratch import stage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
+}
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -21,9 +25,10 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 def store(rows: DataFrame) -> DataFrame:
     """``stage`` rows in the shared folder, and let Spark release the shuffle files that led to them at once.
 
-    A job of many steps then needs the disk of its largest step, not that of all steps together.
+    A job of many steps then needs the disk of its largest step, not that of all steps together. Rows also go to
+    Python in small batches, since executors hold those outside their heap, where nothing can spill.
     """
-    with configured(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    with configured(rows.sparkSession, _FRUGAL):
         return stage(rows)
 
 

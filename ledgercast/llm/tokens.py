@@ -11,12 +11,11 @@ import pyarrow as pa
 import tiktoken
 
 from ledgercast.errors import SettingsError
-from ledgercast.llm.arrays import bounds_of, expand, text_batches
+from ledgercast.llm.arrays import BATCH_BYTES, bounds_of, expand, text_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # The pattern by which byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 8 << 20
 
 # The first bytes of the characters that may be white space, or else are control characters.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -51,7 +50,7 @@ class Tokenizer:
     def end_id(self) -> int:
         return len(self.ranks)
 
-    def encode(self, batches: Iterator[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[tuple]:
+    def encode(self, batches: Iterator[pa.RecordBatch], limit: int = 2 * BATCH_BYTES) -> Iterator[tuple]:
         """Batches of about ``limit`` bytes of ``text``, each with its ``Encoded`` tokens.
 
         No token reaches back across the space before a word, so texts are cut there and each distinct chunk of a batch
