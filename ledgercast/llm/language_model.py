@@ -105,8 +105,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     Tokens are known by a 64-bit hash, which also breaks ties of frequency. Odd rows are treated as in
     ``LanguageModel.score``. Without documents, the model knows no token and finds all endings equally likely.
     """
-    if not 2 <= training.classes <= 128 or min(training.steps, training.least_shards) < 1:
-        raise SettingsError(f"{training} needs 2 to 128 classes, a step and a shard")
+    if training.classes not in range(2, 129, 2) or min(training.steps, training.least_shards) < 1:
+        raise SettingsError(f"{training} needs an even number of classes up to 128, a step and a shard")
     texts, shared_slots = texts_of(docs), training.classes**2 // 2
     counts = store(
         texts.mapInArrow(partial(_count, shared_slots=shared_slots), "token long, ending long, count long")

@@ -6,10 +6,11 @@ table has a fixed size however many contexts the corpus holds (Goodman, 2001; Mi
 """
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 
-from ledgercast.llm.arrays import GOLDEN, mix
+from ledgercast.llm.arrays import mix
 
 # How far back the tokens of each feature lie: a bigram, a trigram, and a bigram that skips a token.
 FEATURES = ((1,), (1, 2), (2,))
@@ -26,47 +27,61 @@ class MaxEnt:
     slot_mass: np.ndarray  # by class and place: the smoothed counts of the slot's tokens
     state: np.ndarray
 
+    @cached_property
+    def _weights(self) -> np.ndarray:
+        return _plain_copy(self.state[:, :-1])
+
+    @cached_property
+    def _priors(self) -> np.ndarray:
+        """A row for the places of each class, and a last one for the classes."""
+        return _plain_copy(np.vstack([self.slot_mass, self.slot_mass.sum(axis=1)]))
+
     def log10_slot_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """For each token of a stream of codes, how likely its slot is after the tokens before it."""
         places = np.flatnonzero(codes != BOUNDARY)
         scores = np.zeros(len(places))
         for start in range(0, len(places), BATCH_TOKENS):
-            _, chances, choices = self._predict(self.state, codes, places[start : start + BATCH_TOKENS])
-            chosen = chances[np.arange(len(choices)), choices]
-            scores[start : start + BATCH_TOKENS] = np.log10(chosen).reshape(2, -1).sum(axis=0)
+            _, chances, right = self._predict(self._weights, codes, places[start : start + BATCH_TOKENS])
+            scores[start : start + BATCH_TOKENS] = np.log10(chances.take(right)).reshape(2, -1).sum(axis=0)
         return scores
 
     def trained_on(self, codes: np.ndarray, rate: float, seed: int) -> np.ndarray:
-        """The state after one pass of minibatch AdaGrad over a stream of codes, in a seeded random order."""
-        # An array that was sent to a task has a dtype object of its own, on which ``np.add.at`` is 30 times slower.
-        state = np.empty(self.state.shape, np.float32)
-        state[:] = self.state
-        cells, width = state.reshape(-1), state.shape[1]
-        in_row = np.tile(np.arange(width - 1), 2 * BATCH_TOKENS)
-        places = np.random.default_rng(seed).permutation(np.flatnonzero(codes != BOUNDARY).astype(np.int32))
-        for start in range(0, len(places), BATCH_TOKENS):
-            rows, errors, choices = self._predict(state, codes, places[start : start + BATCH_TOKENS])
-            errors[np.arange(len(choices)), choices] -= 1
+        """The state after one pass of AdaGrad over a stream of codes, taking its minibatches in a seeded order."""
+        weights, squares = _plain_copy(self.state[:, :-1]), _plain_copy(self.state[:, -1])
+        # Seen as complex numbers, the weights are updated two at a time.
+        pairs, width = weights.view(np.complex64).reshape(-1), weights.shape[1] // 2
+        in_row = np.tile(np.arange(width), 2 * BATCH_TOKENS)
+        places = np.flatnonzero(codes != BOUNDARY)
+        for start in np.random.default_rng(seed).permutation(range(0, len(places), BATCH_TOKENS)):
+            rows, errors, right = self._predict(weights, codes, places[start : start + BATCH_TOKENS])
+            errors.reshape(-1)[right] -= 1
             squared = np.einsum("ij,ij->i", errors, errors)
-            for first in rows * width:
-                np.add.at(cells, first + width - 1, squared)
-                steps = errors.ravel() * (-rate / np.sqrt(cells[first + width - 1])).repeat(width - 1)
-                np.add.at(cells, first.repeat(width - 1) + in_row[: errors.size], steps)
-        return state
-
-    def _predict(self, state: np.ndarray, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The weight rows, the softmax and the right choice of the class steps, and then of the place steps."""
-        group, member = np.divmod(self.slot_of[codes[places]], len(self.slot_mass))
+            for feature in rows:
+                np.add.at(squares, feature, squared)
+                steps = errors.ravel() * (-rate / np.sqrt(squares.take(feature))).repeat(2 * width)
+                np.add.at(pairs, (feature * width).repeat(width) + in_row[: len(steps) // 2], steps.view(np.complex64))
+        return np.column_stack([weights, squares])
+
+    def _predict(self, weights: np.ndarray, codes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The weight rows and the softmax of the class steps and then of the place steps, and the right cells of it."""
+        classes = len(self.slot_mass)
+        group, member = np.divmod(self.slot_of.take(codes.take(places)), classes)
         contexts = np.empty((len(FEATURES), len(places)), np.uint64)
         for number, feature in enumerate(FEATURES):
             contexts[number] = number + 1
             for back in feature:
-                contexts[number] = contexts[number] << np.uint64(16) | codes[places - back]
-        in_class = contexts + (group.astype(np.uint64) + np.uint64(1)) * GOLDEN
-        rows = (mix(np.concatenate([contexts, in_class], axis=1)) & np.uint64(len(state) - 1)).view(np.int64)
-
-        priors = np.vstack([self.slot_mass, self.slot_mass.sum(axis=1)]).astype(np.float32)
-        chances = priors.take(np.concatenate([np.full_like(group, len(self.slot_mass)), group]), axis=0)
-        chances *= np.exp(np.ascontiguousarray(state.take(rows, axis=0).sum(axis=0)[:, :-1]))
-        chances /= np.einsum("ij->i", chances)[:, None]
-        return rows, chances, np.concatenate([group, member])
+                contexts[number] = contexts[number] << np.uint64(16) | codes.take(places - back)
+        first_rows = mix(contexts).view(np.int64)
+        rows = np.concatenate([first_rows, first_rows + group + 1], axis=1) & (len(weights) - 1)
+
+        chances = np.exp(reduce(np.add, (weights.take(feature, axis=0) for feature in rows)))
+        chances *= self._priors.take(np.concatenate([np.full_like(group, classes), group]), axis=0)
+        chances /= np.einsum("ij->i", chances).repeat(classes).reshape(chances.shape)
+        return rows, chances, np.arange(len(chances)) * classes + np.concatenate([group, member])
+
+
+def _plain_copy(values: np.ndarray) -> np.ndarray:
+    """An array that was sent to a task has a dtype object of its own, on which ``np.add.at`` is ten times slower."""
+    copy = np.empty(values.shape, np.float32)
+    copy[:] = values
+    return copy
