@@ -5,121 +5,44 @@ it contains one of any ``m + 1``. So only each window's ``m + 1`` shingles that
 with the documents. A joined shingle fixes where the window would begin; if it fits into the document there, the words
 are compared.
 
-The join runs in the tasks that scan the documents, against one block of the benchmark at a time. Texts are never
-shuffled, and no process holds more of the benchmark than a block.
+A benchmark that measures only a few blocks is joined in the tasks that scan the documents, one block at a time, and no
+text is shuffled. Every block costs two scans, though. So a larger benchmark stays a table and is joined by shuffles,
+in a number of scans that doesn't depend on its size. Both ways give the same result.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgercast.errors import SettingsError
 from ledgercast.functions.sql import columns
-from ledgercast.llm.arrays import bounds_of, expand, gram_hashes, mix, slices, text_batches
+from ledgercast.llm.arrays import text_batches
 from ledgercast.llm.corpus import store, texts_of, without
-from ledgercast.llm.words import ALPHANUMERIC, Words
+from ledgercast.llm.windows import Overlap, Windows, join_batches
+from ledgercast.llm.words import ALPHANUMERIC
 from ledgercast.operators.frames import union_all
 from ledgercast.operators.ordered import running_totals
 
 BLOCK_BYTES = 4 << 20
-CANDIDATES_AT_ONCE = 1 << 16
-
-
-@dataclass(frozen=True)
-class Overlap:
-    """What counts as an occurrence of benchmark text, and how much of it contaminates a document."""
-
-    window_words: int = 13
-    shingle_words: int = 3
-    contained_percent: int = 100  # of a window's shingles; less lets replaced words through
-    contaminated_percent: int = 5  # of a document's words
-
-
-class Windows:
-    """The distinct windows of each item of one benchmark block, over words numbered by the block's vocabulary."""
-
-    def __init__(self, items: pa.Table, overlap: Overlap):
-        words = ALPHANUMERIC.split(items["text"])
-        encoded = words.strings().dictionary_encode()
-        self.item_ids, self.vocabulary = items["item_id"].combine_chunks(), encoded.dictionary
-        self.words, self.steps = encoded.indices.to_numpy(), np.arange(overlap.window_words)
-
-        lengths = np.minimum(words.counts, overlap.window_words)
-        item, step = expand(np.where(lengths > 0, words.counts - lengths + 1, 0))
-        start = words.bounds[item] + step
-        _, distinct = np.unique(np.column_stack([item, self._stretches(self.words, start)]), axis=0, return_index=True)
-        self.item, self.start, self.length = item[distinct], start[distinct], lengths[item[distinct]]
-        self.width = np.minimum(self.length, overlap.shingle_words)
-        self.size = self.length - self.width + 1
-        self.spare = self.size * (100 - overlap.contained_percent) // 100
-
-        self.widths = np.unique(self.width).tolist()
-        width_at = np.repeat(np.minimum(lengths, overlap.shingle_words), words.counts)
-        hashes = np.zeros(len(self.words), np.int64)
-        for width, shingles in self._shingles(self.words):
-            np.copyto(hashes[: len(shingles)], shingles, where=width_at[: len(shingles)] == width)
-        self.shingle_at, distinct_hashes = pd.factorize(hashes)
-        self.shingles = pd.Index(distinct_hashes)
-
-    def _stretches(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return numbers.take(starts[:, None] + self.steps, mode="clip")
-
-    def _shingles(self, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        scrambled = mix(numbers.astype(np.uint64))
-        return ((width, gram_hashes(scrambled, width)) for width in self.widths)
-
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The numbers of a batch's words (-1 if foreign), and the places and numbers of the block's shingles in it."""
-        numbers = pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy()
-        places, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for _, hashes in self._shingles(numbers):
-            shingle = self.shingles.get_indexer(hashes)
-            places.append(np.flatnonzero(shingle >= 0))
-            found.append(shingle[places[-1]])
-        return numbers, np.concatenate(places), np.concatenate(found)
-
-    def prefixes(self, frequency: np.ndarray) -> "Prefixes":
-        """The fewest, rarest shingles of each window of which every occurrence must hold one."""
-        shingles = self._stretches(self.shingle_at, self.start)
-        by_rarity = np.argsort(np.where(self.steps < self.size[:, None], frequency[shingles], np.inf), kind="stable")
-        window, rank = np.nonzero(self.steps <= self.spare[:, None])
-        offset = by_rarity[window, rank]
-        shingle = shingles[window, offset]
-        order = np.argsort(shingle)
-        return Prefixes(bounds_of(np.bincount(shingle, minlength=len(self.shingles))), window[order], offset[order])
-
-    def contained(self, window: np.ndarray, numbers: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Whether enough shingles of each window stand at their places in the words from ``start`` on."""
-        differs = self._stretches(numbers, start) != self._stretches(self.words, self.start[window])
-        so_far = np.pad(np.cumsum(differs, axis=1), [(0, 0), (1, 0)])
-        shingle_end = np.minimum(self.steps + self.width[window, None], len(self.steps))
-        spoilt = np.take_along_axis(so_far, shingle_end, axis=1) > so_far[:, :-1]
-        return (spoilt & (self.steps < self.size[window, None])).sum(axis=1) <= self.spare[window]
-
-
-@dataclass(frozen=True)
-class Prefixes:
-    """For each shingle, from ``bounds[s]`` to ``bounds[s + 1]``: the windows it leads to, and its offset in them."""
-
-    bounds: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
+MAX_BLOCKS = 8
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    overlap: Overlap = Overlap(),
+    block_bytes: int = BLOCK_BYTES,
+    max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_words``, the ``spans`` of words that items cover, ``item_ids``, ``n_hit``, ``contaminated``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, with A to Z lowered. An item that
     is shorter than a window is one window. ``n_hit`` counts the words in any span, and a share right at the limit
-    contaminates. A block holds ``block_bytes`` of items, plus at most one item.
+    contaminates. A block holds ``block_bytes`` of items, plus at most one item, and no more than ``max_blocks`` of
+    them are ever sent to the tasks.
 
     Null and wordless texts, on either side, match nothing; texts of any length are searched whole. Repeated items
     count once, and an item without an id hits words but is not listed. Null and repeated document ids and extra
@@ -128,12 +51,11 @@ def contamination(
     if min(overlap.window_words, overlap.shingle_words) < 1 or not 0 < overlap.contained_percent <= 100:
         raise SettingsError(f"{overlap} describes no overlap")
     texts = texts_of(docs)
-    schema = f"doc_id long, n_words long, item_id {dict(benchmark.dtypes)['item_id']}, start long, end long"
-    found = []
-    for items in _blocks(benchmark, block_bytes):
-        windows = Windows(items, overlap)
-        prefixes = windows.prefixes(_frequencies(texts, windows))
-        found.append(store(texts.mapInArrow(partial(_join, windows=windows, prefixes=prefixes), schema)))
+    items = store(benchmark.selectExpr("item_id", "string(text) AS text").where("text <> ''").distinct())
+    if (items.selectExpr("sum(octet_length(text))").first()[0] or 0) <= max_blocks * block_bytes:
+        found = union_all(_join_in_scan(texts, block, overlap) for block in _blocks(items, block_bytes))
+    else:
+        found = _join_by_shuffle(texts, items, overlap)
 
     covered = """aggregate(
         spans, named_struct('words', 0L, 'reached', 0L),
@@ -143,11 +65,11 @@ def contamination(
     ).words"""
     per_document = columns(
         n_words="max(n_words)",
-        spans="sort_array(collect_set(struct(start, end, item_id)) FILTER (WHERE start IS NOT NULL))",
+        spans="sort_array(collect_list(struct(start, end, item_id)) FILTER (WHERE start IS NOT NULL))",
         item_ids="sort_array(collect_set(item_id))",
     )
     return (
-        union_all(found)
+        _spans(found)
         .groupBy("doc_id")
         .agg(*per_document)
         .selectExpr("*", f"{covered} AS n_hit")
@@ -160,12 +82,32 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     return without(docs, contamination(docs, benchmark, overlap).where("contaminated"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.selectExpr("item_id", "string(text) AS text").where("text <> ''").distinct()
+def _spans(found: DataFrame) -> DataFrame:
+    """Unite the overlapping occurrences of each item in each document."""
+    order = "PARTITION BY doc_id, item_id ORDER BY start, end"
+    reached = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        found.repartition("doc_id")
+        .selectExpr("*", f"start >= {reached} AS apart")
+        .selectExpr("*", f"count_if(apart) OVER ({order}) AS span")
+        .groupBy("doc_id", "item_id", "span")
+        .agg(*columns(n_words="max(n_words)", start="min(start)", end="max(end)"))
+    )
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[DataFrame]:
     counted = running_totals(items, [], ["item_id", "text"], {"bytes": "octet_length(text)"})
     blocked = store(counted.selectExpr("item_id", "text", f"(bytes - octet_length(text)) DIV {block_bytes} AS block"))
     for block in sorted(row.block for row in blocked.select("block").distinct().collect()) or [0]:
-        yield blocked.where(f"block = {block}").toArrow()
+        yield blocked.where(f"block = {block}")
+
+
+def _join_in_scan(texts: DataFrame, block: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row with ``n_words`` for each document, and one with ``item_id``, ``start`` and ``end`` for each occurrence."""
+    windows = Windows(block.toArrow(), overlap)
+    prefixes = windows.prefixes(_frequencies(texts, windows))
+    schema = f"doc_id long, n_words long, item_id {dict(block.dtypes)['item_id']}, start long, end long"
+    return store(texts.mapInArrow(partial(join_batches, windows=windows, prefixes=prefixes), schema))
 
 
 def _frequencies(texts: DataFrame, windows: Windows) -> np.ndarray:
@@ -181,41 +123,56 @@ def _frequencies(texts: DataFrame, windows: Windows) -> np.ndarray:
     return np.bincount(totals["shingle"].to_numpy(), totals["n"].to_numpy(), len(windows.shingles))
 
 
-def _join(batches: Iterator[pa.RecordBatch], windows: Windows, prefixes: Prefixes) -> Iterator[pa.RecordBatch]:
-    """A row with the length of each document, and one for each span in which windows of an item occur."""
-    for batch in text_batches(batches):
-        words = ALPHANUMERIC.split(batch["text"])
-        nothing = pa.nulls(len(batch), pa.int64())
-        blank = {"item_id": pa.nulls(len(batch), windows.item_ids.type), "start": nothing, "end": nothing}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, **blank})
-
-        numbers, places, shingles = windows.look_up(words)
-        partners = prefixes.bounds[shingles + 1] - prefixes.bounds[shingles]
-        for part in slices(partners, CANDIDATES_AT_ONCE):
-            match, step = expand(partners[part])
-            entry, place = prefixes.bounds[shingles[part][match]] + step, places[part][match]
-            doc = np.searchsorted(words.bounds, place, side="right") - 1
-            window, start = prefixes.window[entry], place - prefixes.offset[entry]
-            end = start + windows.length[window]
-            fits = np.flatnonzero((start >= words.bounds[doc]) & (end <= words.bounds[doc + 1]))
-            hits = fits[windows.contained(window[fits], numbers, start[fits])]
-            if len(hits):
-                doc, item, start, end = _unite(doc[hits], windows.item[window[hits]], start[hits], end[hits])
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(doc),
-                        "n_words": words.counts[doc],
-                        "item_id": windows.item_ids.take(item),
-                        "start": start - words.bounds[doc],
-                        "end": end - words.bounds[doc],
-                    }
-                )
-
-
-def _unite(doc: np.ndarray, item: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Unite the overlapping occurrences of each item in each document. An item's windows all have one length."""
-    order = np.lexsort((start, item))
-    doc, item, start, end = doc[order], item[order], start[order], end[order]
-    apart = (item[1:] != item[:-1]) | (start[1:] >= end[:-1])
-    first, last = np.append(True, apart), np.append(apart, True)
-    return doc[first], item[first], start[first], end[last]
+def _join_by_shuffle(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """As ``_join_in_scan``, for items of any number.
+
+    The right side of each join on a shingle or a window is stored, so that adaptive execution can split a hot one.
+    """
+    owners = store(
+        items.selectExpr("item_id", f"{ALPHANUMERIC.sql('text')} AS words")
+        .selectExpr("*", f"explode(sequence(1, greatest(size(words) - {overlap.window_words - 1}, 1))) AS first")
+        .selectExpr("item_id", f"slice(words, first, {overlap.window_words}) AS wording")
+        .where("size(wording) > 0")
+        .distinct()
+    )
+    windows = (
+        owners.selectExpr("wording", f"least(size(wording), {overlap.shingle_words}) AS width")
+        .distinct()
+        .selectExpr("*", f"(size(wording) - width + 1) * {100 - overlap.contained_percent} DIV 100 AS spare")
+    )
+    widths = [row.width for row in windows.select("width").distinct().collect()] or [overlap.shingle_words]
+    docs = texts.selectExpr("doc_id", f"{ALPHANUMERIC.sql('text')} AS words")
+    shingles = (
+        docs.selectExpr("*", "posexplode_outer(words) AS (place, word)")
+        .selectExpr("*", f"explode(array({', '.join(map(str, widths))})) AS width")
+        .where("place + width <= size(words)")
+        .selectExpr("doc_id", "size(words) AS n_words", "place", "xxhash64(slice(words, place + 1, width)) AS shingle")
+    )
+    spoilt = " + ".join(
+        f"int({at} + width <= size(wording) AND slice(stretch, {at + 1}, width) <> slice(wording, {at + 1}, width))"
+        for at in range(overlap.window_words)
+    )
+    hits = (
+        shingles.join(_prefixes(windows, shingles), "shingle")
+        .selectExpr("*", "place - offset AS start")
+        .where("start >= 0 AND start + size(wording) <= n_words")
+        .join(docs, "doc_id")
+        .selectExpr("*", "slice(words, start + 1, size(wording)) AS stretch")
+        .where(f"{spoilt} <= spare")
+        .join(owners, "wording")
+        .selectExpr("doc_id", "item_id", "bigint(start) AS start", "bigint(start + size(wording)) AS end")
+    )
+    lengths = texts.selectExpr("doc_id", f"{ALPHANUMERIC.count_sql('text')} AS n_words")
+    return lengths.unionByName(hits, allowMissingColumns=True)
+
+
+def _prefixes(windows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each window with the ``shingle`` and ``offset`` of its ``spare + 1`` rarest shingles, if the corpus has them."""
+    return store(
+        windows.selectExpr("*", "explode(sequence(0, size(wording) - width)) AS offset")
+        .selectExpr("*", "xxhash64(slice(wording, offset + 1, width)) AS shingle")
+        .join(store(shingles.groupBy("shingle").count()), "shingle", "left")
+        .selectExpr("*", "row_number() OVER (PARTITION BY wording ORDER BY count NULLS FIRST, offset) AS rarity")
+        .where("rarity <= spare + 1 AND count > 0")
+        .drop("rarity", "count")
+    )

@@ -2,10 +2,13 @@ import re
 
 import pytest
 
-from ledgercast.llm.decontamination import Overlap, contamination
+from ledgercast.llm.decontamination import MAX_BLOCKS, contamination
+from ledgercast.llm.windows import Overlap
 from tests.compare import assert_rows
 from tests.llm.corpora import by_id, documents, edited, prose
 
+either_join = pytest.mark.parametrize("max_blocks", [MAX_BLOCKS, 0], ids=["in_scan", "by_shuffle"])
+
 
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
@@ -27,8 +30,9 @@ def hits_by_brute_force(text, items, overlap):
     return len(words), len(hit), sorted(found - {None}), bool(hit) and 20 * len(hit) >= len(words)
 
 
+@either_join
 @pytest.mark.parametrize(("overlap", "block_bytes"), [(Overlap(), 300), (Overlap(contained_percent=70), 1 << 20)])
-def test_hits_equal_brute_force_in_any_number_of_blocks(spark, overlap, block_bytes):
+def test_hits_equal_brute_force_in_any_number_of_blocks(spark, overlap, block_bytes, max_blocks):
     long, cramped = prose(1, 40), prose(2, 60, vocabulary=2)
     items = [(1, " ".join(long)), (2, " ".join(long[20:])), (10, " ".join(cramped)), (3, "Two, words"), (4, "single")]
     items += [(4, "single"), (5, None), (6, "?!"), (None, "nameless item"), (7, "x " * 20)]
@@ -36,17 +40,20 @@ def test_hits_equal_brute_force_in_any_number_of_blocks(spark, overlap, block_by
     texts |= {20: " ".join(long[:12]), 21: " ".join(long[12:24]), 22: "TWO--words single", 23: "two", 24: "words"}
     texts |= {25: " ".join(prose(3, 400, vocabulary=2)), 26: "a nameless item", 27: "x " * 40, 28: None, 29: ""}
     texts |= {30: "single" + " y" * 19, 31: "single" + " y" * 20}
-    found = contamination(documents(spark, texts), benchmark(spark, items), overlap, block_bytes)
+    found = contamination(documents(spark, texts), benchmark(spark, items), overlap, block_bytes, max_blocks)
     expected = [(doc_id, *hits_by_brute_force(text, items, overlap)) for doc_id, text in texts.items()]
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"), expected)
 
 
-def test_spans_say_where_each_item_stands(spark):
+@either_join
+def test_spans_say_where_each_item_stands(spark, max_blocks):
     item = " ".join(prose(1, 20))
-    found = by_id(contamination(documents(spark, {1: f"a b {item} c {item}"}), benchmark(spark, [(9, item)])))
+    docs = documents(spark, {1: f"a b {item} c {item}"})
+    found = by_id(contamination(docs, benchmark(spark, [(9, item)]), max_blocks=max_blocks))
     assert found[1].spans == [(2, 22, 9), (23, 43, 9)]
 
 
-@pytest.mark.parametrize("items", [[], [(1, None), (2, "...")]])
-def test_without_windows_everything_is_clean(spark, items):
-    assert_rows(contamination(documents(spark, {1: "a b"}), benchmark(spark, items)), [(1, 2, [], [], 0, False)])
+@pytest.mark.parametrize(("items", "max_blocks"), [([], 1), ([(1, None), (2, "...")], 1), ([(2, "...")], 0)])
+def test_without_windows_everything_is_clean(spark, items, max_blocks):
+    found = contamination(documents(spark, {1: "a b"}), benchmark(spark, items), max_blocks=max_blocks)
+    assert_rows(found, [(1, 2, [], [], 0, False)])
