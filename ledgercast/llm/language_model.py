@@ -9,6 +9,7 @@ looked up by a join. Training deals all texts into shards by their ids. In each
 from the same weights side by side, and their results are averaged. The model so depends on the data alone.
 """
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -18,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.errors import SettingsError
 from ledgercast.functions.sql import columns
@@ -98,6 +99,30 @@ class LanguageModel:
             f"{counts} + slot_score AS score",
         )
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, so that later sessions can score with it."""
+        packed = io.BytesIO()
+        np.savez_compressed(
+            packed,
+            tokens=self.head.tokens.to_numpy(),
+            counts=self.head.counts,
+            slot_of=self.maxent.slot_of,
+            slot_mass=self.maxent.slot_mass,
+            state=self.maxent.state,
+            sizes=[self.head.shared_slots, self.total_tokens, self.distinct_tokens],
+        )
+        self.rare.write.parquet(f"{path}/rare")
+        self.rare.sparkSession.createDataFrame(pa.table({"arrays": [packed.getvalue()]})).write.parquet(f"{path}/head")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote to ``path``. Its rare tokens stay a table."""
+        arrays = np.load(io.BytesIO(spark.read.parquet(f"{path}/head").first().arrays))
+        shared_slots, total_tokens, distinct_tokens = arrays["sizes"].tolist()
+        head = Head(pd.Index(arrays["tokens"]), arrays["counts"], shared_slots)
+        maxent = MaxEnt(arrays["slot_of"], arrays["slot_mass"], arrays["state"])
+        return cls(head, spark.read.parquet(f"{path}/rare"), maxent, total_tokens, distinct_tokens)
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count and learn from every token of ``docs``: the words between white space, A to Z lowered, and an end.

@@ -3,19 +3,21 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ledgercast.errors import MissingInput
 from ledgercast.functions.sql import columns
 from ledgercast.llm.arrays import text_batches
 from ledgercast.llm.corpus import store, texts_of, without
 from ledgercast.llm.lexicon import Lexicon, Matcher, fold
 from ledgercast.operators.frames import draw
 from ledgercast.operators.partitioning import broadcast_if_few
+from ledgercast.sources.files import Document
 
 THRESHOLD = 0.7
 SHORTEST_STEM, LONGEST_STEM = 3, 10
@@ -67,6 +69,18 @@ def fit_lexicon(
     return _weigh(extended, matched, np.array([toxic[doc] for doc in matched["doc_id"].to_pylist()]), fitting.pull)
 
 
+def save_lexicon(spark: SparkSession, lexicon: Lexicon, path: str) -> None:
+    """Add a lexicon to the folder ``path`` as its newest version, in JSON that people can review."""
+    Document(spark, path).write(asdict(lexicon))
+
+
+def load_lexicon(spark: SparkSession, path: str) -> Lexicon:
+    """The lexicon that was last saved in ``path``."""
+    if (saved := Document(spark, path).read()) is None:
+        raise MissingInput(["lexicon"], path)
+    return Lexicon(**saved | {"exceptions": tuple(saved["exceptions"])})
+
+
 def _telling_terms(sample: DataFrame, fitting: Fitting) -> list[str]:
     """The words and stems that lean to toxic documents more than chance would make any one of so many lean."""
     lengths = f"filter(sequence({SHORTEST_STEM}, {LONGEST_STEM}), n -> n < length(word))"

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgercast.llm.language_model import Training, train_language_model
+from ledgercast.llm.language_model import LanguageModel, Training, train_language_model
 from ledgercast.llm.maxent import BOUNDARY, MaxEnt
 from tests.compare import assert_rows
 from tests.llm.corpora import by_id, documents
@@ -54,6 +54,12 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, texts, model):
     assert np.array_equal(other.maxent.state, model.maxent.state)
 
 
+def test_a_saved_model_scores_as_before(spark, model, tmp_path):
+    docs = documents(spark, {1: sentences(3000), 2: "never seen", 3: None})
+    model.save(str(tmp_path))
+    assert_rows(LanguageModel.load(spark, str(tmp_path)).score(docs), model.score(docs).collect())
+
+
 def test_the_slots_probabilities_add_up_to_one_in_any_context():
     rng = np.random.default_rng(0)
     maxent = MaxEnt(np.arange(16), rng.uniform(1, 9, (4, 4)), rng.normal(size=(64, 5)).astype(np.float32))

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from ledgercast.errors import MissingInput
 from ledgercast.llm.lexicon import Lexicon, Matcher
-from ledgercast.llm.toxicity import THRESHOLD, Fitting, fit_lexicon, toxicity_scores
+from ledgercast.llm.toxicity import THRESHOLD, Fitting, fit_lexicon, load_lexicon, save_lexicon, toxicity_scores
 from tests.llm.corpora import by_id, documents, prose
 
 
@@ -36,6 +37,15 @@ def test_the_same_insults_weigh_less_in_a_longer_text_and_count_at_its_very_end(
     assert scores[10].score > THRESHOLD > scores[300].score > scores[20_000].score > scores[0].score > 0
 
 
+def test_the_lexicon_that_was_saved_last_is_loaded(spark, tmp_path):
+    with pytest.raises(MissingInput):
+        load_lexicon(spark, str(tmp_path))
+    newer = Lexicon({"grümpf*": 0.1 + 0.2}, ("grümpf cake",), bias=-1.5, half_words=7)
+    for lexicon in (Lexicon(), newer):
+        save_lexicon(spark, lexicon, str(tmp_path))
+    assert load_lexicon(spark, str(tmp_path)) == newer
+
+
 def test_labels_teach_stems_that_catch_unseen_forms(spark):
     rng, texts = random.Random(0), {}
     for doc_id in range(400):
