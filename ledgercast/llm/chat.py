@@ -8,8 +8,9 @@ A log has the columns ``conv_id``, ``seq`` (an integer that rises within a conve
 * ``edit`` and ``regenerate`` replace all its text so far, and further deltas may follow;
 * ``delete`` withdraws it, until one of the replacing kinds brings it back.
 
-Logs are partitioned by conversation, and within it by message and by stretches of ``seq``. One huge conversation is
-therefore folded and rendered by many tasks.
+Logs are partitioned by conversation, and that one shuffle serves both folding and rendering. Conversations with many
+events are found by a count beforehand. They are partitioned further, by message and then by stretches of ``seq``, so
+one huge conversation is folded and rendered by many tasks.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgercast.functions.sql import columns, literal, literals
+from ledgercast.llm.corpus import split_by_group_size
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PART_EVENTS = 4096
@@ -38,11 +40,16 @@ def unescape(text: str) -> str:
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """A table of finished turns (``conv_id``, ``turn``, ``role``, ``text``) as a log with one message for every row.
 
-    Rows with the same turn number, repeated ones too, all stay and follow one another by role and text.
+    Rows with the same turn number, repeated ones too, all stay and follow one another by role and text. Only they are
+    shuffled.
     """
+    rows = turns.selectExpr("conv_id", "turn", "string(role) AS role", "string(text) AS text")
+    single, tied = split_by_group_size(rows, ["conv_id", "turn"], 1)
     place = "row_number() OVER (PARTITION BY conv_id, turn ORDER BY role NULLS LAST, coalesce(text, ''))"
-    return turns.selectExpr("conv_id", "turn", "string(role) AS role", "string(text) AS text").selectExpr(
-        "conv_id", "turn AS seq", f"struct(turn, {place} AS place) AS message_id", "'message' AS kind", "role", "text"
+    return (
+        single.selectExpr("*", "1 AS place")
+        .union(tied.selectExpr("*", f"{place} AS place"))
+        .selectExpr("conv_id", "turn AS seq", "struct(turn, place) AS message_id", "'message' AS kind", "role", "text")
     )
 
 
@@ -76,17 +83,23 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, learn: Sequence[str] = ("assistant",), part_events: int = PART_EVENTS) -> DataFrame:
-    """The messages of ``fold_events`` in the ChatML template: ``conv_id``, ``part``, ``text`` and ``loss_mask``.
+def render(
+    messages: DataFrame, learn: Sequence[str] = ("assistant",), part_events: int | None = PART_EVENTS
+) -> DataFrame:
+    """The messages of ``fold_events`` in ChatML: ``conv_id``, ``part``, ``text``, ``loss_mask`` and ``undivided``.
+
+    A conversation's text is that of its parts in order. A part holds the messages opened in one stretch of
+    ``part_events`` sequence numbers; with ``None``, each conversation is part 0 and marked as ``undivided``. The mask
+    lists ``start`` (from 0) and ``length``, in code points of the part, of what the roles in ``learn`` say.
 
-    A conversation's text is that of its parts in order; a part holds the messages opened in one stretch of
-    ``part_events`` sequence numbers, so all but the longest conversations have one. The mask lists ``start`` (from 0)
-    and ``length``, in code points of the part, of what the roles in ``learn`` say. Texts are escaped and never cut, and
-    roles are URL-encoded. Messages with the same ``seq`` follow their ids, and those without one form the last part.
+    Texts are escaped and never cut, and roles are URL-encoded. Messages with the same ``seq`` follow their ids, and
+    those without one come last.
     """
+    undivided = part_events is None
+    part = "0L" if undivided else f"coalesce(bigint(seq) DIV {part_events}, {2**63 - 1})"
     turns = messages.selectExpr(
         "conv_id",
-        f"coalesce(bigint(seq) DIV {part_events}, {2**63 - 1}) AS part",
+        f"{part} AS part",
         "struct(seq, message_id) AS place",
         f"role IN ({literals([*learn, None])}) AS learnt",
         f"concat({literal(TURN_START)}, url_encode(role), '\\n') AS header",
@@ -98,12 +111,18 @@ def render(messages: DataFrame, learn: Sequence[str] = ("assistant",), part_even
         text="array_join(sort_array(collect_list(struct(end, turn))).turn, '')",
         loss_mask=f"sort_array(collect_list({span}) FILTER (WHERE learnt))",
     )
-    return turns.selectExpr("*", f"{end} AS end").groupBy("conv_id", "part").agg(*assembled)
+    parts = turns.selectExpr("*", f"{end} AS end").groupBy("conv_id", "part").agg(*assembled)
+    return parts.selectExpr("*", f"{literal(undivided)} AS undivided")
 
 
 def format_chats(events: DataFrame, learn: Sequence[str] = ("assistant",), part_events: int = PART_EVENTS) -> DataFrame:
-    """``render`` the final messages of a log. Both steps state how they treat odd rows."""
-    return render(fold_events(events), learn, part_events)
+    """``render`` the final messages of a log. Only conversations of more than ``part_events`` events are divided.
+
+    ``fold_events`` and ``render`` state how they treat odd rows.
+    """
+    short, long = split_by_group_size(events, ["conv_id"], part_events)
+    undivided = render(fold_events(short.repartition("conv_id")), learn, part_events=None)
+    return undivided.union(render(fold_events(long), learn, part_events))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -114,6 +133,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return formatted.selectExpr(
         "conv_id",
         "part",
+        "undivided",
         "text",
         f"transform({marked}, turn -> {turn}) AS turns",
         f"transform(loss_mask, span -> {unescape('substring(text, span.start + 1, span.length)')}) AS learnt",
@@ -128,16 +148,28 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     parts = read_back(formatted).selectExpr(
         "conv_id",
         "part",
-        "size(turns) AS n_turns",
-        "length(text) AS n_chars",
+        "undivided",
+        "bigint(size(turns)) AS n_turns",
+        "bigint(length(text)) AS formatted_chars",
         "array_join(transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n')), '') AS said",
         "array_join(learnt, '') AS learnt",
     )
-    digests = columns(
-        n_turns="sum(n_turns)",
-        turns_sha256="sha2(array_join(sort_array(collect_list(struct(part, said))).said, ''), 256)",
-        loss_chars="sum(length(learnt))",
-        loss_sha256="sha2(array_join(sort_array(collect_list(struct(part, learnt))).learnt, ''), 256)",
-        formatted_chars="sum(n_chars)",
+    united = {
+        "n_turns": "sum(n_turns)",
+        "formatted_chars": "sum(formatted_chars)",
+        "said": "array_join(sort_array(collect_list(struct(part, said))).said, '')",
+        "learnt": "array_join(sort_array(collect_list(struct(part, learnt))).learnt, '')",
+    }
+    return (
+        parts.where("undivided")
+        .select("conv_id", *united)
+        .union(parts.where("NOT undivided").groupBy("conv_id").agg(*columns(united)))
+        .selectExpr(
+            "conv_id",
+            "n_turns",
+            "sha2(said, 256) AS turns_sha256",
+            "bigint(length(learnt)) AS loss_chars",
+            "sha2(learnt, 256) AS loss_sha256",
+            "formatted_chars",
+        )
     )
-    return parts.groupBy("conv_id").agg(*digests)

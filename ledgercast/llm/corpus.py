@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.sql import columns
 from ledgercast.llm.arrays import BATCH_BYTES
 from ledgercast.operators.frames import top_per_key
+from ledgercast.operators.partitioning import broadcast_if_few
 from ledgercast.session import configured
 from ledgercast.sources.scratch import stage
 
@@ -41,6 +42,20 @@ def with_totals(rows: DataFrame, keys: Sequence[str], having: str = "true", **to
     return rows.join(store(rows.groupBy(*keys).agg(*columns(totals)).where(having)), list(keys))
 
 
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups that are proven to have at most ``limit`` rows, and all other rows.
+
+    Groups are counted by a hash of their keys, so null keys are keys like any other and only the counts are shuffled.
+    """
+    group = F.xxhash64(*keys)
+    large = store(rows.groupBy(group.alias("large_group")).count().where(f"count > {limit}").drop("count"))
+    if not (count := large.count()):
+        return rows, rows.limit(0)
+    large = broadcast_if_few(large, count)
+    belongs = group == large.large_group
+    return rows.join(large, belongs, "left_anti"), rows.join(large, belongs, "left_semi")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` with all their columns, and with ``doc_id`` as a key.
 

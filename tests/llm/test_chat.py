@@ -45,7 +45,7 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
 def test_the_template_marks_turns_and_masks_what_the_assistant_says(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "😀<|"), (1, 0, "user", "hi")], TURNS)
     text = "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n😀<\\|<|im_end|>\n"
-    assert_rows(format_chats(turns_as_events(turns)), [(1, 0, text, [(text.index("😀"), 4)])])
+    assert_rows(format_chats(turns_as_events(turns)), [(1, 0, text, [(text.index("😀"), 4)], True)])
 
 
 def test_hostile_texts_and_roles_survive_the_round_trip(spark):
@@ -68,5 +68,20 @@ def test_digests_keep_repeated_tied_and_null_rows(spark):
     assert_rows(digests, [(1, 5, said, 3, sha256("ééz".encode()).hexdigest())])
 
 
+def test_only_long_conversations_are_divided_and_their_digests_stay_the_same(spark):
+    turns = [(conv_id, n * 10**9, "assistant", f"ok {n}") for conv_id in (1, None) for n in range(4)]
+    turns += [(2, n * 10**9, "assistant", f"fine {n}") for n in range(3)]
+    events = turns_as_events(spark.createDataFrame(turns, TURNS)).selectExpr("*", "0 AS large_group")
+    formatted = format_chats(events, part_events=3)
+    assert_rows(formatted.groupBy("conv_id", "undivided").count(), [(1, False, 4), (None, False, 4), (2, True, 1)])
+    assert_rows(chat_digests(formatted), chat_digests(format_chats(events)).collect())
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    turns = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "hello")], TURNS)
+    chat_digests(format_chats(turns_as_events(turns))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert chat_digests(format_chats(spark.createDataFrame([], EVENTS))).isEmpty()
