@@ -33,6 +33,12 @@ def store(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def write(rows: DataFrame, path: str) -> None:
+    """Write a result to a new Parquet folder, as frugally as ``store`` does."""
+    with configured(rows.sparkSession, _FRUGAL):
+        rows.write.parquet(path)
+
+
 def with_totals(rows: DataFrame, keys: Sequence[str], having: str = "true", **totals: str) -> DataFrame:
     """The rows of the groups that meet ``having``, each with its group's aggregates.
 

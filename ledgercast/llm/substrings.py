@@ -31,6 +31,7 @@ from ledgercast.llm.words import VERBATIM, WHITE_SPACE
 from ledgercast.operators.frames import union_all
 from ledgercast.sources.scratch import staged
 
+MIN_WORDS = 50
 _PASSAGES = "doc_id long, piece int, start int, byte_start int, bytes int, seed long"
 _FINDINGS = "doc_id long, start int, end int, byte_start int, byte_end int, text binary"
 
@@ -44,7 +45,7 @@ class Sharding:
     shard_bytes: int = 2 << 20
 
 
-def repeated_spans(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, sharding: Sharding = Sharding()) -> DataFrame:
     """The maximal spans covered by windows of ``min_words`` words whose word sequence also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Words lie between white space and are
@@ -66,7 +67,7 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sh
             return _merge(union_all(intervals))
 
 
-def cut_repeats(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+def cut_repeats(docs: DataFrame, min_words: int = MIN_WORDS, sharding: Sharding = Sharding()) -> DataFrame:
     """``doc_id``, the ``text`` without its ``repeated_spans``, and the number of words that went, ``n_removed``.
 
     Everything outside the spans stays byte for byte, including the white space around them. A null text is empty.
@@ -75,7 +76,7 @@ def cut_repeats(docs: DataFrame, min_words: int = 50, sharding: Sharding = Shard
     return _cut(texts, repeated_spans(texts, min_words, sharding)).select("doc_id", "text", "n_removed")
 
 
-def drop_repeats(docs: DataFrame, min_words: int = 50, sharding: Sharding = Sharding()) -> DataFrame:
+def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, sharding: Sharding = Sharding()) -> DataFrame:
     """``docs`` with all their columns and with the texts of ``cut_repeats``, less those that lose every word.
 
     Documents without a repeat stay as they are, even with a null or empty text.
