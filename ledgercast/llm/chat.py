@@ -100,7 +100,7 @@ def render(
     turns = messages.selectExpr(
         "conv_id",
         f"{part} AS part",
-        "struct(seq, message_id) AS place",
+        "struct(seq IS NULL AS unplaced, seq, message_id) AS place",
         f"role IN ({literals([*learn, None])}) AS learnt",
         f"concat({literal(TURN_START)}, url_encode(role), '\\n') AS header",
         f"{escape('text')} AS body",

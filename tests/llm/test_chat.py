@@ -3,7 +3,9 @@
 from hashlib import sha256
 from itertools import product
 
-from ledgercast.llm.chat import chat_digests, fold_events, format_chats, read_back, turns_as_events
+import pytest
+
+from ledgercast.llm.chat import PART_EVENTS, chat_digests, fold_events, format_chats, read_back, turns_as_events
 from tests.compare import assert_rows
 
 EVENTS = "conv_id long, seq long, message_id string, kind string, role string, text string"
@@ -60,11 +62,12 @@ def test_hostile_texts_and_roles_survive_the_round_trip(spark):
     assert [text for part in parts for text in part.learnt] == texts[::3]
 
 
-def test_digests_keep_repeated_tied_and_null_rows(spark):
+@pytest.mark.parametrize("part_events", [2, PART_EVENTS])
+def test_digests_keep_repeated_tied_and_null_rows(spark, part_events):
     turns = [(1, None, "assistant", "z"), (1, 0, "user", None), (1, 0, None, "n"), *[(1, 9, "assistant", "é")] * 2]
     rows = spark.createDataFrame(turns, TURNS).selectExpr("*", "0 AS seq", "0 AS kind")
     said = sha256("user\n\n\nn\nassistant\né\nassistant\né\nassistant\nz\n".encode()).hexdigest()
-    digests = chat_digests(format_chats(turns_as_events(rows), part_events=2)).drop("formatted_chars")
+    digests = chat_digests(format_chats(turns_as_events(rows), part_events=part_events)).drop("formatted_chars")
     assert_rows(digests, [(1, 5, said, 3, sha256("ééz".encode()).hexdigest())])
 
 
