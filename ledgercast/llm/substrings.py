@@ -29,6 +29,7 @@ from ledgercast.llm.corpus import one_row_per_id, quoted, store, texts_of, with_
 from ledgercast.llm.fm_index import FMIndex
 from ledgercast.llm.words import VERBATIM, WHITE_SPACE
 from ledgercast.operators.frames import union_all
+from ledgercast.operators.partitioning import screen
 from ledgercast.sources.scratch import staged
 
 MIN_WORDS = 50
@@ -97,8 +98,9 @@ def _sweep(pieces: DataFrame, window: int, seed_words: int, sharding: Sharding)
         shared = store(with_totals(passages, ["seed"], having="copies > 1", copies="count(*)"))
     shards = math.ceil((shared.selectExpr("sum(bytes)").first()[0] or 1) / sharding.shard_bytes)
     salt = f"pmod(xxhash64(doc_id, start), ceil(copies / {sharding.passages_per_seed}))"
+    sharing, _ = screen(pieces, store(shared.select("doc_id").distinct()), ["doc_id"])
     routed = (
-        pieces.selectExpr("doc_id", "byte_start AS piece", "text")
+        sharing.selectExpr("doc_id", "byte_start AS piece", "text")
         .join(shared, ["doc_id", "piece"])
         .selectExpr(
             f"pmod(xxhash64(seed, {salt}), {shards}) AS shard",
@@ -192,7 +194,7 @@ def _merge(intervals: DataFrame) -> DataFrame:
 
 
 def _cut(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """``rows`` with their ``spans`` taken out of ``text``, and with ``n_removed``."""
+    """``rows`` with their ``spans`` taken out of ``text``, and with ``n_removed``. Others stay unshuffled."""
     cuts = spans.groupBy("doc_id").agg(
         *columns(
             resumes="array_prepend(sort_array(collect_list(byte_end)), 0)",
@@ -202,12 +204,15 @@ def _cut(rows: DataFrame, spans: DataFrame) -> DataFrame:
     )
     part = "string(substring(text, resume + 1, coalesce(stop, length(text)) - resume))"
     kept = f"array_join(zip_with(resumes, stops, (resume, stop) -> {part}), '')"
+    cuts = store(cuts)
+    affected, intact = screen(rows, cuts, ["doc_id"])
     return (
-        rows.selectExpr("* EXCEPT (text)", "binary(text) AS text")
-        .join(store(cuts), "doc_id", "left")
+        affected.selectExpr("* EXCEPT (text)", "binary(text) AS text")
+        .join(cuts, "doc_id", "left")
         .selectExpr(
             "* EXCEPT (text, resumes, stops, n_removed)",
             f"IF(n_removed IS NULL, string(text), {kept}) AS text",
             "coalesce(n_removed, 0) AS n_removed",
         )
+        .unionByName(intact.selectExpr("*", "0L AS n_removed"))
     )

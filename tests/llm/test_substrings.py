@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -6,6 +8,7 @@ from hypothesis import strategies as st
 from ledgercast.llm.arrays import bounds_of
 from ledgercast.llm.fm_index import FMIndex
 from ledgercast.llm.substrings import Sharding, cut_repeats, drop_repeats, repeated_spans
+from ledgercast.session import configured
 from tests.compare import assert_rows
 from tests.llm.corpora import by_id, documents, edited, prose
 
@@ -53,3 +56,11 @@ def test_spans_give_words_and_bytes_and_the_rest_keeps_its_layout(spark):
     docs = documents(spark, {1: "é b c d", 2: "ñ\n\nÉ é\tb  c\n\nend", 3: " b c d\n", 4: None})
     assert_rows(repeated_spans(docs, 3), [(2, 2, 5, 7, 14), (3, 0, 3, 1, 6)])
     assert_rows(drop_repeats(docs, 3), [(1, "é b c d"), (2, "ñ\n\nÉ \n\nend"), (4, None)])
+
+
+def test_documents_without_a_repeat_pass_by_the_shuffle(spark, capsys):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_repeats(documents(spark, {1: "a b c", 2: "a b c d", 3: "e f g"}), 3)
+        kept.explain()
+        assert_rows(kept, [(1, "a b c"), (2, " d"), (3, "e f g")])
+    assert re.search("BroadcastHashJoin.*LeftAnti", capsys.readouterr().out)
