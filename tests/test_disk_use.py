@@ -54,6 +54,13 @@ def test_a_merge_removes_its_working_files(spark, warehouse, working_files):
     assert_rows(warehouse.table("silver", "trans").read(), ledger(spark).collect())
 
 
+def test_a_batch_of_the_ledger_stream_removes_its_working_files(spark, warehouse, working_files, tmp_path):
+    frame(spark, BRONZE["trans"], map(raw_transaction, ("1", ""))).write.parquet(landing := str(tmp_path / "landing"))
+    ledger_job(stream_deliveries(spark, landing, BRONZE["trans"]), warehouse).drain()
+    assert working_files and not any(file.exists() for file in working_files)
+    assert warehouse.table("silver", "trans").read().count() == 1
+
+
 def test_staging_releases_its_shuffles_and_leaves_the_session_as_it_was(spark, monkeypatch):
     during, write = [], DataFrameWriter.parquet
 
