@@ -9,6 +9,7 @@ from ledgercast.operators import partitioning
 from ledgercast.operators.asof import asof_join
 from ledgercast.operators.frames import top_per_key
 from ledgercast.plans.datasets.queries import training_dataset
+from ledgercast.plans.features.checks import restatement_effects
 from ledgercast.plans.features.offline import historical_features, with_prior_features
 from ledgercast.plans.features.views import STATIC
 from ledgercast.plans.gold import queries as gold
@@ -111,3 +112,8 @@ def test_the_input_is_scanned_and_staged_only_once(spark, source, final_plan, mo
     assert not any(source in file for file in query(spark, source).inputFiles())
     [plan] = map(final_plan, staged)
     assert plan.count("FileScan") == 1 and plan.count("- Exchange") <= most_exchanges
+
+
+def test_balances_and_flows_share_one_shuffle_by_account_and_month(spark, source, final_plan):
+    plan = final_plan(gold.read_monthly(spark, source, ["closing_balance", "card_withdrawal_amount"]))
+    assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
