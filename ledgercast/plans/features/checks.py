@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgercast.functions.calendar import months_apart
 from ledgercast.functions.numbers import differs
@@ -12,7 +13,6 @@ from ledgercast.operators.frames import union_all
 from ledgercast.plans.datasets.labels import TARGET, with_target
 from ledgercast.plans.features.offline import historical_features
 from ledgercast.plans.features.views import MODEL_FEATURES, MONTHLY, FeatureRegistry, FeatureView
-from ledgercast.plans.gold.ledger import ACCOUNT_MONTH
 from ledgercast.plans.gold.monthly import monthly_features
 
 
@@ -79,11 +79,18 @@ def restatement_effects(ledger: DataFrame, restated: DataFrame, features: Sequen
 
     def build(transactions: DataFrame, version: str) -> DataFrame:
         monthly = with_target(monthly_features(transactions, dict.fromkeys([*features, "outflow_amount"])))
-        return monthly.selectExpr(*ACCOUNT_MONTH, f"{_as_array(features)} AS {version}", f"{TARGET} AS {version}_label")
+        return monthly.selectExpr(
+            f"account_id AS {version}_account",
+            f"reference_month AS {version}_month",
+            f"{_as_array(features)} AS {version}",
+            f"{TARGET} AS {version}_label",
+        )
 
-    both = build(ledger, "original").join(build(restated, "restated"), ACCOUNT_MONTH, "full")
+    # Both builds end partitioned by account. With the month as a second join key, Spark would shuffle them again.
+    paired = F.expr("original_account = restated_account AND datediff(original_month, restated_month) = 0")
+    both = build(ledger, "original").join(build(restated, "restated"), paired, "full")
     changed = f"original IS NULL OR restated IS NULL OR {_count_different('original', 'restated')} > 0"
-    return both.groupBy("reference_month").agg(
+    return both.groupBy(*columns(reference_month="coalesce(original_month, restated_month)")).agg(
         *columns(
             accounts="count(*)",
             changed_rows=f"count_if({changed})",

@@ -117,3 +117,8 @@ def test_the_input_is_scanned_and_staged_only_once(spark, source, final_plan, mo
 def test_balances_and_flows_share_one_shuffle_by_account_and_month(spark, source, final_plan):
     plan = final_plan(gold.read_monthly(spark, source, ["closing_balance", "card_withdrawal_amount"]))
     assert plan.count("- Exchange") == 3 and plan.count("ReusedExchange") == 1
+
+
+def test_two_builds_are_compared_where_they_lie(skewed_ledger, final_plan):
+    effects = restatement_effects(skewed_ledger, skewed_ledger.where("amount > 9"), ["closing_balance"])
+    assert final_plan(effects).count("- Exchange") == 5
