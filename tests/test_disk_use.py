@@ -73,6 +73,13 @@ def test_staging_releases_its_shuffles_and_leaves_the_session_as_it_was(spark, m
     assert (during[0], spark.conf.get(RELEASE)) == ("true", "false")
 
 
+def test_only_the_feature_rows_that_answer_a_request_are_shuffled(spark, plan_of):
+    features = ServedFeatures.of(stage(steady_series(spark)))
+    requests = predict_requests(request_log(spark, [request(1, account_ids=["1"])]), features.known)
+    plan = plan_of(score_requests(requests, features, DAMPED_MEAN))
+    assert "Window" not in plan and re.search("BroadcastHashJoin.*reference_month.*LeftSemi", plan)
+
+
 @pytest.mark.parametrize(("words", "most_passing"), [(1 << 20, 700), (1, 5000)])
 def test_a_screen_never_misses_a_key_however_crowded(spark, monkeypatch, words, most_passing):
     monkeypatch.setattr(partitioning, "MAX_FILTER_WORDS", words)
