@@ -80,6 +80,15 @@ def test_only_the_feature_rows_that_answer_a_request_are_shuffled(spark, plan_of
     assert "Window" not in plan and re.search("BroadcastHashJoin.*reference_month.*LeftSemi", plan)
 
 
+def test_many_rejected_ids_do_not_shuffle_the_whole_table(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_CELLS", 0)
+    rows = [*map(raw_transaction, ("1", "2", "x", None)), raw_transaction("3", amount="NA")]
+    raw = stage(frame(spark, BRONZE["trans"], rows))
+    rejected = rejected_rows(raw, judge(raw, RAW), RAW)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(rejected))
+    assert_rows(rejected.select("key", "reason"), [("3", "bad_number:amount"), ("x", "bad_key"), (None, "bad_key")])
+
+
 @pytest.mark.parametrize(("words", "most_passing"), [(1 << 20, 700), (1, 5000)])
 def test_a_screen_never_misses_a_key_however_crowded(spark, monkeypatch, words, most_passing):
     monkeypatch.setattr(partitioning, "MAX_FILTER_WORDS", words)
