@@ -19,7 +19,7 @@ def check_silver(silver: Tables) -> rules.Report:
     single_owners = silver["client"].where(IS_OWNER).groupBy("account_id").count().where("count = 1")
     return rules.evaluate(
         [
-            *(rules.unusable_keys(f"key_{name}", rows, f"{name}_id") for name, rows in silver.items()),
+            *(rules.unusable_keys(f"key_{name}", silver[name], f"{name}_id", large=name == "trans") for name in silver),
             *(
                 rules.orphans(f"{child}_{parent}", silver[child], silver[parent], f"{parent}_id")
                 for child, parent in REFERENCES

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from ledgercast.operators import partitioning
 from ledgercast.operators.cleaning import judge, rejected_rows
+from ledgercast.operators.rules import unusable_keys
 from ledgercast.plans.evaluation.forecasts import DAMPED_MEAN
 from ledgercast.plans.gold.incremental import merge_delivery
 from ledgercast.plans.gold.ledger import by_account_month
@@ -128,3 +129,9 @@ def test_a_long_ledger_folds_only_its_repeated_ids_and_is_judged_the_same(spark,
 
 def test_a_whole_scan_is_not_sorted_on_its_way_to_the_months(spark, plan_of):
     assert "Sort" not in plan_of(by_account_month(stage(ledger(spark))))
+
+
+def test_the_key_rule_of_a_long_table_groups_only_its_suspects(spark, as_if_long, plan_of):
+    rule = unusable_keys("key", stage(frame(spark, "id string", zip(["1", "01", "2", "2", "3", None]))), "id", True)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(rule))
+    assert_rows(rule, [("key", 3)])
