@@ -89,6 +89,14 @@ def test_a_fit_does_not_depend_on_the_number_of_cores(dataset, forest, monkeypat
     assert_rows(refitted.predict(dataset.test), forest.predict(dataset.test).collect())
 
 
+def test_all_tree_models_of_a_fitting_set_share_one_binned_copy(dataset, monkeypatch):
+    stored, fitting = [], FittingSet.final(dataset)
+    monkeypatch.setattr("ledgercast.plans.models.forest.materialize", lambda rows: stored.append(rows) or rows)
+    for depth in (1, 2):
+        fitting.fit(SMALL_FOREST, {"max_depth": depth})
+    assert len(stored) == 1
+
+
 def test_negative_labels_and_all_null_features_can_be_fitted(dataset):
     changes = ("double(NULL) AS avg_balance", f"{TARGET} - 5000 AS {TARGET}")
     odd = dataset.examples.selectExpr(f"* EXCEPT ({TARGET})", *changes)
