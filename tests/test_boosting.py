@@ -41,13 +41,10 @@ def test_boosting_forecasts_what_mllib_forecasts(rows):
 
 
 def test_more_rounds_on_one_block_take_no_more_jobs(spark, rows):
-    def jobs(trees):
-        tracker = spark.sparkContext.statusTracker()
-        before = max(tracker.getJobIdsForGroup())
-        assert fitted(rows, trees=trees).getNumTrees == trees
-        return max(tracker.getJobIdsForGroup()) - before
-
-    assert jobs(40) < 10
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup())
+    assert fitted(rows, trees=40).getNumTrees == 40
+    assert max(tracker.getJobIdsForGroup()) - before < 10
 
 
 def test_a_stored_model_still_adds_up_its_trees(rows, tmp_path):
@@ -60,3 +57,20 @@ def test_a_deep_tree_leaves_no_mean_residual_in_its_leaves(rows):
     scored = fitted(rows, trees=1, max_depth=10, min_leaf=1).transform(rows)
     leaves = scored.groupBy("prediction").avg("label").collect()
     assert len(leaves) > 512 and all(forecast == pytest.approx(mean, abs=1e-8) for forecast, mean in leaves)
+
+
+def test_random_shares_give_the_same_trees_in_any_number_of_blocks(rows, monkeypatch):
+    shares = {"row_share": 0.8, "feature_share": 0.8}
+    in_one_block = fitted(rows, **shares).trees
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_BLOCK", 1500)
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_BLOCK", 1)
+    monkeypatch.setattr(boosting, "TREES_PER_LINEAGE", 6)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 5)
+    assert fitted(rows, **shares).trees == in_one_block != fitted(rows, feature_share=0.8).trees
+
+
+def test_a_tree_sees_its_share_of_the_rows(rows):
+    def leaves(min_leaf):
+        return len(set(forecasts(fitted(rows, trees=1, row_share=0.5, min_leaf=min_leaf), rows)))
+
+    assert (leaves(900), leaves(1100)) == (2, 1)
