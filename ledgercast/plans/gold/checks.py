@@ -52,8 +52,8 @@ def _coverage_rules(account: DataFrame, monthly: DataFrame, silver_accounts: Dat
 
 
 def _series_rules(monthly: DataFrame) -> DataFrame:
-    """Rules on each monthly row and the account's row before it, from one sweep."""
-    swept = monthly.selectExpr(
+    """Rules on each monthly row and the account's row before it, from one sweep over the few columns it needs."""
+    swept = monthly.selectExpr("*", f"{_any_null(MANDATORY_MONTHLY)} AS has_nulls").selectExpr(
         "*",
         f"row_number() OVER ({BY_MONTH}) > 1 AS has_preceding",
         f"{previous('reference_month')} AS preceding_month",
@@ -64,7 +64,7 @@ def _series_rules(monthly: DataFrame) -> DataFrame:
         swept,
         {
             "monthly_key": "has_preceding AND preceding_month <=> reference_month",
-            "monthly_nulls": _any_null(MANDATORY_MONTHLY),
+            "monthly_nulls": "has_nulls",
             "contiguous": f"{months_apart('preceding_month', 'reference_month')} != 1",
             "lag": f"abs(coalesce(previous_month_outflow, 0) - preceding_outflow) > {lag_tolerance}",
             "rolling_sum": "outflow_3m_sum < outflow_amount - 0.01D",

@@ -13,9 +13,11 @@ from ledgercast.plans.features.checks import restatement_effects
 from ledgercast.plans.features.offline import historical_features, with_prior_features
 from ledgercast.plans.features.views import STATIC
 from ledgercast.plans.gold import queries as gold
+from ledgercast.plans.gold.checks import _series_rules
 from ledgercast.plans.gold.monthly import monthly_features
 from ledgercast.plans.silver.tables import hold_back
 from ledgercast.plans.telemetry.queries import sustained_alerts
+from ledgercast.sources.schemas import GOLD, ddl
 
 LARGE_DATA_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,3 +124,9 @@ def test_balances_and_flows_share_one_shuffle_by_account_and_month(spark, source
 def test_two_builds_are_compared_where_they_lie(skewed_ledger, final_plan):
     effects = restatement_effects(skewed_ledger, skewed_ledger.where("amount > 9"), ["closing_balance"])
     assert final_plan(effects).count("- Exchange") == 5
+
+
+def test_the_gold_rules_look_for_nulls_before_they_shuffle(spark, capsys):
+    _series_rules(spark.createDataFrame([], ddl(GOLD["monthly"]))).explain()
+    after, before = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "net_flow" in before and "net_flow" not in after
