@@ -135,3 +135,7 @@ def test_the_key_rule_of_a_long_table_groups_only_its_suspects(spark, as_if_long
     rule = unusable_keys("key", stage(frame(spark, "id string", zip(["1", "01", "2", "2", "3", None]))), "id", True)
     assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(rule))
     assert_rows(rule, [("key", 3)])
+
+
+def test_tables_that_are_staged_together_are_tightly_compressed(spark):
+    assert all(file.endswith(".zstd.parquet") for file in stage_all({"a": spark.range(9)})["a"].inputFiles())
