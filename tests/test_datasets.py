@@ -10,12 +10,13 @@ from ledgercast.plans.datasets import jobs
 from ledgercast.plans.datasets.examples import join_examples, series_examples
 from ledgercast.plans.datasets.labels import checked_labels
 from ledgercast.plans.datasets.periods import Period, Split, expanding_folds
+from ledgercast.plans.datasets.queries import read_dataset
 from ledgercast.plans.datasets.reports import target_percentiles
 from ledgercast.plans.evaluation import reports
 from ledgercast.plans.evaluation.forecasts import DAMPED_MEAN, forecast
 from ledgercast.plans.features.views import MONTHLY
-from ledgercast.sources.schemas import GOLD
-from tests.builders import frame, month
+from ledgercast.sources.schemas import BRONZE, GOLD
+from tests.builders import frame, month, raw_transaction
 from tests.compare import assert_rows
 
 SERIES = [("1", month(1), 10), ("1", month(2), 20), ("1", month(3), 0), ("2", month(2), 5), ("3", month(3), 7)]
@@ -120,3 +121,11 @@ def test_bands_include_their_lower_bound_and_no_negative_value(spark):
 def test_forecasts_are_clipped_and_the_baseline_falls_back(spark):
     rows = frame(spark, "outflow_3m_avg double, outflow_amount double", [(-10, 5), (None, 100)])
     assert_rows(forecast(rows, DAMPED_MEAN).select("baseline", "predicted"), [(-10.0, 0.0), (100.0, 90.0)])
+
+
+def test_a_dataset_is_stored_tightly_compressed(spark, tmp_path):
+    days = [f"{year}{month:02}15" for year in (95, 96, 97) for month in range(1, 13)]
+    rows = [raw_transaction(str(number), date=day) for number, day in enumerate(days)]
+    frame(spark, BRONZE["trans"], rows).write.parquet(str(tmp_path / "bronze_trans.parquet"))
+    files = read_dataset(spark, str(tmp_path), ["outflow_amount"]).examples.inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
