@@ -69,6 +69,12 @@ def test_random_shares_give_the_same_trees_in_any_number_of_blocks(rows, monkeyp
     assert fitted(rows, **shares).trees == in_one_block != fitted(rows, feature_share=0.8).trees
 
 
+def test_a_block_gives_the_same_trees_in_any_number_of_slices(rows, monkeypatch):
+    in_one_slice = fitted(rows, row_share=0.8).trees
+    monkeypatch.setattr(boosting, "PIECES_PER_SLICE", 1)
+    assert fitted(rows, row_share=0.8).trees == in_one_slice
+
+
 def test_a_tree_sees_its_share_of_the_rows(rows):
     def leaves(min_leaf):
         return len(set(forecasts(fitted(rows, trees=1, row_share=0.5, min_leaf=min_leaf), rows)))
