@@ -6,6 +6,7 @@ from ledgercast.plans.datasets.periods import Dataset
 from ledgercast.plans.models import fitting
 from ledgercast.plans.models.candidates import FOREST, LINEAR, SUBSAMPLED_BOOSTING
 from ledgercast.plans.models.fitting import FittingSet, errors
+from ledgercast.plans.models.training import Training
 from ledgercast.sources.scratch import stage
 from tests.builders import signal_examples
 
@@ -38,3 +39,16 @@ def test_ordering_only_the_bins_gives_the_same_trees(copied, in_place, candidate
     monkeypatch.setattr("ledgercast.plans.models.forest.ROWS_FOR_EDGES", 100)
     expected, found = (rows.fit(candidate, {"trees": 2}).parts[0].stages[-1] for rows in (copied, in_place))
     assert (found.edges, found.trees) == (expected.edges, expected.trees)
+
+
+def test_a_training_bins_both_sets_before_any_fit_takes_the_cores(dataset, warehouse, monkeypatch):
+    stored = []
+
+    def interrupted(*arguments):
+        raise InterruptedError
+
+    monkeypatch.setattr("ledgercast.plans.models.forest.materialize", lambda rows: stored.append(rows) or rows)
+    monkeypatch.setattr(FittingSet, "fit", interrupted)
+    with pytest.raises(InterruptedError):
+        Training(dataset, warehouse).train_and_register()
+    assert len(stored) == 2
