@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from ledgercast.functions.calendar import months_apart
 from ledgercast.functions.numbers import differs
 from ledgercast.functions.sql import columns, literal, stack
+from ledgercast.operators.asof import asof_join
 from ledgercast.operators.frames import union_all
+from ledgercast.operators.partitioning import screen
 from ledgercast.plans.datasets.labels import TARGET, with_target
 from ledgercast.plans.features.offline import historical_features
 from ledgercast.plans.features.views import MODEL_FEATURES, MONTHLY, FeatureRegistry, FeatureView
+from ledgercast.plans.gold.ledger import ACCOUNT_MONTH
 from ledgercast.plans.gold.monthly import monthly_features
+from ledgercast.sources.scratch import materialize
 
 
 def _count_different(left: str, right: str) -> str:
@@ -46,6 +50,8 @@ def serving_parity(stored: DataFrame, monthly: DataFrame, features: Sequence[str
 
     ``mismatched_features`` differ at the stored month, which is a fault; ``stale_features`` differ at the account's
     latest month, which only means that a load is due.
+
+    ``monthly`` should be stored: its months are matched first, so that only the features of those are shuffled.
     """
     days = [("reference_month", "FALSE"), (literal(date.max), "TRUE")]
     probes = stored.selectExpr(
@@ -54,8 +60,11 @@ def serving_parity(stored: DataFrame, monthly: DataFrame, features: Sequence[str
         f"{_as_array(features)} AS served",
         stack(days, "event_timestamp", "is_latest"),
     )
+    asked, known = probes.select("account_id", "event_timestamp"), monthly.select(*ACCOUNT_MONTH)
+    months = materialize(asof_join(asked, known, "account_id", "event_timestamp", "reference_month", unique=True))
+    answering, _ = screen(monthly, months, ACCOUNT_MONTH)
     retrieved = historical_features(
-        probes, {MONTHLY.name: monthly}, MONTHLY.refs(*features), unique=True, keep_unmatched=True
+        probes, {MONTHLY.name: answering}, MONTHLY.refs(*features), unique=True, keep_unmatched=True
     )
     return (
         retrieved.selectExpr("*", f"{_count_different('served', _as_array(features))} AS different")

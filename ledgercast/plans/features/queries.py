@@ -16,7 +16,7 @@ from ledgercast.plans.gold.queries import gold_account, read_monthly
 from ledgercast.plans.silver.queries import read_ledger, read_silver
 from ledgercast.session import in_parallel
 from ledgercast.sources.inputs import read_log
-from ledgercast.sources.scratch import stage, stage_all
+from ledgercast.sources.scratch import stage_all, stage_tightly
 from ledgercast.sources.warehouse import Warehouse
 
 
@@ -86,7 +86,7 @@ def online_feature_lookup(spark: SparkSession, source: str) -> DataFrame:
 
 def online_offline_parity(spark: SparkSession, source: str, end_date: date = date(1998, 10, 15)) -> DataFrame:
     """Load a serving store up to ``end_date``; tell per account whether it is right, and how stale."""
-    monthly = stage(read_monthly(spark, source, MODEL_FEATURES))
+    monthly = stage_tightly(read_monthly(spark, source, MODEL_FEATURES))
     store = OnlineStore(Warehouse.scratch(spark))
     store.load(MONTHLY.name, monthly, end_date)
     return checks.serving_parity(store.table(MONTHLY.name).read(), monthly)

@@ -11,7 +11,7 @@ from ledgercast.plans.features.offline import historical_features, products_held
 from ledgercast.plans.features.online import OnlineStore
 from ledgercast.plans.features.views import MODEL_FEATURES, MONTHLY, OUTFLOW_SERVICE, REGISTRY, STATIC
 from ledgercast.sources.schemas import GOLD
-from tests.builders import LEDGER_ROWS, frame, ledger, month
+from tests.builders import LEDGER_ROWS, frame, ledger, month, steady_series
 from tests.compare import assert_rows
 
 FEATURES = ["closing_balance", "avg_transaction_amount"]
@@ -90,6 +90,19 @@ def test_parity_tells_a_wrong_store_from_a_stale_one(spark, monthly):
     assert_rows(checks.serving_parity(stored, monthly, FEATURES).drop("stored_month"), expected)
 
 
+def test_parity_retrieves_from_only_the_months_that_it_compares(spark, monkeypatch):
+    offered, series = [], steady_series(spark)
+
+    def watched(probes, sources, *selection, **options):
+        offered.append(sources[MONTHLY.name].count())
+        return historical_features(probes, sources, *selection, **options)
+
+    monkeypatch.setattr(checks, "historical_features", watched)
+    stored = series.where(f"reference_month = '{month(10)}'")
+    assert_rows(checks.serving_parity(stored, series), [("1", month(10), month(30), 20, 0, 2)])
+    assert offered == [2]
+
+
 def test_no_feature_changes_when_later_transactions_do(spark):
     restated = [(*row[:5], row[5] * 3, row[6] * 3) if row[2] > month(2) else row for row in LEDGER_ROWS]
     effects = checks.restatement_effects(ledger(spark), ledger(spark, restated))
