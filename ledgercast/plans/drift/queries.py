@@ -15,7 +15,7 @@ from ledgercast.plans.models.fitting import FittingSet
 from ledgercast.plans.models.gate import enter_model
 from ledgercast.plans.models.registry import CHAMPION, ModelRegistry
 from ledgercast.sources.inputs import read_log
-from ledgercast.sources.scratch import stage
+from ledgercast.sources.scratch import stage_tightly
 from ledgercast.sources.warehouse import Warehouse
 
 
@@ -54,7 +54,7 @@ def drift_distribution_report(spark: SparkSession, source: str) -> DataFrame:
 
 def drift_history_replay(spark: SparkSession, source: str) -> DataFrame:
     """The drift check as it would have come out at the end of every year."""
-    return scores.replay_by_year(stage(read_examples(spark, source)))
+    return scores.replay_by_year(stage_tightly(read_examples(spark, source)))
 
 
 def drift_report(spark: SparkSession, source: str) -> DataFrame:
