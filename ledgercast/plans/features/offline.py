@@ -6,8 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgercast.operators.asof import asof_join, since_join
+from ledgercast.operators.partitioning import partitions_for, session_partitions
 from ledgercast.plans.features.views import REGISTRY, FeatureRegistry, Selection
 
+# About two million stored transactions, which a task can sort for the join in memory.
+LOOKUP_BYTES_PER_TASK = 24_000_000
 # For each product: the gold date from which an account holds it, and the attributes known from then on.
 # A loan's status is its final outcome, so it is never among them.
 DATED_PRODUCTS = {
@@ -48,7 +51,10 @@ def with_prior_features(transactions: DataFrame, monthly: DataFrame) -> DataFram
     account is spread over its months. Transactions from before the first month's end are dropped.
     """
     dated = transactions.selectExpr("*", "date_sub(trunc(date_add(date, 1), 'month'), 1) AS features_as_of")
-    return dated.join(monthly.withColumnRenamed("reference_month", "features_as_of"), ["account_id", "features_as_of"])
+    known, key = monthly.withColumnRenamed("reference_month", "features_as_of"), ["account_id", "features_as_of"]
+    if (partitions := partitions_for(transactions, LOOKUP_BYTES_PER_TASK)) > session_partitions(transactions):
+        dated, known = dated.repartition(partitions, *key), known.repartition(partitions, *key)
+    return dated.join(known, key)
 
 
 def products_held(months: DataFrame, accounts: DataFrame) -> DataFrame:
